@@ -1,0 +1,80 @@
+"""Stateful payment allocation for streamed order lines.
+
+Lines of one order may arrive over several micro-batches. Per order the
+state carries the running gross and the running sum of shares already given
+out, both in cents, so the remainder rule works across batches: the line
+that brings the running gross to the order's original total takes the
+amount paid minus everything shared before. Lines are taken in arrival order
+(ties by line id). State expires 600 s of event time after the order's last
+line, through ``EventTimeTimeout``.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+STATE_SCHEMA = "gross_cents long, shared_cents long"
+TTL_MS = 600_000
+
+
+def to_cents(amount) -> int | None:
+    if amount is None or (isinstance(amount, float) and pd.isna(amount)):
+        return None
+    return int(Decimal(amount) * 100)
+
+
+def _div(num: int, den: int) -> int:
+    # Integral division truncating towards zero, like SQL ``div``.
+    q = abs(num) // abs(den)
+    return q if (num >= 0) == (den > 0) else -q
+
+
+def next_share(paid: int, total: int, gross_line: int, running_gross: int, shared: int) -> int | None:
+    """The share in cents of one line, given the order's running sums after adding it."""
+    if total == 0:
+        return paid - shared if gross_line == 0 else None
+    if gross_line > 0 and running_gross == total:
+        return paid - shared
+    return _div(2 * paid * gross_line + total, 2 * total)
+
+
+def allocate_in_arrival_order(time_col: str, line_col: str, paid_col: str, total_col: str, price_col: str,
+                              qty_col: str, out_columns: list[str]):
+    """A function for ``applyInPandasWithState`` adding ``final_detail_amount`` to each line."""
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        gross, shared = state.get if state.exists else (0, 0)
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values([time_col, line_col], kind="stable")
+        shares = []
+        for paid, total, price, qty in zip(pdf[paid_col], pdf[total_col], pdf[price_col], pdf[qty_col]):
+            f, o, p = to_cents(paid), to_cents(total), to_cents(price)
+            if f is None or o is None or p is None or qty is None or pd.isna(qty):
+                shares.append(None)
+                continue
+            g = p * int(qty)
+            gross += g
+            share = next_share(f, o, g, gross, shared)
+            if share is not None:
+                shared += share
+            shares.append(share)
+        pdf["final_detail_amount"] = [None if s is None else Decimal(s).scaleb(-2) for s in shares]
+        state.update((gross, shared))
+        last_ms = int(pd.Timestamp(pdf[time_col].max()).value // 1_000_000)
+        state.setTimeoutTimestamp(max(last_ms + TTL_MS, state.getCurrentWatermarkMs() + 1))
+        yield pdf[out_columns]
+
+    return fn
+
+
+# Python workers need this module's code but may not have the package on
+# their path; ship it with the function instead of importing it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
