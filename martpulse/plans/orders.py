@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martpulse.functions.time import utc_date
+from martpulse.session import job_dir
+from martpulse.sources.snapshot import read_parquet_in_slices
 
 from martpulse.operators import activity, orders, revenue
 from martpulse.operators.dimensions import DEFAULT_AS_OF
@@ -139,10 +146,6 @@ def orders_of_day(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -
 
 def feed_order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the streamed wide table: every feed line with its feed order, allocated by line id."""
-    from pyspark.sql import functions as F
-
-    from martpulse.functions.time import utc_date
-
     feed_orders, feed_lines = feed_orders_and_lines(tables(spark, data_dir))
     o = feed_orders.select(
         F.col("id").alias("order_id"), "final_total_amount", "original_total_amount",
@@ -154,3 +157,19 @@ def feed_order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.allocate(l.join(o, "order_id")).select(
         "order_detail_id", "order_id", "dt", "sku_id", "sku_price", "sku_num", "final_detail_amount"
     )
+
+
+def table_snapshot_read(spark: SparkSession, data_dir: str, slices: int = 8, lower: int = 0,
+                        upper: int = 1_000_000) -> DataFrame:
+    """The order table read in ``slices`` parallel id ranges, every row exactly once."""
+    path = os.path.join(data_dir, "order_info.parquet")
+    return read_parquet_in_slices(spark, path, "id", lower, upper, slices).select(
+        "id", "user_id", "order_status", "final_total_amount", "create_time"
+    )
+
+
+def order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide order-line table, write it partitioned by ``dt`` and read it back."""
+    path = os.path.join(job_dir(spark, "order_wide_batch"), "order_wide")
+    order_wide(tables(spark, data_dir)).write.partitionBy("dt").parquet(path)
+    return spark.read.parquet(path).select(*orders.ORDER_WIDE_COLUMNS)
