@@ -278,37 +278,139 @@ def top_skus_by_quantity(order_detail: DataFrame, order_info: DataFrame, k: int
     )
 
 
-ALLOCATE_REMAINDER_SQL = """
--- Remainder-rule allocation of each order's payment over its lines, in cents.
-WITH l AS (
+# Reference SQL (DuckDB dialect) over the database copies, registered as views
+# under their table names. Times are converted to UTC before taking dates and hours.
+
+_ALLOCATION_CTES = """
+alloc_lines AS (
   SELECT d.id AS order_detail_id, d.order_id,
          CAST(o.final_total_amount * 100 AS HUGEINT) AS f,
          CAST(o.original_total_amount * 100 AS HUGEINT) AS o,
          CAST(d.order_price * 100 AS HUGEINT) * d.sku_num AS g
   FROM order_detail d JOIN order_info o ON d.order_id = o.id
-), w AS (
+), alloc_running AS (
   SELECT *,
-         sum(g) OVER (PARTITION BY order_id ORDER BY order_detail_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
+         sum(g) OVER (PARTITION BY order_id ORDER BY order_detail_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s,
          CASE WHEN o <> 0 THEN (2 * f * g + o) // (2 * o) END AS p
-  FROM l
-), w2 AS (
+  FROM alloc_lines
+), alloc_before AS (
   SELECT *,
-         coalesce(sum(p) OVER (PARTITION BY order_id ORDER BY order_detail_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_p,
-         coalesce(count(*) FILTER (WHERE g = 0) OVER (PARTITION BY order_id ORDER BY order_detail_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_free
-  FROM w
+         coalesce(sum(p) OVER (PARTITION BY order_id ORDER BY order_detail_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_p,
+         coalesce(count(*) FILTER (WHERE g = 0) OVER (PARTITION BY order_id ORDER BY order_detail_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_free
+  FROM alloc_running
+), shares AS (
+  SELECT order_detail_id, order_id,
+         CAST(CAST(CASE WHEN o = 0 THEN CASE WHEN g = 0 THEN CASE WHEN before_free = 0 THEN f ELSE 0 END END
+                        WHEN g > 0 AND s = o THEN f - before_p
+                        ELSE p END AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS final_detail_amount
+  FROM alloc_before
+), proportional_shares AS (
+  SELECT order_detail_id, order_id,
+         CAST(CAST(CASE WHEN o = 0 THEN CASE WHEN g = 0 THEN f END ELSE p END AS DECIMAL(38,0)) / 100
+              AS DECIMAL(18,2)) AS final_detail_amount
+  FROM alloc_running
+)"""
+
+# Remainder-rule allocation of each order's payment over its lines, in cents.
+ALLOCATE_REMAINDER_SQL = "WITH" + _ALLOCATION_CTES + "\nSELECT * FROM shares"
+
+# Every line's own rounded proportional share.
+ALLOCATE_PROPORTIONAL_SQL = "WITH" + _ALLOCATION_CTES + "\nSELECT * FROM proportional_shares"
+
+# Orders whose shares do not add up to the amount paid.
+UNBALANCED_ORDERS_SQL = "WITH" + _ALLOCATION_CTES + """
+SELECT o.id AS order_id, o.final_total_amount AS paid, CAST(sum(s.final_detail_amount) AS DECIMAL(18,2)) AS allocated,
+       CAST(o.final_total_amount - sum(s.final_detail_amount) AS DECIMAL(18,2)) AS gap, count(*) AS lines
+FROM shares s JOIN order_info o ON o.id = s.order_id
+GROUP BY o.id, o.final_total_amount
+HAVING sum(s.final_detail_amount) IS DISTINCT FROM o.final_total_amount
+"""
+
+_FIRST_ORDER_CTE = """
+first_orders AS (
+  SELECT id, user_id,
+         CASE WHEN user_id IS NOT NULL
+               AND row_number() OVER (PARTITION BY user_id ORDER BY create_time, id) = 1 THEN '1' ELSE '0' END
+           AS if_first_order
+  FROM order_info
+)"""
+
+# '1' on each user's order with the smallest (create_time, id), '0' elsewhere.
+FIRST_ORDER_FLAG_SQL = "WITH" + _FIRST_ORDER_CTE + "\nSELECT id, user_id, if_first_order FROM first_orders"
+
+_USER_LABELS_CTE = """
+user_labels AS (
+  SELECT id,
+         CASE WHEN birthday IS NULL THEN NULL
+              WHEN floor(datediff('day', birthday, DATE '2024-06-01') / 365.0) < 20 THEN '20岁及以下'
+              WHEN floor(datediff('day', birthday, DATE '2024-06-01') / 365.0) > 30 THEN '30岁以上'
+              ELSE '21岁到30岁' END AS user_age_group,
+         CASE WHEN gender = 'M' THEN '男' ELSE '女' END AS user_gender
+  FROM user_info
+)"""
+
+# Orders with UTC date parts, province attributes and user labels.
+ORDER_ENRICH_SQL = "WITH" + _USER_LABELS_CTE + """
+SELECT o.id, o.province_id, o.user_id,
+       CAST(timezone('UTC', o.create_time) AS DATE) AS create_date,
+       strftime(timezone('UTC', o.create_time), '%H') AS create_hour,
+       p.name AS province_name, p.area_code AS province_area_code, p.iso_3166_2 AS province_3166_2_code,
+       u.user_age_group, u.user_gender
+FROM order_info o
+LEFT JOIN base_province p ON p.id = o.province_id
+LEFT JOIN user_labels u ON u.id = o.user_id
+"""
+
+_SKU_NAMES_SELECT = """
+  SELECT k.id AS sku_id, k.spu_id, k.tm_id, k.category3_id, sp.spu_name, tm.tm_name, c3.name AS category3_name
+  FROM sku_info k
+  LEFT JOIN spu_info sp ON sp.id = k.spu_id
+  LEFT JOIN base_trademark tm ON tm.tm_id = k.tm_id
+  LEFT JOIN base_category3 c3 ON c3.id = k.category3_id"""
+
+# Lines with the ids and names of their SKU's product family, brand and category.
+DETAIL_ENRICH_SQL = "WITH sku_names AS (" + _SKU_NAMES_SELECT + """
 )
-SELECT order_detail_id, order_id,
-       CAST(CASE WHEN o = 0 THEN CASE WHEN g = 0 THEN CASE WHEN before_free = 0 THEN f ELSE 0 END END
-                 WHEN g > 0 AND s = o THEN f - before_p
-                 ELSE p END AS DECIMAL(38,0)) / 100 AS final_detail_amount
-FROM w2
+SELECT d.id, d.order_id, d.sku_id, k.spu_id, k.tm_id, k.category3_id, k.spu_name, k.tm_name, k.category3_name
+FROM order_detail d LEFT JOIN sku_names k ON k.sku_id = d.sku_id
+"""
+
+# The wide order-line table as a CTE named ``wide``; the reports below select from it.
+ORDER_WIDE_CTES = "WITH" + _ALLOCATION_CTES + "," + _FIRST_ORDER_CTE + "," + _USER_LABELS_CTE + """,
+sku_names AS (""" + _SKU_NAMES_SELECT + """
+), wide AS (
+  SELECT d.id AS order_detail_id, d.order_id, o.order_status, o.create_time, o.user_id, d.sku_id,
+         d.order_price AS sku_price, d.sku_num, d.sku_name, o.benefit_reduce_amount, o.original_total_amount,
+         o.feight_fee, o.final_total_amount, s.final_detail_amount, f.if_first_order,
+         p.name AS province_name, p.area_code AS province_area_code, u.user_age_group, u.user_gender,
+         CAST(timezone('UTC', o.create_time) AS DATE) AS dt,
+         k.spu_id, k.tm_id, k.category3_id, k.spu_name, k.tm_name, k.category3_name
+  FROM order_detail d
+  JOIN order_info o ON o.id = d.order_id
+  JOIN first_orders f ON f.id = o.id
+  JOIN shares s ON s.order_detail_id = d.id
+  LEFT JOIN base_province p ON p.id = o.province_id
+  LEFT JOIN user_labels u ON u.id = o.user_id
+  LEFT JOIN sku_names k ON k.sku_id = d.sku_id
+)
+"""
+
+# The wide order-line table.
+ORDER_WIDE_BATCH_SQL = ORDER_WIDE_CTES + "SELECT * FROM wide"
+
+# Lines whose order is missing, with the UTC day of the line.
+ORPHAN_LINES_SQL = """
+SELECT d.id, d.order_id, d.sku_id, CAST(timezone('UTC', d.create_time) AS DATE) AS dt
+FROM order_detail d WHERE d.order_id NOT IN (SELECT id FROM order_info)
 """
 
-FIRST_ORDER_FLAG_SQL = """
--- '1' on each user's order with the smallest (create_time, id), '0' elsewhere.
-SELECT id, user_id,
-       CASE WHEN user_id IS NOT NULL
-             AND row_number() OVER (PARTITION BY user_id ORDER BY create_time, id) = 1 THEN '1' ELSE '0' END
-         AS if_first_order
-FROM order_info
+# The 24 SKUs sold in the largest quantity over lines with an order.
+TOP_SKUS_BY_QUANTITY_SQL = """
+SELECT sku_id, quantity, CAST(row_number() OVER (ORDER BY quantity DESC, sku_id) AS INTEGER) AS rank
+FROM (SELECT sku_id, sum(sku_num) AS quantity FROM order_detail
+      WHERE order_id IN (SELECT id FROM order_info) GROUP BY sku_id)
+ORDER BY quantity DESC, sku_id LIMIT 24
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martpulse.functions.time import bucket_start, two_digit_hour, utc_date
 from martpulse.operators.activity import compare_with_previous_day
+from martpulse.operators.orders import ORDER_WIDE_CTES
 
 MONEY = "decimal(18,2)"
 
@@ -165,3 +166,79 @@ def orders_of_day(wide: DataFrame, day: str) -> DataFrame:
     return wide.where(F.col("dt") == F.lit(day).cast("date")).select(
         "order_detail_id", "order_id", "dt", "tm_id", "final_detail_amount"
     )
+
+
+# Reference SQL (DuckDB dialect) over the database copies; ``wide`` is the wide table.
+
+# Revenue per day and brand.
+TRADEMARK_AMOUNT_SQL = ORDER_WIDE_CTES + """
+SELECT dt, tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(18,2)) AS amount
+FROM wide GROUP BY dt, tm_id, tm_name
+"""
+
+# Revenue per brand over all days.
+BRAND_REVENUE_TOTAL_SQL = ORDER_WIDE_CTES + """
+SELECT tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(18,2)) AS amount
+FROM wide GROUP BY tm_id, tm_name
+"""
+
+# The ten brands with the highest revenue on each day.
+BRAND_TOP_DAILY_SQL = ORDER_WIDE_CTES + """
+SELECT dt, rank, tm_id, tm_name, amount FROM (
+  SELECT dt, tm_id, tm_name, amount,
+         CAST(row_number() OVER (PARTITION BY dt ORDER BY amount DESC, tm_id, tm_name) AS INTEGER) AS rank
+  FROM (SELECT dt, tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(18,2)) AS amount
+        FROM wide GROUP BY dt, tm_id, tm_name)
+  WHERE tm_id IS NOT NULL AND amount IS NOT NULL
+) WHERE rank <= 10
+"""
+
+_DATED_SHARES = """
+SELECT s.final_detail_amount, CAST(timezone('UTC', o.create_time) AS DATE) AS dt,
+       strftime(timezone('UTC', o.create_time), '%H') AS hr
+FROM shares s JOIN order_info o ON o.id = s.order_id"""
+
+# Allocated revenue per day.
+ORDER_AMOUNT_TOTAL_SQL = ORDER_WIDE_CTES + """
+SELECT dt, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM (""" + _DATED_SHARES + """) GROUP BY dt
+"""
+
+# Allocated revenue per day and hour of order creation.
+ORDER_AMOUNT_HOURLY_SQL = ORDER_WIDE_CTES + """
+SELECT dt, hr, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM (""" + _DATED_SHARES + """) GROUP BY dt, hr
+"""
+
+# Revenue, orders and buyers per province and day.
+REVENUE_BY_PROVINCE_DAY_SQL = ORDER_WIDE_CTES + """
+SELECT dt, province_name, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers
+FROM wide GROUP BY dt, province_name
+"""
+
+# Revenue, orders and buyers per user age group and gender.
+REVENUE_BY_AGE_GENDER_SQL = ORDER_WIDE_CTES + """
+SELECT user_age_group, user_gender, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers
+FROM wide GROUP BY user_age_group, user_gender
+"""
+
+# Revenue and orders per day, first orders apart from repeat orders.
+FIRST_ORDER_REVENUE_DAILY_SQL = ORDER_WIDE_CTES + """
+SELECT dt, if_first_order, CAST(coalesce(sum(final_detail_amount), 0) AS DECIMAL(18,2)) AS amount,
+       count(DISTINCT order_id) AS orders
+FROM wide GROUP BY dt, if_first_order
+"""
+
+# Brand revenue per 5-second window of order creation.
+TUMBLING_BRAND_AMOUNT_SQL = ORDER_WIDE_CTES + """
+SELECT to_timestamp(floor(epoch(create_time) / 5) * 5) AS window_start, tm_id, tm_name,
+       CAST(sum(final_detail_amount) AS DECIMAL(18,2)) AS amount
+FROM wide GROUP BY 1, tm_id, tm_name
+"""
+
+# The wide rows of 2024-05-20.
+ORDERS_OF_DAY_SQL = ORDER_WIDE_CTES + """
+SELECT order_detail_id, order_id, dt, tm_id, final_detail_amount FROM wide WHERE dt = DATE '2024-05-20'
+"""
