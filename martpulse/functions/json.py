@@ -7,7 +7,7 @@ quoted ``"12"`` readable as a number and keeps every digit of a decimal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's white space characters: space, tab, line feed, carriage return.
@@ -27,6 +27,23 @@ def parse_object(text: Column) -> Column:
     return F.when(stripped.startswith("{"), F.try_parse_json(stripped))
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
+    """Adds ``name``: the VARIANT of the JSON object in ``text_col``, parsed once per row.
+
+    A filter on fields of a parsed value would otherwise be pushed below the
+    projection that parses it, with the parse copied into every reference
+    (a dozen parses per row for a validity check). Producing the value from a
+    one-element ``inline`` keeps it a column of its own that filters read.
+    """
+    return with_computed_once(df, {name: parse_object(F.col(text_col))})
+
+
+def with_computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds ``columns``, each evaluated once per row even when later filters read them."""
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def node(v: Column, path: str) -> Column:
     """The value at ``path`` as a VARIANT; SQL null when the path is absent."""
     return F.variant_get(v, path, "variant")

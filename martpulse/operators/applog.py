@@ -29,38 +29,55 @@ NO_MID = "no_mid"
 BAD_TS = "bad_ts"
 
 TEXT_FIELDS = ("mid", "uid", "ar", "ch", "vc", "md", "os")
+# The common fields read in one pass over the object, each as text.
+COMMON_TEXT = "struct<" + ", ".join(f"{name}: string" for name in TEXT_FIELDS) + ">"
 
 DECODED_COLUMNS = ("log_id", "mid", "uid", "ar", "ch", "vc", "md", "os", "kind", "page_id", "ts", "event_time")
 
 
-def _has_start(v):
+def _has_start(v, start_kind):
     """A ``start`` field that is present, not null and not the empty string ({} counts)."""
-    empty_text = J.is_string(v, "$.start") & (F.coalesce(J.text(v, "$.start"), F.lit("")) == "")
-    return J.present(v, "$.start") & ~empty_text
+    empty_text = (start_kind == "STRING") & (F.coalesce(J.text(v, "$.start"), F.lit("")) == "")
+    return F.coalesce(start_kind.isNotNull() & (start_kind != "VOID") & ~empty_text, F.lit(False))
 
 
 def parse_app_log(app_log: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the parsed line ``_v``, its epoch-ms ``_ts`` and the quarantine ``reason`` (null when valid)."""
-    v = J.parse_object(F.col(line_col))
-    parsed = app_log.withColumn("_v", v)
-    ts = J.integer(F.col("_v"), "$.ts")
+    """Adds the parsed line ``_v``, its epoch-ms ``_ts`` and the quarantine ``reason`` (null when valid).
+
+    The line is parsed once, and the JSON types of the fields the rules test
+    are computed once, as their own columns (``_k_*``).
+    """
+    parsed = J.with_parsed(app_log, line_col)
+    v = F.col("_v")
+    typed = J.with_computed_once(parsed, {
+        "_k_mid": J.kind(v, "$.common.mid"),
+        "_k_ts": J.kind(v, "$.ts"),
+        "_k_start": J.kind(v, "$.start"),
+        "_k_page": J.kind(v, "$.page"),
+    })
+    ts_text = J.text(v, "$.ts")
+    ts = (
+        F.when(F.col("_k_ts").isin(*J.INTEGER_KINDS), F.try_variant_get(v, "$.ts", "bigint"))
+        .when((F.col("_k_ts") == "STRING") & ts_text.rlike("^[0-9]+$"), ts_text.try_cast("bigint"))
+    )
     reason = (
-        F.when(F.col("_v").isNull(), F.lit(NOT_JSON))
-        .when(~J.is_string(F.col("_v"), "$.common.mid"), F.lit(NO_MID))
+        F.when(v.isNull(), F.lit(NOT_JSON))
+        .when(F.coalesce(F.col("_k_mid") != "STRING", F.lit(True)), F.lit(NO_MID))
         .when(F.col("_ts").isNull(), F.lit(BAD_TS))
     )
-    return parsed.withColumn("_ts", ts).withColumn("reason", reason)
+    return typed.withColumn("_ts", ts).withColumn("reason", reason)
 
 
 def _decoded_select(parsed: DataFrame) -> DataFrame:
     v = F.col("_v")
     kind = (
-        F.when(_has_start(v), F.lit("start"))
-        .when(J.is_object(v, "$.page"), F.lit("page"))
+        F.when(_has_start(v, F.col("_k_start")), F.lit("start"))
+        .when(F.coalesce(F.col("_k_page").startswith("OBJECT"), F.lit(False)), F.lit("page"))
         .otherwise(F.lit("other"))
     )
+    common = F.try_variant_get(v, "$.common", COMMON_TEXT)
     cols = [F.col("log_id")]
-    cols += [J.text(v, f"$.common.{name}").alias(name) for name in TEXT_FIELDS]
+    cols += [common.getField(name).alias(name) for name in TEXT_FIELDS]
     cols += [
         kind.alias("kind"),
         F.when(kind == "page", J.text(v, "$.page.page_id")).alias("page_id"),
@@ -108,11 +125,10 @@ def route_app_log(app_log: DataFrame) -> DataFrame:
     when the line is not a JSON object. The line itself is passed on unchanged
     and archived under its UTC arrival day.
     """
-    v = J.parse_object(F.col("line"))
-    with_v = app_log.withColumn("_v", v)
+    with_v = J.with_parsed(app_log, "line")
     topic = (
         F.when(F.col("_v").isNull(), F.lit(REJECT_TOPIC))
-        .when(_has_start(F.col("_v")), F.lit(START_TOPIC))
+        .when(_has_start(F.col("_v"), J.kind(F.col("_v"), "$.start")), F.lit(START_TOPIC))
         .otherwise(F.lit(EVENT_TOPIC))
     )
     return with_v.select(

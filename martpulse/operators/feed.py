@@ -45,10 +45,7 @@ def parse_feed(db_feed: DataFrame) -> DataFrame:
         .when(~J.is_string(v, "$.type"), F.lit("bad_type"))
         .when(_integer_only(v, "$.ts").isNull(), F.lit("bad_ts"))
     )
-    return (
-        db_feed.withColumn("_v", J.parse_object(F.col("body")))
-        .withColumn("reason", reason)
-    )
+    return J.with_parsed(db_feed, "body").withColumn("reason", reason)
 
 
 def _decoded_select(parsed: DataFrame) -> DataFrame:

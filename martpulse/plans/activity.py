@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import activity, applog
-from martpulse.plans.common import starts, tables
+from martpulse.plans.common import raw_logs, starts, tables
 
 
 def decode_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid app log lines as typed rows."""
-    return applog.decode_app_log(tables(spark, data_dir).app_log)
+    return applog.decode_app_log(raw_logs(tables(spark, data_dir)))
 
 
 def app_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid app log lines with their reason."""
-    return applog.app_log_quarantine(tables(spark, data_dir).app_log)
+    return applog.app_log_quarantine(raw_logs(tables(spark, data_dir)))
 
 
 def app_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per arrival day and reason."""
-    return activity.app_log_rejects(applog.app_log_quarantine(tables(spark, data_dir).app_log))
+    return activity.app_log_rejects(applog.app_log_quarantine(raw_logs(tables(spark, data_dir))))
 
 
 def log_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's topic and archive day of every line (batch form)."""
-    return applog.route_app_log(tables(spark, data_dir).app_log)
+    return applog.route_app_log(raw_logs(tables(spark, data_dir)))
 
 
 def log_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +81,12 @@ def dau_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines per event day, late arrivals and fast device clocks."""
-    return activity.late_log_report(applog.decode_app_log(tables(spark, data_dir).app_log, keep_arrived=True))
+    return activity.late_log_report(applog.decode_app_log(raw_logs(tables(spark, data_dir)), keep_arrived=True))
 
 
 def top_page_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 most visited page ids."""
-    return activity.top_page_ids(applog.decode_app_log(tables(spark, data_dir).app_log))
+    return activity.top_page_ids(applog.decode_app_log(raw_logs(tables(spark, data_dir))))
 
 
 def device_next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,21 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import applog, dimensions as dims, feed, orders
-from martpulse.sources.tables import Tables
+from martpulse.sources.tables import Tables, spread
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def raw_logs(t: Tables) -> DataFrame:
+    """``app_log`` spread over the cores for parsing."""
+    return spread(t.app_log)
+
+
+def raw_feed(t: Tables) -> DataFrame:
+    """``db_feed`` spread over the cores for parsing."""
+    return spread(t.db_feed)
+
+
 def starts(t: Tables) -> DataFrame:
     """Valid start logs with their UTC day."""
-    return applog.start_logs(applog.decode_app_log(t.app_log))
+    return applog.start_logs(applog.decode_app_log(raw_logs(t)))
 
 
 def ods(t: Tables) -> DataFrame:
     """Routed change-feed rows with ``arrived`` and the row image ``_data``."""
-    return feed.route_to_ods(feed.decode_feed_with_image(t.db_feed))
+    return feed.route_to_ods(feed.decode_feed_with_image(raw_feed(t)))
 
 
 def current_dimension(t: Tables, dim: dims.Dimension, ods_rows: DataFrame | None = None) -> DataFrame:

@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martpulse.operators import feed, pairing
-from martpulse.plans.common import feed_orders_and_lines, ods, tables
+from martpulse.plans.common import feed_orders_and_lines, ods, raw_feed, tables
 
 
 def decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid change messages as a typed envelope."""
-    return feed.decode_feed(tables(spark, data_dir).db_feed)
+    return feed.decode_feed(raw_feed(tables(spark, data_dir)))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change messages that cannot be decoded, with their reason."""
-    return feed.feed_quarantine(tables(spark, data_dir).db_feed)
+    return feed.feed_quarantine(raw_feed(tables(spark, data_dir)))
 
 
 def ods_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order inserts and dimension changes with their ODS topic (batch form)."""
-    return feed.ods_route(feed.decode_feed_with_image(tables(spark, data_dir).db_feed))
+    return feed.ods_route(feed.decode_feed_with_image(raw_feed(tables(spark, data_dir))))
 
 
 def feed_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated change messages per table."""
-    return feed.feed_redelivery_report(tables(spark, data_dir).db_feed)
+    return feed.feed_redelivery_report(raw_feed(tables(spark, data_dir)))
 
 
 def feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival lag quantiles per table."""
-    return feed.feed_lag_quantiles(feed.decode_feed(tables(spark, data_dir).db_feed))
+    return feed.feed_lag_quantiles(feed.decode_feed(raw_feed(tables(spark, data_dir))))
 
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 1000 decoded messages for a quick look."""
-    return feed.feed_preview(feed.decode_feed(tables(spark, data_dir).db_feed))
+    return feed.feed_preview(feed.decode_feed(raw_feed(tables(spark, data_dir))))
 
 
 def pair_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

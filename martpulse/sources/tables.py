@@ -36,6 +36,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy row work.
+
+    Parsing JSON text costs far more than reading it, so a table stored in a
+    few large row groups would keep most cores idle. Inputs that already
+    have enough partitions -- any large table -- are left as they are, so
+    this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class Tables:
     """Lazy access to the tables of one data folder, by attribute name."""
 
