@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martpulse.functions.time import utc_date
 from martpulse.operators.applog import dau_row_columns
+from martpulse.operators.lookup import lookup
 
 DAU_COLUMNS = ("dt", "mid", "uid", "ar", "ch", "vc", "hr", "mi", "ts")
 
@@ -28,9 +29,18 @@ def dau_first_seen(starts: DataFrame) -> DataFrame:
     return dau_row_columns(first)
 
 
+def device_days(starts: DataFrame) -> DataFrame:
+    """Distinct ``(dt, mid)`` pairs with a start log.
+
+    Daily counts and first days both derive from this one aggregation, so a
+    plan that needs both reads and shuffles the logs once.
+    """
+    return starts.select("dt", "mid").distinct()
+
+
 def dau_total(starts: DataFrame) -> DataFrame:
     """Distinct devices with a start log per day: ``dt, dau``."""
-    return starts.select("dt", "mid").distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("dau"))
+    return device_days(starts).groupBy("dt").agg(F.count(F.lit(1)).alias("dau"))
 
 
 def dau_hourly(first_seen: DataFrame) -> DataFrame:
@@ -47,7 +57,7 @@ def dau_hour_map(hourly: DataFrame) -> DataFrame:
 
 def device_first_days(starts: DataFrame) -> DataFrame:
     """``mid, first_dt``: the first UTC day each device has a start log."""
-    return starts.groupBy("mid").agg(F.min("dt").alias("first_dt"))
+    return device_days(starts).groupBy("mid").agg(F.min("dt").alias("first_dt"))
 
 
 def new_devices(starts: DataFrame) -> DataFrame:
@@ -88,8 +98,7 @@ def dau_by_province(first_seen: DataFrame, province: DataFrame) -> DataFrame:
     ar_id = F.when(F.col("ar").rlike("^[0-9]+$"), F.col("ar").try_cast("bigint"))
     names = province.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"))
     return (
-        first_seen.select("dt", ar_id.alias("_pid"))
-        .join(names, "_pid", "left")
+        lookup(first_seen.select("dt", ar_id.alias("_pid")), names, "_pid")
         .groupBy("dt", "province_name")
         .agg(F.count(F.lit(1)).alias("devices"))
     )

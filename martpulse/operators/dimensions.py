@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martpulse.functions import json as J
 from martpulse.operators.feed import ods_topic
+from martpulse.operators.lookup import lookup
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def sku_with_names(skus: DataFrame, category3: DataFrame, spu: DataFrame, tradem
     c3 = category3.select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name"))
     sp = spu.select(F.col("id").alias("spu_id"), "spu_name")
     tm = trademark.select(F.col("id").alias("tm_id"), "tm_name")
-    return skus.join(c3, "category3_id", "left").join(sp, "spu_id", "left").join(tm, "tm_id", "left")
+    return lookup(lookup(lookup(skus, c3, "category3_id"), sp, "spu_id"), tm, "tm_id")
 
 
 SKU_COLUMNS = (

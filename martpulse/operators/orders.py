@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from martpulse.functions.money import cents, from_cents, proportional_share
 from martpulse.functions.time import two_digit_hour, utc_date
 from martpulse.operators.dimensions import DEFAULT_AS_OF, sku_with_names, with_user_labels
+from martpulse.operators.lookup import lookup
 
 FIRST = "1"
 REPEAT = "0"
@@ -94,12 +95,11 @@ def user_attributes(users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, province: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Adds date parts, province attributes and user age group and gender; no order is dropped."""
-    return (
-        orders.withColumn("create_date", utc_date(F.col("create_time")))
-        .withColumn("create_hour", two_digit_hour(F.col("create_time")))
-        .join(province_attributes(province), "province_id", "left")
-        .join(user_attributes(users, as_of), "user_id", "left")
+    dated = orders.withColumn("create_date", utc_date(F.col("create_time"))).withColumn(
+        "create_hour", two_digit_hour(F.col("create_time"))
     )
+    with_province = lookup(dated, province_attributes(province), "province_id")
+    return lookup(with_province, user_attributes(users, as_of), "user_id")
 
 
 ORDER_ENRICH_COLUMNS = (
@@ -121,7 +121,7 @@ def enrich_lines(lines: DataFrame, skus_with_names: DataFrame) -> DataFrame:
     threshold the join needs no shuffle of the lines, which also keeps a hot
     SKU from gathering in one task.
     """
-    return lines.join(sku_attributes(skus_with_names), "sku_id", "left")
+    return lookup(lines, sku_attributes(skus_with_names), "sku_id")
 
 
 DETAIL_ENRICH_COLUMNS = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.functions.time import utc_date
-from martpulse.session import job_dir
+from martpulse.session import job_dir, materialize
 from martpulse.sources.snapshot import read_parquet_in_slices
 
 from martpulse.operators import activity, orders, revenue
@@ -102,21 +102,35 @@ def order_amount_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.order_amount_vs_yesterday(order_amount_hourly(spark, data_dir))
 
 
+def _first_seen_stored(t) -> DataFrame:
+    # The parsed and reduced start logs feed several results; store them once.
+    return materialize(activity.dau_first_seen(starts(t)))
+
+
+def _dau_days(first_seen: DataFrame) -> DataFrame:
+    return first_seen.groupBy("dt").agg(F.count(F.lit(1)).alias("dau"))
+
+
+def _new_devices(first_seen: DataFrame) -> DataFrame:
+    firsts = first_seen.groupBy("mid").agg(F.min("dt").alias("dt"))
+    return firsts.groupBy("dt").agg(F.count(F.lit(1)).alias("new_mid"))
+
+
 def realtime_total(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    s = starts(t)
+    first_seen = _first_seen_stored(t)
     return revenue.realtime_total(
-        activity.dau_total(s), activity.new_devices(s), revenue.order_amount_total(_dated(t))
+        _dau_days(first_seen), _new_devices(first_seen), revenue.order_amount_total(_dated(t))
     )
 
 
 def realtime_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    s = starts(t)
-    dated = _dated(t)
+    amount_hourly = revenue.order_amount_hourly(_dated(t))
+    amount_days = amount_hourly.select("dt").distinct()
+    first_seen = _first_seen_stored(t)
     return revenue.realtime_hour(
-        activity.dau_total(s), activity.dau_hourly(activity.dau_first_seen(s)),
-        revenue.order_amount_total(dated), revenue.order_amount_hourly(dated),
+        _dau_days(first_seen), activity.dau_hourly(first_seen), amount_days, amount_hourly,
     )
 
 

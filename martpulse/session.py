@@ -62,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    Used where several results derive from one expensive intermediate (such
+    as parsed logs): they read the stored rows instead of recomputing them,
+    and the lineage is cut, so a lost executor does not rerun the parse.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of job ``name``.
 
