@@ -49,17 +49,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local run or a test) is a fresh local folder made and
-    recorded in the session, so later calls reuse it.
+    when neither the setting nor the context's checkpoint folder is set (a
+    local run or a test) is a fresh local folder made and given to the
+    context, so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="martpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = tempfile.mkdtemp(prefix="martpulse-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def materialize(df):

@@ -22,10 +22,8 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("local[4]", spark__sql__shuffle__partitions="8")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="martpulse-test-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martpulse-test-"))
     yield session
 
 
