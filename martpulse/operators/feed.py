@@ -98,8 +98,9 @@ def route_to_ods(decoded: DataFrame) -> DataFrame:
     Adds ``topic`` = 'ODS_' + upper-case table name. Keeps ``arrived`` and
     ``_data`` for the consumers of the topics; ``ods_route`` drops them.
     """
-    image_kind = F.schema_of_variant(F.col("_data"))
-    non_empty = F.coalesce(image_kind.startswith("OBJECT") & (image_kind != "OBJECT<>"), F.lit(False))
+    # ``data`` is the image re-serialised from the parsed value, so an empty
+    # object is exactly '{}' and any object starts with '{'.
+    non_empty = F.coalesce(F.col("data").startswith("{") & (F.col("data") != "{}"), F.lit(False))
     wanted = (F.col("table_name").isin(*FACT_TABLES) & (F.col("op_type") == "insert")) | F.col(
         "table_name"
     ).isin(*DIMENSION_TABLES)

@@ -5,8 +5,13 @@ state carries the running gross and the running sum of shares already given
 out, both in cents, so the remainder rule works across batches: the line
 that brings the running gross to the order's original total takes the
 amount paid minus everything shared before. Lines are taken in arrival order
-(ties by line id). State expires 600 s of event time after the order's last
-line, through ``EventTimeTimeout``.
+(ties by line id). An order's state expires 600 s of event time after its
+last line.
+
+Orders are grouped into a fixed number of hash buckets, and one call of the
+state function handles every order of a bucket present in the micro-batch.
+The per-call cost of a grouped pandas function is paid per bucket instead
+of per order, while the buckets still spread the orders evenly over tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +24,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = "gross_cents long, shared_cents long"
+# Per bucket: parallel arrays of order id, running gross, running shares and
+# the event time (ms) of the order's latest line.
+STATE_SCHEMA = "orders array<bigint>, gross array<bigint>, shared array<bigint>, last_ms array<bigint>"
 TTL_MS = 600_000
 
 
@@ -44,32 +51,56 @@ def next_share(paid: int, total: int, gross_line: int, running_gross: int, share
     return _div(2 * paid * gross_line + total, 2 * total)
 
 
-def allocate_in_arrival_order(time_col: str, line_col: str, paid_col: str, total_col: str, price_col: str,
-                              qty_col: str, out_columns: list[str]):
-    """A function for ``applyInPandasWithState`` adding ``final_detail_amount`` to each line."""
+def _load(state: GroupState) -> dict[int, list[int]]:
+    if not state.exists:
+        return {}
+    orders, gross, shared, last = state.get
+    return {o: [g, s, t] for o, g, s, t in zip(orders, gross, shared, last)}
+
+
+def _store(state: GroupState, book: dict[int, list[int]]) -> None:
+    if not book:
+        state.remove()
+        return
+    ids = list(book)
+    state.update((ids, [book[i][0] for i in ids], [book[i][1] for i in ids], [book[i][2] for i in ids]))
+    oldest = min(v[2] for v in book.values())
+    state.setTimeoutTimestamp(max(oldest + TTL_MS, state.getCurrentWatermarkMs() + 1))
+
+
+def allocate_in_arrival_order(order_col: str, time_col: str, line_col: str, paid_col: str, total_col: str,
+                              price_col: str, qty_col: str, out_columns: list[str]):
+    """A function for ``applyInPandasWithState`` over order buckets, adding ``final_detail_amount``."""
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        book = _load(state)
+        watermark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            state.remove()
+            _store(state, {o: v for o, v in book.items() if v[2] + TTL_MS > watermark})
             return
-        gross, shared = state.get if state.exists else (0, 0)
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values([time_col, line_col], kind="stable")
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(
+            [order_col, time_col, line_col], kind="stable"
+        )
+        times = (pdf[time_col].astype("int64") // 1_000_000).tolist()
         shares = []
-        for paid, total, price, qty in zip(pdf[paid_col], pdf[total_col], pdf[price_col], pdf[qty_col]):
+        for order, paid, total, price, qty, t in zip(
+            pdf[order_col].tolist(), pdf[paid_col].tolist(), pdf[total_col].tolist(), pdf[price_col].tolist(),
+            pdf[qty_col].tolist(), times,
+        ):
+            entry = book.setdefault(int(order), [0, 0, t])
+            entry[2] = max(entry[2], t)
             f, o, p = to_cents(paid), to_cents(total), to_cents(price)
             if f is None or o is None or p is None or qty is None or pd.isna(qty):
                 shares.append(None)
                 continue
             g = p * int(qty)
-            gross += g
-            share = next_share(f, o, g, gross, shared)
+            entry[0] += g
+            share = next_share(f, o, g, entry[0], entry[1])
             if share is not None:
-                shared += share
+                entry[1] += share
             shares.append(share)
         pdf["final_detail_amount"] = [None if s is None else Decimal(s).scaleb(-2) for s in shares]
-        state.update((gross, shared))
-        last_ms = int(pd.Timestamp(pdf[time_col].max()).value // 1_000_000)
-        state.setTimeoutTimestamp(max(last_ms + TTL_MS, state.getCurrentWatermarkMs() + 1))
+        _store(state, {o: v for o, v in book.items() if v[2] + TTL_MS > watermark})
         yield pdf[out_columns]
 
     return fn

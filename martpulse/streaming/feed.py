@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from martpulse.operators import dimensions as dims
 from martpulse.operators import feed
 from martpulse.session import job_dir
 from martpulse.sources.sinks import publish, read_batches, write_batch
-from martpulse.sources.tables import read_table, stream_table
+from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches
 
 
@@ -35,7 +36,7 @@ def start_ods_route(feed_stream: DataFrame, root: str, available_now: bool = Tru
     quarantine = os.path.join(root, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_feed(batch).persist()
+        parsed = feed.parse_feed(spread(batch)).persist()
         try:
             valid, rejects = feed.split_feed(parsed)
             write_batch(rejects, quarantine, batch_id)
@@ -74,35 +75,55 @@ def ods_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class DimensionStore:
-    """Current dimension tables: database copies in ``data_dir`` plus the ODS image log in ``ods_root``."""
+    """Current dimension tables: database copies in ``data_dir`` plus the ODS image log in ``ods_root``.
+
+    Resolved tables are kept in memory until ``refresh`` is called; a
+    streaming job calls it at the start of every micro-batch, so each batch
+    sees the dimensions as committed before it, and resolves each one once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, ods_root: str, base_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.ods_root = ods_root
         self.base_dir = base_dir
+        self._resolved: dict[str, DataFrame] = {}
+
+    def refresh(self) -> None:
+        """Forget resolved tables, so the next reads see newly committed images."""
+        for df in self._resolved.values():
+            df.unpersist()
+        self._resolved.clear()
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._resolved:
+            self._resolved[name] = build().persist()
+        return self._resolved[name]
 
     def _base(self, dim: dims.Dimension) -> DataFrame:
         if self.base_dir:
             compacted = os.path.join(self.base_dir, dim.table)
             try:
                 return self.spark.read.parquet(compacted)
-            except Exception:
+            except AnalysisException:
                 pass
         return read_table(self.spark, self.data_dir, dim.table)
 
     def table(self, dim: dims.Dimension, remove_deleted: bool = False) -> DataFrame:
-        images = dims.dimension_images(read_ods(self.spark, self.ods_root, [dim.topic]), dim)
-        return dims.apply_changes(self._base(dim), images, dim, remove_deleted)
+        def build():
+            images = dims.dimension_images(read_ods(self.spark, self.ods_root, [dim.topic]), dim)
+            return dims.apply_changes(self._base(dim), images, dim, remove_deleted)
+
+        return self._keep(f"{dim.table}:{remove_deleted}", build)
 
     def user(self, as_of: str = dims.DEFAULT_AS_OF) -> DataFrame:
-        return dims.with_user_labels(self.table(dims.USER), as_of)
+        return self._keep(f"user:{as_of}", lambda: dims.with_user_labels(self.table(dims.USER), as_of))
 
     def sku(self) -> DataFrame:
         """SKUs with the names of their current category, product family and brand."""
-        return dims.sku_with_names(
+        return self._keep("sku", lambda: dims.sku_with_names(
             self.table(dims.SKU), self.table(dims.CATEGORY3), self.table(dims.SPU), self.table(dims.TRADEMARK)
-        ).select(*dims.SKU_COLUMNS)
+        ).select(*dims.SKU_COLUMNS))
 
     def compact(self, dim: dims.Dimension, target_dir: str) -> str:
         """Write the current table of ``dim`` as a new base copy under ``target_dir``."""

@@ -22,7 +22,7 @@ from martpulse.operators import feed, orders, pairing
 from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
 from martpulse.session import job_dir
 from martpulse.sources.sinks import insert_new_keys, publish, read_batches, write_batch
-from martpulse.sources.tables import read_table, stream_table
+from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.allocation import STATE_SCHEMA, allocate_in_arrival_order
 from martpulse.streaming.feed import DimensionStore, run_ods_route
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches, stream_files
@@ -45,7 +45,7 @@ WINDOW_RANGE = "15 seconds"
 
 
 def _ods_rows(batch: DataFrame) -> DataFrame:
-    return feed.route_to_ods(feed.decode_feed_with_image(batch))
+    return feed.route_to_ods(feed.decode_feed_with_image(spread(batch)))
 
 
 # ---------------------------------------------------------------- order job (DWD)
@@ -71,6 +71,7 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        store.refresh()
         fresh = feed.feed_orders(_ods_rows(batch))
         published = read_batches(spark, table, before=batch_id)
         if published is not None:
@@ -121,6 +122,7 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
     topics = os.path.join(root, "topics")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         lines = feed.feed_lines(_ods_rows(batch))
         enriched = orders.enrich_lines(lines, store.sku()).select(*DWD_LINE_COLUMNS, "seq", "arrived").persist()
         try:
@@ -182,15 +184,25 @@ def cache_pairs(orders_stream: DataFrame, lines_stream: DataFrame, seconds: int
     return o.join(l, cond).withColumnRenamed("o_id", "order_id")
 
 
-def _allocated(pairs: DataFrame, out_columns: list[str]) -> DataFrame:
-    """Adds ``final_detail_amount`` per line with state carried across micro-batches."""
-    keep = pairs.drop("o_arrived", "l_order_id")
+ALLOCATION_BUCKETS = 256
+
+
+def _allocated(pairs: DataFrame, out_columns: list[str], buckets: int = ALLOCATION_BUCKETS) -> DataFrame:
+    """Adds ``final_detail_amount`` per line with state carried across micro-batches.
+
+    State is kept per hash bucket of the order id (see
+    ``martpulse.streaming.allocation``); each bucket holds the running sums
+    of its open orders.
+    """
+    keep = pairs.drop("o_arrived", "l_order_id").withColumn(
+        "_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))
+    )
     out_schema = keep.select(*out_columns).schema.add("final_detail_amount", "decimal(18,2)")
     fn = allocate_in_arrival_order(
-        "l_arrived", "order_detail_id", "final_total_amount", "original_total_amount", "sku_price", "sku_num",
-        out_columns + ["final_detail_amount"],
+        "order_id", "l_arrived", "order_detail_id", "final_total_amount", "original_total_amount", "sku_price",
+        "sku_num", out_columns + ["final_detail_amount"],
     )
-    return keep.groupBy("order_id").applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", "EventTimeTimeout")
+    return keep.groupBy("_bucket").applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", "EventTimeTimeout")
 
 
 def start_wide_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
