@@ -93,6 +93,14 @@ def dau_by_channel(starts: DataFrame) -> DataFrame:
     )
 
 
+def dau_by_version(starts: DataFrame) -> DataFrame:
+    """Distinct devices per day and app version ``vc``; a device counts under each version it ran."""
+    return (
+        starts.select("dt", "vc", "mid").distinct()
+        .groupBy("dt", "vc").agg(F.count(F.lit(1)).alias("devices"))
+    )
+
+
 def dau_by_province(first_seen: DataFrame, province: DataFrame) -> DataFrame:
     """Devices per day and province of their first start; unknown provinces group under null."""
     ar_id = F.when(F.col("ar").rlike("^[0-9]+$"), F.col("ar").try_cast("bigint"))
@@ -134,12 +142,8 @@ def top_page_ids(decoded: DataFrame, k: int = 24) -> DataFrame:
     Counting is a partial aggregation; only the ``k`` best rows reach the
     single-partition ranking step.
     """
-    counts = (
-        decoded.where((F.col("kind") == "page") & F.col("page_id").isNotNull())
-        .groupBy("page_id")
-        .agg(F.count(F.lit(1)).alias("logs"))
-    )
-    return _rank_top(counts, [F.desc("logs"), F.asc("page_id")], k).select("page_id", "logs", "rank")
+    pages = decoded.where(F.col("kind") == "page")
+    return top_terms(pages, "page_id", k).select("page_id", F.col("count").alias("logs"), "rank")
 
 
 def _rank_top(df: DataFrame, order, k: int) -> DataFrame:
@@ -147,6 +151,17 @@ def _rank_top(df: DataFrame, order, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def top_terms(df: DataFrame, column: str, k: int = 24) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``column``: ``<column>, count, rank``.
+
+    Ties go to the smaller value. Counting is a partial aggregation and only
+    ``k`` rows reach the ranking step, so the column may have any number of
+    distinct values.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    return _rank_top(counts, [F.desc("count"), F.asc(column)], k)
+
+
 def device_next_day_retention(starts: DataFrame) -> DataFrame:
     """Share of each day's new devices that start again the next day."""
     firsts = device_first_days(starts)

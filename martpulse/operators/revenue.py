@@ -148,6 +148,14 @@ def first_order_revenue_daily(wide: DataFrame) -> DataFrame:
     return _revenue_orders_buyers(wide, ["dt", "if_first_order"], buyers=False)
 
 
+def order_status_daily(order_info: DataFrame) -> DataFrame:
+    """Orders and amount paid per UTC creation day and order status: ``dt, order_status, orders, amount``."""
+    return order_info.groupBy(utc_date(F.col("create_time")).alias("dt"), "order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("final_total_amount").cast(MONEY), F.lit(0).cast(MONEY)).alias("amount"),
+    )
+
+
 def distinct_buyers_approx(order_info: DataFrame, relative_error: float = 0.01) -> DataFrame:
     return order_info.groupBy(utc_date(F.col("create_time")).alias("dt")).agg(
         F.approx_count_distinct("user_id", rsd=relative_error).cast("double").alias("buyers_estimate")
@@ -242,3 +250,10 @@ FROM wide GROUP BY 1, tm_id, tm_name
 ORDERS_OF_DAY_SQL = ORDER_WIDE_CTES + """
 SELECT order_detail_id, order_id, dt, tm_id, final_detail_amount FROM wide WHERE dt = DATE '2024-05-20'
 """
+
+# Orders and amount paid per UTC creation day and status.
+ORDER_STATUS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', create_time) AS DATE) AS dt, order_status, count(*) AS orders,
+       CAST(coalesce(sum(final_total_amount), 0) AS DECIMAL(18,2)) AS amount
+FROM order_info GROUP BY 1, order_status
+"""

@@ -68,6 +68,11 @@ def dau_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dau_by_channel(starts(tables(spark, data_dir)))
 
 
+def dau_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices per day and app version."""
+    return activity.dau_by_version(starts(tables(spark, data_dir)))
+
+
 def dau_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active devices per day and province of their first start."""
     t = tables(spark, data_dir)

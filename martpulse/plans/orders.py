@@ -124,14 +124,22 @@ def realtime_total(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def realtime_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+REALTIME_METRICS = ("dau", "order_amount")
+
+
+def realtime_hour(spark: SparkSession, data_dir: str, metrics: tuple[str, ...] = REALTIME_METRICS) -> DataFrame:
+    """Today's and yesterday's hour maps per day for the requested metrics ('dau', 'order_amount')."""
+    unknown = [m for m in metrics if m not in REALTIME_METRICS]
+    if unknown:
+        raise ValueError(f"unknown metric: {', '.join(unknown)}")
     t = tables(spark, data_dir)
     amount_hourly = revenue.order_amount_hourly(_dated(t))
     amount_days = amount_hourly.select("dt").distinct()
     first_seen = _first_seen_stored(t)
-    return revenue.realtime_hour(
+    both = revenue.realtime_hour(
         _dau_days(first_seen), activity.dau_hourly(first_seen), amount_days, amount_hourly,
     )
+    return both.where(F.col("metric").isin(*metrics))
 
 
 def revenue_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +154,11 @@ def first_order_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.first_order_revenue_daily(order_wide(tables(spark, data_dir)))
 
 
+def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amount paid per creation day and status."""
+    return revenue.order_status_daily(tables(spark, data_dir).order_info)
+
+
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.distinct_buyers_approx(tables(spark, data_dir).order_info)
 

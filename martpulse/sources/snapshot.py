@@ -46,3 +46,18 @@ def read_jdbc_in_slices(spark: SparkSession, url: str, table: str, column: str,
     prepare(spark)
     return spark.read.jdbc(url, table, predicates=id_slices(column, lower, upper, slices),
                            properties=properties or {})
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100, writers: int = 4,
+                properties: dict[str, str] | None = None) -> None:
+    """Append rows to a database table over JDBC, ``writers`` connections, ``batch_size`` rows per insert.
+
+    Not transactional across writers: use it where the table tolerates a
+    partial batch being retried, or write to Parquet with ``write_batch``.
+    """
+    (
+        df.coalesce(writers)
+        .write.mode("append")
+        .option("batchsize", batch_size)
+        .jdbc(url, table, properties=properties or {})
+    )

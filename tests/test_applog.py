@@ -133,3 +133,9 @@ def test_dau_vs_yesterday_edges(spark, folder):
             want[(nd, h)] = (None, n)
     got = {(r.dt, r.hr): (r.today, r.yesterday) for r in activity.dau_vs_yesterday(spark, folder).collect()}
     assert got == want
+
+
+def test_dau_by_version(spark, folder, expected):
+    pairs = {(r["dt"], r["vc"], r["mid"]) for r in expected[0] if r["kind"] == "start"}
+    want = Counter((d, v) for d, v, _ in pairs)
+    assert {(r.dt, r.vc): r.devices for r in activity.dau_by_version(spark, folder).collect()} == dict(want)
