@@ -200,3 +200,8 @@ def order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(job_dir(spark, "order_wide_batch"), "order_wide")
     order_wide(tables(spark, data_dir)).write.partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select(*orders.ORDER_WIDE_COLUMNS)
+
+
+def read_wide_day(spark: SparkSession, wide_path: str, day: str) -> DataFrame:
+    """The rows of one day from a written wide table; only that day's partition is read."""
+    return revenue.orders_of_day(spark.read.parquet(wide_path), day)
