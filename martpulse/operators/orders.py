@@ -139,40 +139,122 @@ def snapshot_sku_names(sku_info: DataFrame, spu_info: DataFrame, base_trademark:
 
 # ---------------------------------------------------------------- allocation
 
-def _allocation_columns(order_key: str, line_key: str, paid: str, total: str, price: str, qty: str,
-                        remainder: bool):
+# Orders with more lines than this are split across tasks for the running sums.
+HOT_ORDER_LINES = 1_000_000
+
+
+def _cents_columns(df: DataFrame, paid: str, total: str, price: str, qty: str) -> DataFrame:
     f_c = cents(F.col(paid))
     o_c = cents(F.col(total))
     g_c = (cents(F.col(price)) * F.col(qty).cast("decimal(38,0)")).cast("decimal(38,0)")
-    prop = proportional_share(f_c, g_c, o_c)
-    if not remainder:
-        share = F.when(o_c == 0, F.when(g_c == 0, f_c.cast("bigint"))).otherwise(prop)
-        return from_cents(share)
-    w = Window.partitionBy(order_key).orderBy(line_key)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    running_gross = F.sum(g_c).over(upto)
-    earlier_prop = F.coalesce(F.sum(prop).over(before), F.lit(0))
-    earlier_free = F.coalesce(F.count_if(g_c == 0).over(before), F.lit(0))
-    share = (
+    return df.withColumn("_f", f_c).withColumn("_o", o_c).withColumn("_g", g_c).withColumn(
+        "_p", proportional_share(F.col("_f"), F.col("_g"), F.col("_o"))
+    )
+
+
+def _share(running_gross, earlier_prop, earlier_free):
+    """The remainder rule, given the order's prefix sums at the line."""
+    f_c, o_c, g_c = F.col("_f"), F.col("_o"), F.col("_g")
+    return (
         F.when(o_c == 0, F.when(g_c == 0, F.when(earlier_free == 0, f_c.cast("bigint")).otherwise(F.lit(0))))
         .when((g_c > 0) & (running_gross == o_c), f_c.cast("bigint") - earlier_prop)
-        .otherwise(prop)
+        .otherwise(F.col("_p"))
+    )
+
+
+def _prefix_sums(df: DataFrame, keys: list[str], line_key: str) -> DataFrame:
+    """Adds ``_s`` (gross up to and including the line), ``_ep`` (earlier proportional shares)
+    and ``_ef`` (earlier free lines) within ``keys``, lines ordered by ``line_key``."""
+    w = Window.partitionBy(*keys).orderBy(line_key)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        df.withColumn("_s", F.sum("_g").over(upto))
+        .withColumn("_ep", F.coalesce(F.sum("_p").over(before), F.lit(0)).cast("decimal(38,0)"))
+        .withColumn("_ef", F.coalesce(F.count_if(F.col("_g") == 0).over(before), F.lit(0)))
     )
-    return from_cents(share)
+
+
+def _split_prefix_sums(df: DataFrame, order_key: str, line_key: str, parts: int) -> DataFrame:
+    """The prefix sums of ``_prefix_sums`` for very large orders, computed across tasks.
+
+    Each large order is cut into ``parts`` consecutive blocks of lines at
+    approximate quantiles of the line key (a mergeable sketch, so the cut
+    points are computed in parallel too). Blocks get local sums in their own
+    tasks; the totals of the earlier blocks of the same order (at most
+    ``parts`` rows per order) are added as offsets.
+    """
+    fractions = [i / parts for i in range(1, parts)] or [0.5]
+    cuts = df.groupBy(order_key).agg(F.percentile_approx(line_key, fractions, 10000).alias("_cuts"))
+    blocked = df.join(F.broadcast(cuts), order_key).withColumn(
+        "_block", F.size(F.filter("_cuts", lambda c: c < F.col(line_key)))
+    ).drop("_cuts")
+    local = _prefix_sums(blocked, [order_key, "_block"], line_key)
+    totals = blocked.groupBy(order_key, "_block").agg(
+        F.sum("_g").alias("_tg"), F.coalesce(F.sum("_p"), F.lit(0)).alias("_tp"),
+        F.count_if(F.col("_g") == 0).alias("_tf"),
+    )
+    earlier = Window.partitionBy(order_key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        order_key, "_block",
+        F.coalesce(F.sum("_tg").over(earlier), F.lit(0)).alias("_og"),
+        F.coalesce(F.sum("_tp").over(earlier), F.lit(0)).alias("_op"),
+        F.coalesce(F.sum("_tf").over(earlier), F.lit(0)).alias("_of"),
+    )
+    return (
+        local.join(offsets, [order_key, "_block"])
+        .withColumn("_s", F.col("_s") + F.col("_og"))
+        .withColumn("_ep", (F.col("_ep") + F.col("_op")).cast("decimal(38,0)"))
+        .withColumn("_ef", F.col("_ef") + F.col("_of"))
+        .drop("_block", "_og", "_op", "_of")
+    )
+
+
+# Most large orders split across tasks; larger orders beyond this many keep the single-task path.
+MAX_SPLIT_ORDERS = 10_000
+
+
+def hot_orders(lines: DataFrame, order_key: str, hot_lines: int, limit: int = MAX_SPLIT_ORDERS) -> list:
+    """Ids of orders with more than ``hot_lines`` lines, largest first, at most ``limit``.
+
+    A count per order with a map-side step; at most ``lines / hot_lines``
+    orders can qualify, so the list is small by construction.
+    """
+    counts = lines.groupBy(order_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_lines)
+    return [r[0] for r in counts.orderBy(F.desc("_n")).limit(limit).collect()]
 
 
 def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key: str = "order_id",
              line_key: str = "order_detail_id", paid: str = "final_total_amount",
-             total: str = "original_total_amount", price: str = "sku_price", qty: str = "sku_num") -> DataFrame:
+             total: str = "original_total_amount", price: str = "sku_price", qty: str = "sku_num",
+             hot_lines: int = HOT_ORDER_LINES, split_parts: int | None = None) -> DataFrame:
     """Adds ``final_detail_amount`` to lines joined with their order's amounts.
 
     ``remainder=True`` applies the remainder rule over lines by ascending
-    ``line_key``; ``False`` gives every line its own rounded proportional share.
+    ``line_key``; ``False`` gives every line its own rounded proportional
+    share. The running sums of the remainder rule are window sums per order
+    on the partitioning of the join by order; orders with more than
+    ``hot_lines`` lines are found by a count per order and computed across
+    tasks instead (``_split_prefix_sums``), so one huge order cannot hold a
+    task for a large share of the data. Any orders beyond the split list
+    keep the exact single-task path.
     """
-    return lines_with_order.withColumn(
-        "final_detail_amount", _allocation_columns(order_key, line_key, paid, total, price, qty, remainder)
-    )
+    cols = lines_with_order.columns
+    priced = _cents_columns(lines_with_order, paid, total, price, qty)
+    if not remainder:
+        share = F.when(F.col("_o") == 0, F.when(F.col("_g") == 0, F.col("_f").cast("bigint"))).otherwise(F.col("_p"))
+        return priced.withColumn("final_detail_amount", from_cents(share)).select(*cols, "final_detail_amount")
+    hot_ids = hot_orders(lines_with_order, order_key, hot_lines)
+    if not hot_ids:
+        both = _prefix_sums(priced, [order_key], line_key)
+    else:
+        is_hot = F.col(order_key).isin(hot_ids)
+        parts = split_parts or max(2, lines_with_order.sparkSession.sparkContext.defaultParallelism)
+        normal = _prefix_sums(priced.where(~is_hot), [order_key], line_key)
+        large = _split_prefix_sums(priced.where(is_hot), order_key, line_key, parts)
+        both = normal.unionByName(large)
+    share = _share(F.col("_s"), F.col("_ep"), F.col("_ef"))
+    return both.withColumn("final_detail_amount", from_cents(share)).select(*cols, "final_detail_amount")
 
 
 def lines_with_orders(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:

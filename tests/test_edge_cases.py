@@ -262,3 +262,32 @@ def test_missing_dimension_keys_always_four_rows(spark):
            for r in dimensions.missing_dimension_keys(oi, od, prov, users, skus, cats).collect()}
     assert got == {"order_info.province_id": (2, 1), "order_info.user_id": (0, 0),
                    "order_detail.sku_id": (0, 0), "sku_info.category3_id": (0, 0)}
+
+
+def test_split_running_sums_match_single_task(spark, sf001):
+    import os
+
+    info = spark.read.parquet(os.path.join(sf001, "order_info.parquet"))
+    detail = spark.read.parquet(os.path.join(sf001, "order_detail.parquet"))
+    joined = orders.lines_with_orders(info, detail)
+    plain = orders.allocate(joined, hot_lines=10**9)
+    split = orders.allocate(joined, hot_lines=1, split_parts=7)
+    cols = ["order_detail_id", "final_detail_amount"]
+    assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
+    assert split.select(*cols).exceptAll(plain.select(*cols)).count() == 0
+    assert split.count() == plain.count()
+
+
+def test_split_running_sums_one_huge_order(spark):
+    # A made-up order of 2000 lines spread over several tasks.
+    n = 2000
+    o = [(1, D("1000.00"), D("3000.00"))]
+    lines = [(i, 1, D("1.50"), 1) for i in range(1, n + 1)]
+    joined = orders.lines_with_orders(
+        _orders(spark, o), _lines(spark, lines)
+    )
+    split = orders.allocate(joined, hot_lines=100, split_parts=5).collect()
+    plain = orders.allocate(joined, hot_lines=10**9).collect()
+    assert sorted((r.order_detail_id, r.final_detail_amount) for r in split) == sorted(
+        (r.order_detail_id, r.final_detail_amount) for r in plain)
+    assert sum(r.final_detail_amount for r in split) == D("1000.00")
