@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from martpulse.functions.time import utc_date
 from martpulse.operators import feed, orders, pairing
 from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
+from martpulse.operators.lookup import lookup
 from martpulse.session import job_dir
 from martpulse.sources.sinks import insert_new_keys, publish, read_batches, write_batch
 from martpulse.sources.tables import read_table, spread, stream_table
@@ -79,18 +80,22 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
         fresh = fresh.persist()
         try:
             state = read_batches(spark, state_path, before=batch_id)
-            known = state.select("user_id", F.col("first_order_id").alias("known_first"))
-            flagged = fresh.join(known, "user_id", "left")
+            batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+            known = state.join(batch_users, "user_id", "left_semi").select(
+                "user_id", F.col("first_order_id").alias("known_first")
+            )
+            flagged = lookup(fresh, known, "user_id")
             new_firsts = (
                 flagged.where(F.col("known_first").isNull() & F.col("user_id").isNotNull())
                 .groupBy("user_id")
                 .agg(F.min_by("id", F.struct("create_time", "id")).alias("new_first"))
             ).persist()
-            flagged = flagged.join(new_firsts, "user_id", "left").withColumn(
+            # Flags join back on the order id, so a heavy buyer is not a skewed join key.
+            first_ids = new_firsts.select(F.col("new_first").alias("id"), F.lit(True).alias("_new"))
+            flagged = flagged.join(first_ids, "id", "left").withColumn(
                 "if_first_order",
-                F.when(F.col("id") == F.coalesce("known_first", "new_first"), F.lit(orders.FIRST)).otherwise(
-                    F.lit(orders.REPEAT)
-                ),
+                F.when((F.col("id") == F.col("known_first")) | F.coalesce(F.col("_new"), F.lit(False)),
+                       F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
             )
             enriched = orders.enrich_orders(
                 flagged, store.table(PROVINCE), store.user(as_of), as_of,
