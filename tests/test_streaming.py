@@ -181,3 +181,48 @@ def test_allocation_state_function_over_batches():
         shared += s
         out.append(s)
     assert out == [667, 667, 666]
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Drop the checkpoint's record that the last batch committed, as if the job died after writing."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_order_job_replay_gives_same_rows_and_flags(spark, sf001, tmp_path):
+    from martpulse.streaming.runtime import checkpoint_of
+
+    chunks, _ = _chunks(os.path.join(sf001, "db_feed.parquet"), "db_feed", "seq", 3)
+    root = str(tmp_path / "orders")
+    ods_root = feed_jobs.run_ods_route(spark, sf001, os.path.join(root, "ods"))
+    store = feed_jobs.DimensionStore(spark, sf001, ods_root)
+    order_jobs.seed_user_state(spark.read.parquet(os.path.join(sf001, "order_info.parquet")),
+                               os.path.join(root, "user_state"))
+    await_done(order_jobs.start_order_job(_stream(spark, chunks, "db_feed"), store, root))
+    before = sorted((r.id, r.if_first_order) for r in read_batches(spark, os.path.join(root, "dwd_order_info")).collect())
+    replayed = _forget_last_commit(checkpoint_of(root, "dwd_order_info"))
+    query = order_jobs.start_order_job(_stream(spark, chunks, "db_feed"), store, root)
+    await_done(query)
+    assert [p["batchId"] for p in query.recentProgress][:1] == [replayed]
+    after = sorted((r.id, r.if_first_order) for r in read_batches(spark, os.path.join(root, "dwd_order_info")).collect())
+    assert after == before
+    state = read_batches(spark, os.path.join(root, "user_state")).collect()
+    assert len(state) == len({r.user_id for r in state})
+
+
+def test_dau_replay_keeps_one_row_per_device_day(spark, sf001, tmp_path):
+    from martpulse.streaming.runtime import checkpoint_of
+
+    chunks, _ = _chunks(os.path.join(sf001, "app_log.parquet"), "app_log", "log_id", 3)
+    root = str(tmp_path / "dau")
+    await_done(log_jobs.start_dau(_stream(spark, chunks, "app_log"), root))
+    before = sorted((r.dt, r.mid, r.ts) for r in log_jobs.read_dau(spark, root).collect())
+    _forget_last_commit(checkpoint_of(root))
+    await_done(log_jobs.start_dau(_stream(spark, chunks, "app_log"), root))
+    after = sorted((r.dt, r.mid, r.ts) for r in log_jobs.read_dau(spark, root).collect())
+    assert after == before
