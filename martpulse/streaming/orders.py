@@ -397,3 +397,57 @@ def trademark_stat(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_id", "stat_date", "stat_time", "tm_id", "tm_name", "amount"
     )
 
+
+
+# ---------------------------------------------------------------- order counts in sliding windows
+
+def start_sliding_window_job(feed_stream: DataFrame, root: str, length: str = "15 seconds",
+                             slide: str = "5 seconds", lateness: str = WATERMARK,
+                             available_now: bool = True) -> StreamingQuery:
+    """Feed orders counted in arrival-time windows of ``length`` sliding by ``slide``.
+
+    Orders are deduplicated by id within the lateness bound (the first copy
+    counts), windowed on their arrival time, and the query runs in update
+    mode: each micro-batch writes the windows whose counts changed, and a
+    read keeps the latest count per window. Windows therefore appear as
+    soon as they have orders and stay correct as late orders arrive.
+    """
+    table = os.path.join(root, "sliding_window_counts")
+    decoded = feed.route_to_ods(feed.decode_feed_with_image(feed_stream)).where(F.col("topic") == feed.ORDER_TOPIC)
+    orders_stream = (
+        decoded.select(F.col("row_id").alias("id"), "arrived")
+        .where(F.col("id").isNotNull())
+        .withWatermark("arrived", lateness)
+        .dropDuplicatesWithinWatermark(["id"])
+    )
+    counts = (
+        orders_stream.groupBy(F.window("arrived", length, slide).alias("w"))
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+
+    writer = (
+        counts.writeStream.queryName("sliding_window_counts").outputMode("update")
+        .option("checkpointLocation", checkpoint_of(root, "sliding_window_counts")).foreachBatch(handle)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
+
+
+def read_sliding_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest count of every window written by ``start_sliding_window_job``."""
+    rows = read_batches(spark, os.path.join(root, "sliding_window_counts"), keep_batch=True)
+    latest = rows.groupBy("window_start").agg(
+        F.max_by(F.struct("window_end", "orders"), "batch_id").alias("r")
+    )
+    return latest.select("window_start", "r.window_end", "r.orders")
+
+
+def sliding_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sliding-window order count over ``db_feed`` as a stream; return the counts."""
+    root = job_dir(spark, "sliding_window_counts")
+    await_done(start_sliding_window_job(stream_table(spark, data_dir, "db_feed"), root))
+    return read_sliding_window_counts(spark, root)

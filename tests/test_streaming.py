@@ -226,3 +226,12 @@ def test_dau_replay_keeps_one_row_per_device_day(spark, sf001, tmp_path):
     await_done(log_jobs.start_dau(_stream(spark, chunks, "app_log"), root))
     after = sorted((r.dt, r.mid, r.ts) for r in log_jobs.read_dau(spark, root).collect())
     assert after == before
+
+
+def test_sliding_window_stream_matches_batch(spark, sf001, tmp_path):
+    chunks, _ = _chunks(os.path.join(sf001, "db_feed.parquet"), "db_feed", "seq", 3)
+    root = str(tmp_path / "windows")
+    await_done(order_jobs.start_sliding_window_job(_stream(spark, chunks, "db_feed"), root))
+    got = order_jobs.read_sliding_window_counts(spark, root)
+    want = feed.sliding_window_counts(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
