@@ -269,13 +269,15 @@ def start_allocate_job(orders_stream: DataFrame, lines_stream: DataFrame, root:
 
 
 def start_brand_job(wide_stream: DataFrame, root: str, available_now: bool = True,
-                    clock=lambda: _dt.datetime.now(_dt.timezone.utc)) -> StreamingQuery:
+                    clock=None) -> StreamingQuery:
     """Per non-empty micro-batch, revenue per brand, stamped with the batch's wall-clock time.
 
     The rows of batch ``b`` are written to partition ``batch_id = b`` in one
     overwrite, committed with the stream position by the checkpoint: a batch
     replayed after a failure replaces its own rows, so each batch counts once.
+    ``clock`` returns the stamp time (the current UTC time by default).
     """
+    clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc))
     table = os.path.join(root, "trademark_stat")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
