@@ -16,10 +16,12 @@ from martpulse.sources.snapshot import read_parquet_in_slices
 
 
 def first_order_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with '1' on its user's earliest order by (create_time, id), else '0'."""
     return orders.first_order_flag(tables(spark, data_dir).order_info).select("id", "user_id", "if_first_order")
 
 
 def order_enrich(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every order with UTC date parts, province attributes and the user's age group and gender."""
     t = tables(spark, data_dir)
     return orders.enrich_orders(t.order_info, t.base_province, t.user_info, as_of).select(
         *orders.ORDER_ENRICH_COLUMNS
@@ -27,21 +29,25 @@ def order_enrich(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 
 def detail_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with the ids and names of its SKU's product family, brand and category."""
     t = tables(spark, data_dir)
     skus = orders.snapshot_sku_names(t.sku_info, t.spu_info, t.base_trademark, t.base_category3)
     return orders.enrich_lines(t.order_detail, skus).select(*orders.DETAIL_ENRICH_COLUMNS)
 
 
 def allocate_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's share of its order's payment in cents; complete orders add up exactly."""
     return remainder_shares(tables(spark, data_dir))
 
 
 def allocate_proportional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's own rounded proportional share of its order's payment."""
     t = tables(spark, data_dir)
     return orders.allocate_lines(t.order_info, t.order_detail, remainder=False)
 
 
 def unbalanced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose line shares do not add up to the amount paid, with the gap."""
     t = tables(spark, data_dir)
     return orders.unbalanced_orders(t.order_info, remainder_shares(t))
 
@@ -52,15 +58,18 @@ def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders as keyed JSON messages for publishing."""
     return orders.encode_json(tables(spark, data_dir).order_info)
 
 
 def orphan_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose order is missing, with the UTC day of the line."""
     t = tables(spark, data_dir)
     return orders.orphan_lines(t.order_detail, t.order_info)
 
 
 def top_skus_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 SKUs sold in the largest quantity over lines with an order."""
     t = tables(spark, data_dir)
     return orders.top_skus_by_quantity(t.order_detail, t.order_info)
 
@@ -74,14 +83,17 @@ def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trademark_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per day and brand from allocated line shares."""
     return revenue.trademark_amount(order_wide(tables(spark, data_dir)))
 
 
 def brand_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per brand over all orders, with no date filter."""
     return revenue.brand_revenue_total(order_wide(tables(spark, data_dir)))
 
 
 def brand_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten brands with the highest revenue on each day."""
     return revenue.brand_top_daily(trademark_amount(spark, data_dir))
 
 
@@ -90,14 +102,17 @@ def _dated(t):
 
 
 def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated revenue per UTC day of order creation."""
     return revenue.order_amount_total(_dated(tables(spark, data_dir)))
 
 
 def order_amount_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated revenue per day and two-digit hour of order creation."""
     return revenue.order_amount_hourly(_dated(tables(spark, data_dir)))
 
 
 def order_amount_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly revenue of each day beside the same hour of the day before."""
     return revenue.order_amount_vs_yesterday(order_amount_hourly(spark, data_dir))
 
 
@@ -116,6 +131,7 @@ def _new_devices(first_seen: DataFrame) -> DataFrame:
 
 
 def realtime_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ordered dashboard rows per day: active devices, new devices, revenue."""
     t = tables(spark, data_dir)
     first_seen = _first_seen_stored(t)
     return revenue.realtime_total(
@@ -142,14 +158,17 @@ def realtime_hour(spark: SparkSession, data_dir: str, metrics: tuple[str, ...] =
 
 
 def revenue_by_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and buyers per day and province."""
     return revenue.revenue_by_province_day(order_wide(tables(spark, data_dir)))
 
 
 def revenue_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders and buyers per user age group and gender."""
     return revenue.revenue_by_age_gender(order_wide(tables(spark, data_dir)))
 
 
 def first_order_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and orders per day, first orders apart from repeat orders."""
     return revenue.first_order_revenue_daily(order_wide(tables(spark, data_dir)))
 
 
@@ -159,14 +178,17 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers per day (HyperLogLog++, 1% target error)."""
     return revenue.distinct_buyers_approx(tables(spark, data_dir).order_info)
 
 
 def tumbling_brand_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand revenue per 5-second window of order creation."""
     return revenue.tumbling_brand_amount(order_wide(tables(spark, data_dir)))
 
 
 def orders_of_day(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
+    """The wide rows of one day (default 2024-05-20), as the dashboard reads them."""
     return revenue.orders_of_day(order_wide(tables(spark, data_dir)), day)
 
 

@@ -147,24 +147,30 @@ def dimension_job(spark: SparkSession, data_dir: str, dim: dims.Dimension) -> Da
 
 
 def dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current provinces."""
     return dimension_job(spark, data_dir, dims.PROVINCE)
 
 
 def dim_trademark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current brands."""
     return dimension_job(spark, data_dir, dims.TRADEMARK)
 
 
 def dim_category3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current leaf categories."""
     return dimension_job(spark, data_dir, dims.CATEGORY3)
 
 
 def dim_spu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current product families."""
     return dimension_job(spark, data_dir, dims.SPU)
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current users with their labels."""
     return dimension_job(spark, data_dir, dims.USER)
 
 
 def dim_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router as a stream; return the current SKUs with their parents' names."""
     return dimension_job(spark, data_dir, dims.SKU)

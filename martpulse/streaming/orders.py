@@ -356,12 +356,14 @@ class OrderPipeline:
 
 
 def dwd_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router and the order job as streams; return the enriched, flagged feed orders."""
     p = OrderPipeline(spark, data_dir, "dwd_order_info")
     p.dwd()
     return p.read("dwd_order_info").select(*DWD_ORDER_COLUMNS)
 
 
 def dwd_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router and the line job as streams; return the enriched feed lines."""
     p = OrderPipeline(spark, data_dir, "dwd_order_detail")
     p.dwd()
     return p.read("dwd_order_detail").select(*DWD_LINE_COLUMNS)
@@ -375,24 +377,28 @@ def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_wide_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers up to the wide job as streams; return the wide rows it wrote."""
     p = OrderPipeline(spark, data_dir, "order_wide_stream")
     p.wide()
     return p.read("order_wide").select(*orders.ORDER_WIDE_COLUMNS)
 
 
 def order_wide_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers up to the 600-second join as streams; return its pairs."""
     p = OrderPipeline(spark, data_dir, "order_wide_cache")
     p.cache()
     return p.read("order_wide_cache").select("order_id", "order_detail_id", "user_id", "sku_id", "sku_num")
 
 
 def allocate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers up to the streamed allocation; return each pair's share."""
     p = OrderPipeline(spark, data_dir, "allocate_stream")
     p.allocate()
     return p.read("allocated").select("order_id", "order_detail_id", "final_detail_amount")
 
 
 def trademark_stat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers up to the brand job as streams; return its per-batch brand totals."""
     p = OrderPipeline(spark, data_dir, "trademark_stat")
     p.brands()
     return read_batches(spark, os.path.join(p.root, "trademark_stat"), keep_batch=True).select(
