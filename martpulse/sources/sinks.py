@@ -45,22 +45,34 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return df if keep_batch else df.drop(BATCH)
 
 
+def key_range(df: DataFrame, column: str) -> tuple:
+    """``(min, max)`` of ``column`` in ``df``: one small aggregation."""
+    row = df.agg(F.min(column), F.max(column)).first()
+    return row[0], row[1]
+
+
 def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
-                    partition_by: tuple[str, ...] = (), prune: dict[str, list] | None = None) -> None:
+                    partition_by: tuple[str, ...] = (), prune: dict[str, list] | None = None,
+                    within: dict[str, tuple] | None = None) -> None:
     """Insert-if-absent: write the rows of ``batch`` whose key no earlier batch holds.
 
     ``batch`` must hold one row per key. Earlier rows win, which makes the
     table keep the first arrival of each key. Only batches below
     ``batch_id`` are consulted, so a replay makes the same decision.
-    ``prune`` restricts the lookup to partitions (e.g. the days of the batch).
+    ``prune`` restricts the lookup to partitions (e.g. the days of the
+    batch); ``within`` to a value range of a column (e.g. the batch's ids),
+    which Parquet row-group statistics turn into skipped files when keys
+    grow over time.
     """
     spark = batch.sparkSession
     existing = read_batches(spark, path, before=batch_id)
     fresh = batch
     if existing is not None:
-        if prune:
-            for col, values in prune.items():
-                existing = existing.where(F.col(col).isin(values))
+        for col, values in (prune or {}).items():
+            existing = existing.where(F.col(col).isin(values))
+        for col, (low, high) in (within or {}).items():
+            if low is not None:
+                existing = existing.where(F.col(col).between(low, high))
         fresh = batch.join(existing.select(*keys), keys, "left_anti")
     write_batch(fresh, path, batch_id, partition_by)
 

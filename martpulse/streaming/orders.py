@@ -22,7 +22,7 @@ from martpulse.operators import feed, orders, pairing
 from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
 from martpulse.operators.lookup import lookup
 from martpulse.session import job_dir
-from martpulse.sources.sinks import insert_new_keys, publish, read_batches, write_batch
+from martpulse.sources.sinks import insert_new_keys, key_range, publish, read_batches, write_batch
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.allocation import STATE_SCHEMA, allocate_in_arrival_order
 from martpulse.streaming.feed import DimensionStore, run_ods_route
@@ -73,11 +73,15 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store.refresh()
-        fresh = feed.feed_orders(_ods_rows(batch))
+        arrived = feed.feed_orders(_ods_rows(batch)).persist()
+        fresh = arrived
         published = read_batches(spark, table, before=batch_id)
         if published is not None:
-            fresh = fresh.join(published.select("id"), "id", "left_anti")
-        fresh = fresh.persist()
+            # Order ids grow over time: only published files overlapping the batch's ids are read.
+            low, high = key_range(arrived, "id")
+            if low is not None:
+                published = published.where(F.col("id").between(low, high))
+            fresh = arrived.join(published.select("id"), "id", "left_anti")
         try:
             state = read_batches(spark, state_path, before=batch_id)
             batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull()).distinct()
@@ -111,7 +115,7 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
             enriched.unpersist()
             new_firsts.unpersist()
         finally:
-            fresh.unpersist()
+            arrived.unpersist()
 
     return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_info"), "dwd_order_info", available_now)
 
@@ -131,7 +135,7 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
         lines = feed.feed_lines(_ods_rows(batch))
         enriched = orders.enrich_lines(lines, store.sku()).select(*DWD_LINE_COLUMNS, "seq", "arrived").persist()
         try:
-            insert_new_keys(enriched, table, batch_id, ["id"])
+            insert_new_keys(enriched, table, batch_id, ["id"], within={"id": key_range(enriched, "id")})
             fresh = read_batches(batch.sparkSession, table, keep_batch=True).where(F.col("batch_id") == batch_id)
             publish(orders.encode_json(fresh.select(*DWD_LINE_COLUMNS)), topics, batch_id, LINE_TOPIC)
         finally:
