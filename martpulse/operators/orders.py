@@ -25,6 +25,7 @@ from martpulse.functions.money import cents, from_cents, proportional_share
 from martpulse.functions.time import two_digit_hour, utc_date
 from martpulse.operators.dimensions import DEFAULT_AS_OF, sku_with_names, with_user_labels
 from martpulse.operators.lookup import lookup
+from martpulse.session import default_parallelism
 
 FIRST = "1"
 REPEAT = "0"
@@ -249,7 +250,7 @@ def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key:
         both = _prefix_sums(priced, [order_key], line_key)
     else:
         is_hot = F.col(order_key).isin(hot_ids)
-        parts = split_parts or max(2, lines_with_order.sparkSession.sparkContext.defaultParallelism)
+        parts = split_parts or max(2, default_parallelism(lines_with_order.sparkSession))
         normal = _prefix_sums(priced.where(~is_hot), [order_key], line_key)
         large = _split_prefix_sums(priced.where(is_hot), order_key, line_key, parts)
         both = normal.unionByName(large)

@@ -45,6 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "martpulse", **conf:
     return prepare(builder.getOrCreate())
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default number of tasks; the shuffle partition count where no context is at hand."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local context, such as Spark Connect clients
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martpulse.session import prepare
+from martpulse.session import default_parallelism, prepare
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,8 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     have enough partitions -- any large table -- are left as they are, so
     this never adds a shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = default_parallelism(df.sparkSession)
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) leave the input as it is
+        return df
+    return df.repartition(target) if current < target else df
 
 
 class Tables:
