@@ -41,6 +41,21 @@ def brand_top_daily(daily_brand: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("dt", F.col("rank").cast("int"), "tm_id", "tm_name", "amount")
 
 
+def sku_top_daily(wide: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` SKUs with the highest allocated revenue per day, ties by SKU id.
+
+    Per-day ranking runs over one row per (day, SKU) after a partial
+    aggregation, so a popular SKU never gathers its lines in one task.
+    """
+    per_sku = wide.where(F.col("sku_id").isNotNull()).groupBy("dt", "sku_id").agg(
+        _sum_money().alias("amount"), F.sum("sku_num").alias("quantity")
+    )
+    ranked = per_sku.where(F.col("amount").isNotNull()).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("dt").orderBy(F.desc("amount"), F.asc("sku_id")))
+    )
+    return ranked.where(F.col("rank") <= k).select("dt", F.col("rank").cast("int"), "sku_id", "amount", "quantity")
+
+
 def dated_shares(shares: DataFrame, order_info: DataFrame) -> DataFrame:
     """Line shares with the UTC day ``dt`` and two-digit hour ``hr`` of their order's creation."""
     orders = order_info.select(
@@ -257,3 +272,14 @@ SELECT CAST(timezone('UTC', create_time) AS DATE) AS dt, order_status, count(*)
        CAST(coalesce(sum(final_total_amount), 0) AS DECIMAL(18,2)) AS amount
 FROM order_info GROUP BY 1, order_status
 """
+
+# The ten SKUs with the highest allocated revenue per day.
+SKU_TOP_DAILY_SQL = ORDER_WIDE_CTES + """
+SELECT dt, rank, sku_id, amount, quantity FROM (
+  SELECT dt, sku_id, amount, quantity,
+         CAST(row_number() OVER (PARTITION BY dt ORDER BY amount DESC, sku_id) AS INTEGER) AS rank
+  FROM (SELECT dt, sku_id, CAST(sum(final_detail_amount) AS DECIMAL(18,2)) AS amount, sum(sku_num) AS quantity
+        FROM wide WHERE sku_id IS NOT NULL GROUP BY dt, sku_id)
+  WHERE amount IS NOT NULL
+) WHERE rank <= 10
+"""

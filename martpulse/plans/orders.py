@@ -97,6 +97,11 @@ def brand_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.brand_top_daily(trademark_amount(spark, data_dir))
 
 
+def sku_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten SKUs with the highest allocated revenue on each day."""
+    return revenue.sku_top_daily(order_wide(tables(spark, data_dir)))
+
+
 def _dated(t):
     return revenue.dated_shares(remainder_shares(t), t.order_info)
 
