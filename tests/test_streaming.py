@@ -235,3 +235,17 @@ def test_sliding_window_stream_matches_batch(spark, sf001, tmp_path):
     got = order_jobs.read_sliding_window_counts(spark, root)
     want = feed.sliding_window_counts(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_bounded_state_dau_keeps_one_row_per_device_day(spark, sf001, tmp_path):
+    chunks, _ = _chunks(os.path.join(sf001, "app_log.parquet"), "app_log", "log_id", 3)
+    root = str(tmp_path / "bounded")
+    await_done(log_jobs.start_dau_bounded(_stream(spark, chunks, "app_log"), root))
+    got = spark.read.parquet(os.path.join(root, "dau")).collect()
+    keys = [(r.dt, r.mid) for r in got]
+    assert len(keys) == len(set(keys))
+    valid, _ = bf.decoded_logs(os.path.join(sf001, "app_log.parquet"))
+    want = set(bf.dau_first_seen(valid))
+    # Lines later than the lateness bound may be dropped; nothing else is.
+    assert set(keys) <= want
+    assert len(want - set(keys)) <= 0.05 * len(want)
