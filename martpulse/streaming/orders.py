@@ -463,3 +463,38 @@ def sliding_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
     root = job_dir(spark, "sliding_window_counts")
     await_done(start_sliding_window_job(stream_table(spark, data_dir, "db_feed"), root))
     return read_sliding_window_counts(spark, root)
+
+
+# ---------------------------------------------------------------- rows the 600-second join loses
+
+def start_late_unmatched_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
+                             seconds: int = pairing.CACHE_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """Report orders and lines that find no partner within ``seconds`` of arrival.
+
+    A full outer stream-stream join on the order id within the time bound;
+    an order or line is reported once the watermark has passed its arrival
+    plus the bound without a partner, so its state is dropped at the same
+    time. Rows: ``side`` ('order' or 'line'), ``id``, ``order_id``.
+    """
+    table = os.path.join(root, "late_unmatched")
+    o = orders_stream.select(F.col("id").alias("o_id"), F.col("arrived").alias("o_arrived")).withWatermark(
+        "o_arrived", WATERMARK
+    )
+    l = lines_stream.select(
+        F.col("id").alias("l_id"), F.col("order_id").alias("l_order_id"), F.col("arrived").alias("l_arrived")
+    ).withWatermark("l_arrived", WATERMARK)
+    span = F.expr(f"INTERVAL {seconds} SECONDS")
+    cond = (F.col("o_id") == F.col("l_order_id")) & F.col("l_arrived").between(
+        F.col("o_arrived") - span, F.col("o_arrived") + span
+    )
+    joined = o.join(l, cond, "full_outer")
+    lost = joined.where(F.col("o_id").isNull() | F.col("l_id").isNull()).select(
+        F.when(F.col("o_id").isNull(), F.lit("line")).otherwise(F.lit("order")).alias("side"),
+        F.coalesce("l_id", "o_id").alias("id"),
+        F.coalesce("l_order_id", "o_id").alias("order_id"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+
+    return start_batches(lost, handle, checkpoint_of(root, "late_unmatched"), "late_unmatched", available_now)

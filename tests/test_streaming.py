@@ -249,3 +249,32 @@ def test_bounded_state_dau_keeps_one_row_per_device_day(spark, sf001, tmp_path):
     # Lines later than the lateness bound may be dropped; nothing else is.
     assert set(keys) <= want
     assert len(want - set(keys)) <= 0.05 * len(want)
+
+
+def test_late_unmatched_stream(spark, tmp_path):
+    import datetime as dt
+
+    from martpulse.operators import pairing as pairing_ops
+
+    # Made-up orders and lines; the last pair, far in the future, moves the watermark past the rest.
+    base = dt.datetime(2024, 5, 28, 0, 0, 0)
+    orders_rows = [(1, base), (2, base + dt.timedelta(seconds=30)), (3, base + dt.timedelta(seconds=60)),
+                   (9, base + dt.timedelta(days=2))]
+    lines_rows = [(11, 1, base + dt.timedelta(seconds=600)), (12, 1, base + dt.timedelta(seconds=601)),
+                  (21, 2, base - dt.timedelta(seconds=500)), (41, 4, base + dt.timedelta(seconds=5)),
+                  (91, 9, base + dt.timedelta(days=2, seconds=1))]
+    o_dir, l_dir = str(tmp_path / "o"), str(tmp_path / "l")
+    o_df = spark.createDataFrame(orders_rows, "id bigint, arrived timestamp")
+    l_df = spark.createDataFrame(lines_rows, "id bigint, order_id bigint, arrived timestamp")
+    o_df.where("id < 9").coalesce(1).write.parquet(o_dir + "/a")
+    l_df.where("id < 91").coalesce(1).write.parquet(l_dir + "/a")
+    o_df.where("id = 9").coalesce(1).write.parquet(o_dir + "/b")
+    l_df.where("id = 91").coalesce(1).write.parquet(l_dir + "/b")
+    root = str(tmp_path / "lost")
+    o_stream = stream_files(spark, o_dir + "/*", o_df.schema, max_files_per_trigger=1)
+    l_stream = stream_files(spark, l_dir + "/*", l_df.schema, max_files_per_trigger=1)
+    await_done(order_jobs.start_late_unmatched_job(o_stream, l_stream, root))
+    got = {(r.side, r.id, r.order_id) for r in read_batches(spark, root + "/late_unmatched").collect()}
+    want = {(r.side, r.id, r.order_id) for r in pairing_ops.late_unmatched(o_df, l_df).collect()} - {("order", 9, 9)}
+    assert want == {("line", 12, 1), ("line", 41, 4), ("order", 3, 3)}
+    assert got == want
