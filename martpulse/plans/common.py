@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martpulse.operators import applog, dimensions as dims, feed, orders
+from martpulse.session import materialize
 from martpulse.sources.tables import Tables, spread
 
 
@@ -42,7 +44,10 @@ def current_user(t: Tables, as_of: str = dims.DEFAULT_AS_OF, ods_rows: DataFrame
 
 
 def current_sku(t: Tables, ods_rows: DataFrame | None = None) -> DataFrame:
-    ods_rows = ods(t) if ods_rows is None else ods_rows
+    """SKUs with their current parents' names; the routed feed is parsed once for all four tables."""
+    if ods_rows is None:
+        topics = [d.topic for d in (dims.SKU, dims.CATEGORY3, dims.SPU, dims.TRADEMARK)]
+        ods_rows = materialize(ods(t).where(F.col("topic").isin(topics)))
     skus = current_dimension(t, dims.SKU, ods_rows)
     return dims.sku_with_names(
         skus,
@@ -65,5 +70,6 @@ def remainder_shares(t: Tables) -> DataFrame:
 
 
 def feed_orders_and_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
-    rows = ods(t)
+    """Feed orders and feed lines, one per id; the feed is parsed once for both."""
+    rows = materialize(ods(t).where(F.col("topic").isin(feed.ORDER_TOPIC, feed.LINE_TOPIC)))
     return feed.feed_orders(rows), feed.feed_lines(rows)
