@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martpulse.operators.lookup import fits_broadcast
+
 BATCH = "batch_id"
 
 
@@ -51,6 +53,20 @@ def key_range(df: DataFrame, column: str) -> tuple:
     return row[0], row[1]
 
 
+def keys_already_held(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``batch`` that ``existing`` holds.
+
+    When the batch's keys are proven small they are broadcast, so the large
+    table is only scanned (never shuffled) to find them; otherwise both sides
+    are joined by a shuffle.
+    """
+    batch_keys = batch.select(*keys).distinct()
+    held = existing.select(*keys)
+    if fits_broadcast(batch_keys):
+        return held.join(F.broadcast(batch_keys), keys, "left_semi").distinct()
+    return held.join(batch_keys, keys, "left_semi").distinct()
+
+
 def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
                     partition_by: tuple[str, ...] = (), prune: dict[str, list] | None = None,
                     within: dict[str, tuple] | None = None) -> None:
@@ -73,7 +89,7 @@ def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
         for col, (low, high) in (within or {}).items():
             if low is not None:
                 existing = existing.where(F.col(col).between(low, high))
-        fresh = batch.join(existing.select(*keys), keys, "left_anti")
+        fresh = batch.join(keys_already_held(existing, batch, keys), keys, "left_anti")
     write_batch(fresh, path, batch_id, partition_by)
 
 

@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 from martpulse.functions.time import utc_date
 from martpulse.operators import feed, orders, pairing
 from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
-from martpulse.operators.lookup import lookup
+from martpulse.operators.lookup import fits_broadcast, lookup
 from martpulse.session import job_dir
-from martpulse.sources.sinks import insert_new_keys, key_range, publish, read_batches, write_batch
+from martpulse.sources.sinks import (
+    insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
+)
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.allocation import STATE_SCHEMA, allocate_in_arrival_order
 from martpulse.streaming.feed import DimensionStore, run_ods_route
@@ -81,11 +83,12 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
             low, high = key_range(arrived, "id")
             if low is not None:
                 published = published.where(F.col("id").between(low, high))
-            fresh = arrived.join(published.select("id"), "id", "left_anti")
+            fresh = arrived.join(keys_already_held(published, arrived, ["id"]), "id", "left_anti")
         try:
             state = read_batches(spark, state_path, before=batch_id)
-            batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-            known = state.join(batch_users, "user_id", "left_semi").select(
+            batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull())
+            held = keys_already_held(state, batch_users, ["user_id"])
+            known = state.join(F.broadcast(held) if fits_broadcast(held) else held, "user_id", "left_semi").select(
                 "user_id", F.col("first_order_id").alias("known_first")
             )
             flagged = lookup(fresh, known, "user_id")
