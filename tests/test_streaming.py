@@ -278,3 +278,58 @@ def test_late_unmatched_stream(spark, tmp_path):
     want = {(r.side, r.id, r.order_id) for r in pairing_ops.late_unmatched(o_df, l_df).collect()} - {("order", 9, 9)}
     assert want == {("line", 12, 1), ("line", 41, 4), ("order", 3, 3)}
     assert got == want
+
+
+def _check_shares(rows):
+    """Shares of orders whose lines reach the original total add up; other lines keep their own share."""
+    by_order = bf.group_lists(rows, lambda r: r["order_id"])
+    for lines in by_order.values():
+        f, o = lines[0]["paid"], lines[0]["total"]
+        gross = sum(r["gross"] for r in lines)
+        if o > 0 and gross == o:
+            assert sum(r["share"] for r in lines) == f
+        for r in lines:
+            if o > 0 and r["gross"] > 0 and gross < o:
+                assert r["share"] == (2 * f * r["gross"] + o) // (2 * o)
+
+
+def test_allocate_stream_shares(spark, order_layers):
+    shares = {(r.order_id, r.order_detail_id): r.final_detail_amount
+              for r in read_batches(spark, os.path.join(order_layers, "allocated")).collect()}
+    orders_by_id = {r.id: r for r in read_batches(spark, os.path.join(order_layers, "dwd_order_info")).collect()}
+    lines_by_id = {r.id: r for r in read_batches(spark, os.path.join(order_layers, "dwd_order_detail")).collect()}
+    rows = []
+    for (oid, lid), share in shares.items():
+        o, l = orders_by_id[oid], lines_by_id[lid]
+        rows.append({"order_id": oid, "paid": int(o.final_total_amount * 100), "total": int(o.original_total_amount * 100),
+                     "gross": int(l.order_price * 100) * l.sku_num, "share": int(share * 100)})
+    _check_shares(rows)
+
+
+def test_line_job_rows_and_topics(spark, sf001, order_layers):
+    import json
+
+    lines = read_batches(spark, os.path.join(order_layers, "dwd_order_detail")).collect()
+    assert len(lines) == len({r.id for r in lines})
+    ods = bf.ods_rows(os.path.join(sf001, "db_feed.parquet"))
+    assert {r.id for r in lines} == {r["row_id"] for r in ods if r["topic"] == "ODS_ORDER_DETAIL" and r["row_id"] is not None}
+    from martpulse.plans import dimensions as dim_plans
+
+    skus = {r.id: r for r in dim_plans.dim_sku(spark, sf001).collect()}
+    for r in lines:
+        sku = skus.get(r.sku_id)
+        want = (None,) * 6 if sku is None else (
+            sku.spu_id, sku.tm_id, sku.category3_id, sku.spu_name, sku.tm_name, sku.category3_name)
+        assert (r.spu_id, r.tm_id, r.category3_id, r.spu_name, r.tm_name, r.category3_name) == want
+    messages = read_batches(spark, os.path.join(order_layers, "topics")).where("topic = 'DWD_ORDER_DETAIL'").collect()
+    assert {int(m.key) for m in messages} == {r.id for r in lines}
+    assert all(json.loads(m.value)["id"] == int(m.key) for m in messages)
+
+
+def test_collector_topics(spark, sf001, tmp_path):
+    root = str(tmp_path / "collector")
+    chunks, _ = _chunks(os.path.join(sf001, "app_log.parquet"), "app_log", "log_id", 2)
+    await_done(log_jobs.start_log_route(_stream(spark, chunks, "app_log"), root))
+    topics = Counter(r.topic for r in read_batches(spark, os.path.join(root, "topics")).collect())
+    routed = Counter(r.topic for r in activity.log_route(spark, sf001).collect())
+    assert topics == routed and set(topics) <= {"START_LOG", "EVENT_LOG", "REJECT"}
