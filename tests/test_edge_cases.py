@@ -291,3 +291,30 @@ def test_split_running_sums_one_huge_order(spark):
     assert sorted((r.order_detail_id, r.final_detail_amount) for r in split) == sorted(
         (r.order_detail_id, r.final_detail_amount) for r in plain)
     assert sum(r.final_detail_amount for r in split) == D("1000.00")
+
+
+def test_lookup_without_broadcast_gives_same_rows(spark):
+    from martpulse.operators.lookup import fits_broadcast, lookup
+
+    facts = spark.createDataFrame([(1, 10), (2, 10), (3, 99), (4, None)], "id bigint, k bigint")
+    dim = spark.createDataFrame([(10, "a"), (11, "b")], "k bigint, name string")
+    assert fits_broadcast(dim, 2) and not fits_broadcast(dim, 1)
+    small = sorted(tuple(r) for r in lookup(facts, dim, "k", max_rows=10).select("id", "name").collect())
+    large = sorted(tuple(r) for r in lookup(facts, dim, "k", max_rows=1).select("id", "name").collect())
+    assert small == large == [(1, "a"), (2, "a"), (3, None), (4, None)]
+
+
+def test_materialize_cuts_lineage_in_checkpoint_folder(spark):
+    from martpulse.session import checkpoint_root, materialize
+
+    df = spark.range(10).selectExpr("id", "id * 2 AS twice")
+    stored = materialize(df)
+    assert sorted(r.twice for r in stored.collect()) == [2 * i for i in range(10)]
+    assert checkpoint_root(spark)
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stored.explain()
+    assert "ExistingRDD" in out.getvalue() and "Range" not in out.getvalue()
