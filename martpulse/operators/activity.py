@@ -211,31 +211,96 @@ def log_route_counts(routed: DataFrame) -> DataFrame:
     return routed.groupBy("archive_date", "topic").agg(F.count(F.lit(1)).alias("lines"))
 
 
-DAU_TOTAL_SQL = """
--- Distinct devices with a valid start log per UTC day, over app_log.
-WITH parsed AS (
-  SELECT log_id, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM app_log
-), obj AS (
-  SELECT log_id, t::JSON AS j FROM parsed WHERE starts_with(t, '{') AND json_valid(t)
+# Reference SQL (DuckDB dialect) over ``app_log``: the decoding rules as CTEs
+# ``judged`` (every line with its quarantine reason) and ``decoded`` (valid lines).
+APP_LOG_CTES = """
+WITH src AS (
+  SELECT log_id, arrived, line, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM app_log
+), parsed AS (
+  SELECT log_id, arrived, line, CASE WHEN starts_with(t, '{') AND json_valid(t) THEN t::JSON END AS j FROM src
 ), typed AS (
-  SELECT log_id,
+  SELECT log_id, arrived, line, j,
          json_type(j, '$.common.mid') AS mid_type,
-         j->>'$.common.mid' AS mid,
-         json_type(j, '$.ts') AS ts_type,
-         j->>'$.ts' AS ts_text,
-         json_type(j, '$.start') AS start_type,
-         j->>'$.start' AS start_text
-  FROM obj
-), valid AS (
-  SELECT log_id, mid,
-         CASE WHEN ts_type IN ('BIGINT', 'UBIGINT') THEN ts_text::BIGINT
-              WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]+') THEN TRY_CAST(ts_text AS BIGINT) END AS ts,
-         start_type, start_text
-  FROM typed WHERE mid_type = 'VARCHAR'
+         json_type(j, '$.ts') AS ts_type, j->>'$.ts' AS ts_text,
+         json_type(j, '$.start') AS start_type, j->>'$.start' AS start_text,
+         json_type(j, '$.page') AS page_type
+  FROM parsed
+), checked AS (
+  SELECT *,
+         CASE WHEN ts_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ts_text AS BIGINT)
+              WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]+') THEN TRY_CAST(ts_text AS BIGINT)
+         END AS ts
+  FROM typed
+), judged AS (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'not_json'
+              WHEN mid_type IS DISTINCT FROM 'VARCHAR' THEN 'no_mid'
+              WHEN ts IS NULL THEN 'bad_ts' END AS reason
+  FROM checked
+), decoded AS (
+  SELECT log_id, arrived,
+         j->>'$.common.mid' AS mid, j->>'$.common.uid' AS uid, j->>'$.common.ar' AS ar,
+         j->>'$.common.ch' AS ch, j->>'$.common.vc' AS vc,
+         CASE WHEN start_type IS NOT NULL AND start_type <> 'NULL'
+                   AND NOT (start_type = 'VARCHAR' AND start_text = '') THEN 'start'
+              WHEN page_type = 'OBJECT' THEN 'page' ELSE 'other' END AS kind,
+         j->>'$.page.page_id' AS page_id,
+         ts, epoch_ms(ts) AS event_time, CAST(epoch_ms(ts) AS DATE) AS dt
+  FROM judged WHERE reason IS NULL
+), starts AS (
+  SELECT * FROM decoded WHERE kind = 'start'
+), first_seen AS (
+  SELECT dt, mid, uid, ar, ch, vc, strftime(event_time, '%H') AS hr, strftime(event_time, '%M') AS mi, ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, log_id) AS rn FROM starts)
+  WHERE rn = 1
 )
-SELECT CAST(epoch_ms(ts) AS DATE) AS dt, count(DISTINCT mid) AS dau
-FROM valid
-WHERE ts IS NOT NULL AND start_type IS NOT NULL AND start_type <> 'NULL'
-  AND NOT (start_type = 'VARCHAR' AND start_text = '')
+"""
+
+# Distinct devices with a valid start log per UTC day.
+DAU_TOTAL_SQL = APP_LOG_CTES + "SELECT dt, count(DISTINCT mid) AS dau FROM starts GROUP BY dt"
+
+# Each device's earliest start log per UTC day.
+DAU_FIRST_SEEN_SQL = APP_LOG_CTES + "SELECT * FROM first_seen"
+
+# Devices per day and hour of their first start.
+DAU_HOURLY_SQL = APP_LOG_CTES + "SELECT dt, hr, count(*) AS devices FROM first_seen GROUP BY dt, hr"
+
+# Devices first seen per day.
+NEW_DEVICES_SQL = APP_LOG_CTES + """
+SELECT dt, count(*) AS new_mid FROM (SELECT mid, min(dt) AS dt FROM starts GROUP BY mid) GROUP BY dt
+"""
+
+# Distinct devices per day and channel.
+DAU_BY_CHANNEL_SQL = APP_LOG_CTES + "SELECT dt, ch, count(DISTINCT mid) AS devices FROM starts GROUP BY dt, ch"
+
+# Distinct devices per day and app version.
+DAU_BY_VERSION_SQL = APP_LOG_CTES + "SELECT dt, vc, count(DISTINCT mid) AS devices FROM starts GROUP BY dt, vc"
+
+# Valid lines per event day, lines that arrived after that day, lines from fast clocks.
+LATE_LOG_REPORT_SQL = APP_LOG_CTES + """
+SELECT dt, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(timezone('UTC', arrived) AS DATE) > dt) AS late_lines,
+       count(*) FILTER (WHERE timezone('UTC', arrived) < event_time) AS early_lines
+FROM decoded GROUP BY dt
+"""
+
+# Rejected lines per UTC arrival day and reason.
+APP_LOG_REJECTS_SQL = APP_LOG_CTES + """
+SELECT CAST(timezone('UTC', arrived) AS DATE) AS arrival_date, reason, count(*) AS lines
+FROM judged WHERE reason IS NOT NULL GROUP BY 1, reason
+"""
+
+# Lines per arrival day and how many repeat an earlier line exactly.
+LOG_REDELIVERY_REPORT_SQL = """
+SELECT CAST(timezone('UTC', arrived) AS DATE) AS arrival_date, count(*) AS lines,
+       count(*) FILTER (WHERE rn > 1) AS repeats
+FROM (SELECT arrived, row_number() OVER (PARTITION BY line ORDER BY log_id) AS rn FROM app_log)
 GROUP BY 1
 """
+
+# The 24 most logged page ids.
+TOP_PAGE_IDS_SQL = APP_LOG_CTES + """
+SELECT page_id, logs, CAST(row_number() OVER (ORDER BY logs DESC, page_id) AS INTEGER) AS rank
+FROM (SELECT page_id, count(*) AS logs FROM decoded WHERE kind = 'page' AND page_id IS NOT NULL GROUP BY page_id)
+ORDER BY logs DESC, page_id LIMIT 24
+"""
