@@ -233,3 +233,104 @@ def pair_dedup(ods: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id").select(
         "order_id", "order_detail_id", (F.col("order_copies") * F.col("line_copies")).alias("copies")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``db_feed``: decoding and routing as CTEs
+# ``valid`` (decoded messages), ``ods`` (routed rows), ``feed_orders`` and
+# ``feed_lines`` (first copy per id, with its arrival time).
+FEED_CTES = """
+WITH src AS (
+  SELECT seq, arrived, body, trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM db_feed
+), parsed AS (
+  SELECT seq, arrived, body, CASE WHEN starts_with(t, '{') AND json_valid(t) THEN t::JSON END AS j FROM src
+), valid AS (
+  SELECT seq, arrived, body, j, j->>'$.table' AS table_name, j->>'$.type' AS op_type
+  FROM parsed
+  WHERE j IS NOT NULL AND json_type(j, '$.table') = 'VARCHAR' AND json_type(j, '$.type') = 'VARCHAR'
+    AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+), ods AS (
+  SELECT seq, arrived, table_name, op_type, j, 'ODS_' || upper(table_name) AS topic,
+         CASE WHEN json_type(j, '$.data.id') IS NOT NULL AND json_type(j, '$.data.id') <> 'NULL' THEN
+                CASE WHEN json_type(j, '$.data.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.data.id' AS BIGINT)
+                     WHEN json_type(j, '$.data.id') = 'VARCHAR' AND regexp_full_match(j->>'$.data.id', '[0-9]+')
+                       THEN TRY_CAST(j->>'$.data.id' AS BIGINT) END
+              ELSE
+                CASE WHEN json_type(j, '$.data.tm_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.data.tm_id' AS BIGINT)
+                     WHEN json_type(j, '$.data.tm_id') = 'VARCHAR' AND regexp_full_match(j->>'$.data.tm_id', '[0-9]+')
+                       THEN TRY_CAST(j->>'$.data.tm_id' AS BIGINT) END
+         END AS row_id,
+         CASE WHEN json_type(j, '$.data.order_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.data.order_id' AS BIGINT)
+              WHEN json_type(j, '$.data.order_id') = 'VARCHAR' AND regexp_full_match(j->>'$.data.order_id', '[0-9]+')
+                THEN TRY_CAST(j->>'$.data.order_id' AS BIGINT) END AS data_order_id
+  FROM valid
+  WHERE json_type(j, '$.data') = 'OBJECT' AND j->>'$.data' <> '{}'
+    AND ((table_name IN ('order_info', 'order_detail') AND op_type = 'insert')
+         OR table_name IN ('base_province', 'user_info', 'sku_info', 'base_trademark', 'base_category3', 'spu_info'))
+), feed_orders AS (
+  SELECT row_id AS id, arrived FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY seq) AS rn FROM ods
+    WHERE topic = 'ODS_ORDER_INFO' AND row_id IS NOT NULL) WHERE rn = 1
+), feed_lines AS (
+  SELECT row_id AS id, data_order_id AS order_id, arrived FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY seq) AS rn FROM ods
+    WHERE topic = 'ODS_ORDER_DETAIL' AND row_id IS NOT NULL) WHERE rn = 1
+)
+"""
+
+# Valid messages, repeats of an earlier identical body and distinct bodies, per table.
+FEED_REDELIVERY_REPORT_SQL = FEED_CTES + """
+SELECT table_name, count(*) AS messages, count(*) - count(DISTINCT body) AS repeats,
+       count(DISTINCT body) AS distinct_bodies
+FROM valid GROUP BY table_name
+"""
+
+# Distinct (order, line) pairs over all delivered copies, with the number of copy pairs.
+PAIR_DEDUP_SQL = FEED_CTES + """
+SELECT l.order_id, l.order_detail_id, l.n * o.n AS copies
+FROM (SELECT data_order_id AS order_id, row_id AS order_detail_id, count(*) AS n FROM ods
+      WHERE topic = 'ODS_ORDER_DETAIL' AND row_id IS NOT NULL AND data_order_id IS NOT NULL GROUP BY 1, 2) l
+JOIN (SELECT row_id AS order_id, count(*) AS n FROM ods
+      WHERE topic = 'ODS_ORDER_INFO' AND row_id IS NOT NULL GROUP BY 1) o ON o.order_id = l.order_id
+"""
+
+# Feed orders and lines whose arrivals fall in shared 15-second windows sliding by 5 seconds.
+ORDER_WINDOW_JOIN_SQL = FEED_CTES + """
+SELECT o.id AS order_id, l.id AS order_detail_id
+FROM feed_orders o JOIN feed_lines l ON l.order_id = o.id
+WHERE abs(epoch_us(o.arrived) // 5000000 - epoch_us(l.arrived) // 5000000) <= 2
+"""
+
+# Feed orders and lines arriving at most 600 seconds apart.
+ORDER_CACHE_JOIN_SQL = FEED_CTES + """
+SELECT o.id AS order_id, l.id AS order_detail_id
+FROM feed_orders o JOIN feed_lines l ON l.order_id = o.id
+WHERE abs(epoch_us(o.arrived) - epoch_us(l.arrived)) <= 600000000
+"""
+
+# Every feed line and order matched by order id, with each side's unmatched rows.
+ORDER_OUTER_MATCH_SQL = FEED_CTES + """
+SELECT coalesce(o.id, l.order_id) AS order_id, l.id AS order_detail_id,
+       CASE WHEN o.id IS NOT NULL AND l.id IS NOT NULL THEN 'both'
+            WHEN l.id IS NOT NULL THEN 'line_only' ELSE 'order_only' END AS match_status
+FROM feed_orders o FULL OUTER JOIN feed_lines l ON l.order_id = o.id
+"""
+
+# Feed lines and orders the 600-second join leaves without a partner.
+LATE_UNMATCHED_SQL = FEED_CTES + """
+, pairs AS (
+  SELECT o.id AS order_id, l.id AS order_detail_id
+  FROM feed_orders o JOIN feed_lines l ON l.order_id = o.id
+  WHERE abs(epoch_us(o.arrived) - epoch_us(l.arrived)) <= 600000000
+)
+SELECT 'line' AS side, id, order_id FROM feed_lines WHERE id NOT IN (SELECT order_detail_id FROM pairs)
+UNION ALL
+SELECT 'order' AS side, id, id AS order_id FROM feed_orders WHERE id NOT IN (SELECT order_id FROM pairs)
+"""
+
+# Feed orders per 15-second arrival window sliding by 5 seconds.
+SLIDING_WINDOW_COUNTS_SQL = FEED_CTES + """
+SELECT make_timestamptz(s * 1000000) AS window_start, make_timestamptz((s + 15) * 1000000) AS window_end,
+       count(*) AS orders
+FROM (SELECT (epoch_us(arrived) // 5000000) * 5 - k * 5 AS s FROM feed_orders, range(3) t(k))
+GROUP BY s
+"""
