@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martpulse.functions import json as J
-from martpulse.operators.feed import ods_topic
+from martpulse.operators.feed import FEED_CTES, ods_topic
 from martpulse.operators.lookup import lookup
 
 
@@ -195,3 +195,50 @@ def missing_dimension_keys(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect): the database copy plus the routed images of
+# the feed (``ods`` of ``FEED_CTES``), latest per key by (commit time, sequence).
+def _int_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'{path}' AS BIGINT) "
+            f"WHEN json_type(j, '{path}') = 'VARCHAR' AND regexp_full_match(j->>'{path}', '[0-9]+') "
+            f"THEN TRY_CAST(j->>'{path}' AS BIGINT) END")
+
+
+_LATEST_SQL = """
+SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY src DESC, ts DESC, seq DESC) AS rn
+  FROM (SELECT {key}, {cols_no_key}, 0 AS src, NULL::BIGINT AS ts, NULL::BIGINT AS seq FROM {table}
+        UNION ALL
+        SELECT {image_key} AS {key}, {image_cols}, 1 AS src, TRY_CAST(j->>'$.ts' AS BIGINT) AS ts, seq
+        FROM ods WHERE topic = '{topic}')
+  WHERE {key} IS NOT NULL
+) WHERE rn = 1
+"""
+
+# Current provinces.
+DIM_PROVINCE_SQL = FEED_CTES + _LATEST_SQL.format(
+    cols="id, name, area_code, iso_code, iso_3166_2", key="id", cols_no_key="name, area_code, iso_code, iso_3166_2",
+    table="base_province", image_key=_int_sql("$.data.id"),
+    image_cols="j->>'$.data.name', j->>'$.data.area_code', j->>'$.data.iso_code', j->>'$.data.iso_3166_2'",
+    topic="ODS_BASE_PROVINCE",
+)
+
+# Current brands, keyed by brand id.
+DIM_TRADEMARK_SQL = FEED_CTES + _LATEST_SQL.format(
+    cols="tm_id AS id, tm_name", key="tm_id", cols_no_key="tm_name", table="base_trademark",
+    image_key=_int_sql("$.data.tm_id"), image_cols="j->>'$.data.tm_name'", topic="ODS_BASE_TRADEMARK",
+)
+
+# Current leaf categories.
+DIM_CATEGORY3_SQL = FEED_CTES + _LATEST_SQL.format(
+    cols="id, name, category2_id", key="id", cols_no_key="name, category2_id", table="base_category3",
+    image_key=_int_sql("$.data.id"), image_cols="j->>'$.data.name', " + _int_sql("$.data.category2_id"),
+    topic="ODS_BASE_CATEGORY3",
+)
+
+# Current product families.
+DIM_SPU_SQL = FEED_CTES + _LATEST_SQL.format(
+    cols="id, spu_name", key="id", cols_no_key="spu_name", table="spu_info",
+    image_key=_int_sql("$.data.id"), image_cols="j->>'$.data.spu_name'", topic="ODS_SPU_INFO",
+)
