@@ -242,3 +242,18 @@ DIM_SPU_SQL = FEED_CTES + _LATEST_SQL.format(
     cols="id, spu_name", key="id", cols_no_key="spu_name", table="spu_info",
     image_key=_int_sql("$.data.id"), image_cols="j->>'$.data.spu_name'", topic="ODS_SPU_INFO",
 )
+
+# Fact rows whose dimension reference finds no row, for four references.
+MISSING_DIMENSION_KEYS_SQL = """
+SELECT 'order_info.province_id' AS reference, count(*) AS rows, count(DISTINCT province_id) AS distinct_keys
+FROM order_info WHERE province_id IS NOT NULL AND province_id NOT IN (SELECT id FROM base_province)
+UNION ALL
+SELECT 'order_info.user_id', count(*), count(DISTINCT user_id)
+FROM order_info WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM user_info)
+UNION ALL
+SELECT 'order_detail.sku_id', count(*), count(DISTINCT sku_id)
+FROM order_detail WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT id FROM sku_info)
+UNION ALL
+SELECT 'sku_info.category3_id', count(*), count(DISTINCT category3_id)
+FROM sku_info WHERE category3_id IS NOT NULL AND category3_id NOT IN (SELECT id FROM base_category3)
+"""
