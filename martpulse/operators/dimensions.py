@@ -257,3 +257,24 @@ UNION ALL
 SELECT 'sku_info.category3_id', count(*), count(DISTINCT category3_id)
 FROM sku_info WHERE category3_id IS NOT NULL AND category3_id NOT IN (SELECT id FROM base_category3)
 """
+
+# Current users with age group and gender label as of 2024-06-01.
+DIM_USER_SQL = FEED_CTES + ", users AS (" + _LATEST_SQL.format(
+    cols="id, user_level, birthday, gender", key="id", cols_no_key="user_level, birthday, gender",
+    table="user_info", image_key=_int_sql("$.data.id"),
+    image_cols="j->>'$.data.user_level', TRY_CAST(j->>'$.data.birthday' AS DATE), j->>'$.data.gender'",
+    topic="ODS_USER_INFO",
+) + """)
+SELECT id, user_level, birthday, gender,
+       CASE WHEN birthday IS NULL THEN NULL
+            WHEN floor(datediff('day', birthday, DATE '2024-06-01') / 365.0) < 20 THEN '20岁及以下'
+            WHEN floor(datediff('day', birthday, DATE '2024-06-01') / 365.0) > 30 THEN '30岁以上'
+            ELSE '21岁到30岁' END AS age_group,
+       CASE WHEN gender = 'M' THEN '男' ELSE '女' END AS gender_name
+FROM users
+"""
+
+# Current users per age group and gender label.
+USER_AGE_GROUP_COUNTS_SQL = (
+    "SELECT age_group, gender_name, count(*) AS users FROM (" + DIM_USER_SQL + ") GROUP BY age_group, gender_name"
+)
