@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martpulse.llm import decontaminate, langid, toxicity
+from martpulse.llm import bpe, decontaminate, langid, token_files, toxicity
 from martpulse.llm.text import id_fold
+from martpulse.session import job_dir
 from martpulse.sources.tables import read_table
 
 
@@ -41,3 +44,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "found.items").cast("binary"), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"), F.col("found.stretches").alias("passages"),
     )
+
+
+def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as ORC files and return each document's place and checksum, read from them."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = os.path.join(job_dir(spark, "token-files"), "ids")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), definition, path)
+    return token_files.token_index(spark, path)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with byte-level BPE, decode it again, and return digests of both."""
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks, ["doc_id"]).select("row.doc_id", "found.*")
