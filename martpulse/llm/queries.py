@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martpulse.llm import bpe, decontaminate, langid, token_files, toxicity
+from martpulse.llm import bpe, decontaminate, langid, lm, pii, quality, secrets, simhash, token_files, toxicity
 from martpulse.llm.text import id_fold
 from martpulse.session import job_dir
 from martpulse.sources.tables import read_table
@@ -59,3 +59,45 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Encode every document with byte-level BPE, decode it again, and return digests of both."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks, ["doc_id"]).select("row.doc_id", "found.*")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the lowest id among its near duplicates (three words a shingle, three bits apart)."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, distance=3).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, found with a new ledger: counts of the first three kinds, a digest of their places, all places."""
+    found = secrets.secrets(read_table(spark, data_dir, "documents"), os.path.join(job_dir(spark, "secret-ledger"), "ledger"))
+    base = [kind for kind, *_ in secrets.RULES[:3]]
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, base), F.sha2(
+        listed(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether its statistics are near those of a language."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.measure(docs, quality.learn(docs), ["doc_id"]).select(
+        "row.doc_id", *(f"found.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")),
+        F.col("found.characters").alias("character_distance"), F.col("found.words").alias("word_distance"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the strict kinds, a digest of their places, all places."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.personal_data(docs, pii.learn(docs), ["doc_id"])
+    base = list(pii.STRICT)
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("row.doc_id", *map(count, base), F.sha2(
+        listed(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document by a model of six sevenths of them (``held_out``: the rest)."""
+    docs = read_table(spark, data_dir, "documents")
+    return lm.score(docs, id_fold("doc_id", 7) != 2, ["doc_id"]).select(
+        "row.doc_id", (id_fold("row.doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
