@@ -32,10 +32,15 @@ _kind[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 _kind[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) != "'"]] = 2
 
 
+#: Byte-level tokenizers write printable bytes as themselves and the others, in order, as the characters from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SHOWN = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that drops white space, applied to each distinct piece of text once.
 
-    Words are also cut between ASCII letters and punctuation (but for the
+    Words are also cut between Latin-1 letters and ASCII punctuation (but for the
     apostrophe of contractions), where such a tokenizer cuts in any case.
     """
 
@@ -49,17 +54,26 @@ class WordTokenizer:
         self._codes = SpanCodes(self._encode)
 
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found: list = [None] * len(pieces)
-        rest = []
+        """Single words of Latin-1 letters go straight to the merges, in the form that they get there; others take every step."""
+        sizes, ids, order, rest, merges = [], [], [], [], self._model.tokenize
         for k, piece in enumerate(pieces):
-            if piece.isascii() and piece.isalpha():
-                found[k] = [t.id for t in self._model.tokenize(piece.lower().decode())]
+            word = piece.decode()
+            if word.isalpha() and ((plain := word.isascii()) or max(word) < "\u0100"):
+                word = word.lower()
+                tokens = merges(word if plain else word.encode().decode("latin-1").translate(_SHOWN))
+                sizes.append(len(tokens))
+                ids += [t.id for t in tokens]
+                order.append(k)
             else:
-                rest.append(k)
-        for k, e in zip(rest, self._tokenizer.encode_batch([pieces[k].decode() for k in rest], add_special_tokens=False), strict=True):
-            found[k] = e.ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return sizes, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+                rest.append(word)
+                order.append(-1 - k)
+        for found in self._tokenizer.encode_batch(rest, add_special_tokens=False):
+            sizes.append(len(found))
+            ids += found.ids
+        order = np.array(order, np.int64)
+        sizes, place = np.array(sizes, np.int64), np.empty(len(pieces), np.int64)
+        place[np.append(order[order >= 0], -1 - order[order < 0])] = np.arange(len(pieces))  # of each piece among the encoded
+        return sizes[place], np.array(ids, np.int32)[tx.gather((np.cumsum(sizes) - sizes)[place], sizes[place])]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text with its end id, and all ids."""
@@ -67,6 +81,8 @@ class WordTokenizer:
         for _, data, bounds in tx.runs(texts):
             word = ~tx.SPACE[data]
             kind = _kind[data]
+            latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))  # the letters from À to ÿ
+            kind[latin] = kind[latin + 1] = 1
             starts, ends = tx.spans(word, bounds)
             cut = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1  # a letter beside punctuation
             cut = cut[~np.isin(cut, bounds)]
