@@ -50,7 +50,16 @@ class _Grams:
             hashes = padded[at] if size == 1 else tx.window_hash(padded, size)[at - size + 1]
             distinct, places = np.unique(hashes, return_inverse=True)
             self.distinct.append(distinct)
-            self.places.append(places)
+            self.places.append(places.astype(np.int32))
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts as bytes, in the smallest width that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _unpack(raw: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(raw, f"<u{len(raw) // count if count else 1}").astype(np.int64)
 
 
 def _edges(buckets: int) -> np.ndarray:
@@ -74,10 +83,10 @@ def _ask(table: pa.Table, order: int, buckets: int) -> pa.Table:
     learned = np.repeat(train, grams.counts)
     keys, counts = [], []
     for distinct, places in zip(grams.distinct, grams.places, strict=True):
-        own = np.bincount(places[learned], minlength=len(distinct)).astype(np.uint32)
+        own = np.bincount(places[learned], minlength=len(distinct))
         cuts = [0, *np.searchsorted(distinct, _edges(buckets)).tolist(), len(distinct)]
         keys.append([distinct[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-        counts.append([own[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        counts.append([_pack(own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     same = lambda value, kind: pa.array(np.full(buckets, value), kind)
     packed = pa.list_(pa.binary())
     return pa.table({
@@ -94,12 +103,12 @@ def _answer(table: pa.Table) -> pa.Table:
     for size in range(len(keys[0])):
         own = [np.frombuffer(k[size], np.uint64) for k in keys]
         known, places = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(places, np.concatenate([np.frombuffer(c[size], np.uint32) for c in counts]), len(known)).astype(np.int64)
+        totals = np.bincount(places, np.concatenate([_unpack(c[size], len(k)) for c, k in zip(counts, own, strict=True)]), len(known)).astype(np.int64)
         if size == 0:
             distinct = int(np.count_nonzero(totals))
         cuts = np.append(0, np.cumsum([len(k) for k in own])).tolist()
         for answer, a, b in zip(answers, cuts[:-1], cuts[1:], strict=True):
-            answer.append(totals[places[a:b]].tobytes())
+            answer.append(_pack(totals[places[a:b]]))
     total = lambda name: pa.array(np.full(len(keys), sum(table.column(name).to_pylist())), pa.int64())
     return pa.table({
         "chunk": table.column("chunk"), "bucket": table.column("bucket"), "texts": total("texts"), "tokens": total("tokens"),
@@ -131,10 +140,11 @@ def _log_probability(grams: _Grams, totals: _Totals, smoothing: float) -> np.nda
 def _score(docs: pa.Table, answers: pa.Table, order: int, smoothing: float) -> pa.Table:
     answers = answers.sort_by("bucket")
     parts = answers.column("totals").to_pylist()
+    grams = _Grams(docs.column("text").combine_chunks(), order)
+    cuts = [np.diff([0, *np.searchsorted(d, _edges(len(parts))).tolist(), len(d)]).tolist() for d in grams.distinct]
     totals = _Totals(
-        [np.frombuffer(b"".join(p[size] for p in parts), np.int64) for size in range(order)],
+        [np.concatenate([_unpack(p[size], n) for p, n in zip(parts, cuts[size], strict=True)]) for size in range(order)],
         answers.column("texts")[0].as_py(), answers.column("tokens")[0].as_py(), sum(answers.column("distinct").to_pylist()))
-    grams = _Grams(docs.column("text").combine_chunks(), order)
     count = totals.grams[0][grams.places[0]]
     base = np.log10((count + 1.0) / (totals.tokens + totals.distinct + 1.0))
     return pa.table({
@@ -153,14 +163,15 @@ def score(docs: DataFrame, train: Column, keep: list[str], *, order: int = ORDER
     once more than seen) and score (log10 probability by the automaton). A null
     text is empty and has the end alone. Equal texts get equal scores.
     """
-    chunks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a chunk is what a task can hold
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = 2 * buckets  # a chunk is what a task holds at once
     text = docs["text"].cast("string")
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     dealt = docs.select(
         F.pmod(F.xxhash64(*(docs[c] for c in keep), text), F.lit(chunks)).cast("int").alias("chunk"), row, text.alias("text"),
         F.coalesce(train, F.lit(False)).alias("train"))
     asked = dealt.groupBy("chunk").applyInArrow(
-        lambda table: _ask(table, order, chunks),
+        lambda table: _ask(table, order, buckets),
         "bucket int, chunk int, texts bigint, tokens bigint, keys array<binary>, counts array<binary>")
     answers = asked.groupBy("bucket").applyInArrow(
         _answer, "chunk int, bucket int, texts bigint, tokens bigint, distinct bigint, totals array<binary>")

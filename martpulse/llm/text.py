@@ -155,16 +155,16 @@ def per_text(
     Both are structs, so columns of ``docs`` never clash with the results.
     """
     source = docs[text] if isinstance(text, str) else text
-    inside = isinstance(text, str) and text in keep
+    place = list(keep).index(text) if isinstance(text, str) and text in keep else None
     row = F.struct(*(docs[c] for c in keep)).alias("row")
-    taken = docs.select(row) if inside else docs.select(row, source.cast("string").alias("text"))
+    taken = docs.select(row) if place is not None else docs.select(row, source.cast("string").alias("text"))
     fields = StructType.fromDDL(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = to_arrow_schema(fields)
         for batch in batches:
             rows = batch.column(0)
-            found = function(rows.field(list(keep).index(text)) if inside else batch.column(1))
+            found = function(batch.column(1) if place is None else rows.field(place))
             columns = [pa.array(found[f.name], f.type) if isinstance(found[f.name], np.ndarray) else found[f.name].cast(f.type) for f in kinds]
             yield pa.RecordBatch.from_arrays([rows, pa.StructArray.from_arrays(columns, fields=list(kinds))], ["row", "found"])
 
