@@ -127,6 +127,7 @@ def late_log_report(decoded: DataFrame) -> DataFrame:
     dt = utc_date(F.col("event_time"))
     return (
         decoded.withColumn("dt", dt)
+        .where(F.col("dt").isNotNull())
         .groupBy("dt")
         .agg(
             F.count(F.lit(1)).alias("lines"),

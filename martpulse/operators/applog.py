@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martpulse.functions import json as J
-from martpulse.functions.time import two_digit_hour, two_digit_minute, utc_date
+from martpulse.functions.time import time_of, two_digit_hour, two_digit_minute, utc_date
 
 START_TOPIC = "START_LOG"
 EVENT_TOPIC = "EVENT_LOG"
@@ -82,7 +82,7 @@ def _decoded_select(parsed: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.when(kind == "page", J.text(v, "$.page.page_id")).alias("page_id"),
         F.col("_ts").alias("ts"),
-        F.timestamp_millis(F.col("_ts")).alias("event_time"),
+        time_of(F.col("_ts"), 1000).alias("event_time"),
     ]
     return parsed.select(*cols, *[c for c in parsed.columns if c in ("arrived",)])
 
@@ -138,7 +138,7 @@ def route_app_log(app_log: DataFrame) -> DataFrame:
 
 def start_logs(decoded: DataFrame) -> DataFrame:
     """Start logs of decoded rows, with their UTC day ``dt``."""
-    return decoded.where(F.col("kind") == "start").withColumn("dt", utc_date(F.col("event_time")))
+    return decoded.where((F.col("kind") == "start") & F.col("event_time").isNotNull()).withColumn("dt", utc_date(F.col("event_time")))
 
 
 def dau_row_columns(df: DataFrame) -> DataFrame:

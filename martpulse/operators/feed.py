@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martpulse.functions import json as J
+from martpulse.functions.time import time_of
 
 # Tables whose row images the router publishes: orders and their lines
 # (inserts only), and the six dimension tables (every change type).
@@ -57,7 +58,7 @@ def _decoded_select(parsed: DataFrame) -> DataFrame:
         "arrived",
         J.text(v, "$.table").alias("table_name"),
         J.text(v, "$.type").alias("op_type"),
-        F.timestamp_seconds(_integer_only(v, "$.ts")).alias("commit_time"),
+        time_of(_integer_only(v, "$.ts"), 1).alias("commit_time"),
         _integer_only(v, "$.xid").alias("xid"),
         row_id.alias("row_id"),
         J.json_text(v, "$.data").alias("data"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martpulse.functions.money import cents, from_cents, proportional_share
 from martpulse.functions.time import two_digit_hour, utc_date
 from martpulse.operators.dimensions import DEFAULT_AS_OF, sku_with_names, with_user_labels
-from martpulse.operators.lookup import lookup
+from martpulse.operators.lookup import lookup, lookup_side
 from martpulse.session import default_parallelism
 
 FIRST = "1"
@@ -140,7 +140,7 @@ def snapshot_sku_names(sku_info: DataFrame, spu_info: DataFrame, base_trademark:
 
 # ---------------------------------------------------------------- allocation
 
-# Orders with more lines than this are split across tasks for the running sums.
+# Orders with more lines than this are split across tasks for the running sums; the result is the same either way.
 HOT_ORDER_LINES = 1_000_000
 
 
@@ -189,7 +189,7 @@ def _split_prefix_sums(df: DataFrame, order_key: str, line_key: str, parts: int)
     cuts = df.groupBy(order_key).agg(F.percentile_approx(line_key, fractions, 10000).alias("_cuts"))
     blocked = df.join(F.broadcast(cuts), order_key).withColumn(
         "_block", F.size(F.filter("_cuts", lambda c: c < F.col(line_key)))
-    ).drop("_cuts")
+    ).drop("_cuts").repartition(order_key, "_block")  # else the blocks stay where the join has put their order
     local = _prefix_sums(blocked, [order_key, "_block"], line_key)
     totals = blocked.groupBy(order_key, "_block").agg(
         F.sum("_g").alias("_tg"), F.coalesce(F.sum("_p"), F.lit(0)).alias("_tp"),
@@ -211,24 +211,17 @@ def _split_prefix_sums(df: DataFrame, order_key: str, line_key: str, parts: int)
     )
 
 
-# Most large orders split across tasks; larger orders beyond this many keep the single-task path.
-MAX_SPLIT_ORDERS = 10_000
-
-
-def hot_orders(lines: DataFrame, order_key: str, hot_lines: int, limit: int = MAX_SPLIT_ORDERS) -> list:
-    """Ids of orders with more than ``hot_lines`` lines, largest first, at most ``limit``.
-
-    A count per order with a map-side step; at most ``lines / hot_lines``
-    orders can qualify, so the list is small by construction.
-    """
-    counts = lines.groupBy(order_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_lines)
-    return [r[0] for r in counts.orderBy(F.desc("_n")).limit(limit).collect()]
+def hot_orders(lines: DataFrame, order_key: str, hot_lines: int) -> DataFrame:
+    """Ids of orders with more than ``hot_lines`` lines: one of ``hot_lines`` rows of ``lines`` at most."""
+    counts = lines.groupBy(order_key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > hot_lines).select(order_key)
 
 
 def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key: str = "order_id",
              line_key: str = "order_detail_id", paid: str = "final_total_amount",
              total: str = "original_total_amount", price: str = "sku_price", qty: str = "sku_num",
-             hot_lines: int = HOT_ORDER_LINES, split_parts: int | None = None) -> DataFrame:
+             hot_lines: int = HOT_ORDER_LINES, split_parts: int | None = None,
+             raw_lines: DataFrame | None = None) -> DataFrame:
     """Adds ``final_detail_amount`` to lines joined with their order's amounts.
 
     ``remainder=True`` applies the remainder rule over lines by ascending
@@ -237,45 +230,52 @@ def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key:
     on the partitioning of the join by order; orders with more than
     ``hot_lines`` lines are found by a count per order and computed across
     tasks instead (``_split_prefix_sums``), so one huge order cannot hold a
-    task for a large share of the data. Any orders beyond the split list
-    keep the exact single-task path.
+    task for a large share of the data. ``raw_lines`` are the lines before any
+    join, with ``order_key``: counting those spares running the joins twice.
     """
     cols = lines_with_order.columns
     priced = _cents_columns(lines_with_order, paid, total, price, qty)
     if not remainder:
         share = F.when(F.col("_o") == 0, F.when(F.col("_g") == 0, F.col("_f").cast("bigint"))).otherwise(F.col("_p"))
         return priced.withColumn("final_detail_amount", from_cents(share)).select(*cols, "final_detail_amount")
-    hot_ids = hot_orders(lines_with_order, order_key, hot_lines)
-    if not hot_ids:
+    hot = hot_orders(lines_with_order if raw_lines is None else raw_lines, order_key, hot_lines)
+    if hot.isEmpty():
         both = _prefix_sums(priced, [order_key], line_key)
     else:
-        is_hot = F.col(order_key).isin(hot_ids)
         parts = split_parts or max(2, default_parallelism(lines_with_order.sparkSession))
-        normal = _prefix_sums(priced.where(~is_hot), [order_key], line_key)
-        large = _split_prefix_sums(priced.where(is_hot), order_key, line_key, parts)
+        normal = _prefix_sums(priced.join(lookup_side(hot), order_key, "left_anti"), [order_key], line_key)
+        large = _split_prefix_sums(priced.join(lookup_side(hot), order_key, "left_semi"), order_key, line_key, parts)
         both = normal.unionByName(large)
     share = _share(F.col("_s"), F.col("_ep"), F.col("_ef"))
     return both.withColumn("final_detail_amount", from_cents(share)).select(*cols, "final_detail_amount")
 
 
-def lines_with_orders(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
-    """Lines joined to their orders (inner): line id, order id, price, quantity and the order's amounts."""
+def lines_with_orders(order_info: DataFrame, order_detail: DataFrame, order_columns: tuple[str, ...] = (),
+                      line_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Lines joined to their orders (inner): line id, order id, price, quantity, the order's amounts and further columns."""
     orders = order_info.select(
-        F.col("id").alias("order_id"), "final_total_amount", "original_total_amount"
+        F.col("id").alias("order_id"), "final_total_amount", "original_total_amount", *order_columns
     )
     lines = order_detail.select(
-        F.col("id").alias("order_detail_id"), "order_id", F.col("order_price").alias("sku_price"), "sku_num"
+        F.col("id").alias("order_detail_id"), "order_id", F.col("order_price").alias("sku_price"), "sku_num", *line_columns
     )
     return lines.join(orders, "order_id")
 
 
 def allocate_lines(order_info: DataFrame, order_detail: DataFrame, remainder: bool = True) -> DataFrame:
     """``order_detail_id, order_id, final_detail_amount`` for every line with an order."""
-    return allocate(lines_with_orders(order_info, order_detail), remainder).select(
+    return allocate(lines_with_orders(order_info, order_detail), remainder, raw_lines=order_detail).select(
         "order_detail_id", "order_id", "final_detail_amount"
     )
 
 
+def dated_shares(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
+    """The share of every line with an order, with its SKU and the order's UTC day ``dt`` and hour ``hr``."""
+    lines = lines_with_orders(order_info, order_detail, ("create_time",), ("sku_id",))
+    shares = allocate(lines, raw_lines=order_detail)
+    return shares.withColumn("dt", utc_date(F.col("create_time"))).withColumn("hr", two_digit_hour(F.col("create_time")))
+
+
 def unbalanced_orders(order_info: DataFrame, shares: DataFrame) -> DataFrame:
     """Orders whose shares (nulls skipped) do not add up to the amount paid, with the gap."""
     per_order = shares.groupBy("order_id").agg(
@@ -314,14 +314,19 @@ def build_order_wide(orders: DataFrame, lines: DataFrame, province: DataFrame, u
         skus_with_names,
     )
     wide = l.join(o, "order_id")
-    return allocate(wide, remainder).select(*ORDER_WIDE_COLUMNS)
+    return allocate(wide, remainder, raw_lines=lines).select(*ORDER_WIDE_COLUMNS)
 
 
 def order_wide_from_snapshot(order_info, order_detail, base_province, user_info, sku_info, spu_info,
-                             base_trademark, base_category3, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The wide table over the database copies alone."""
+                             base_trademark, base_category3, as_of: str = DEFAULT_AS_OF,
+                             day: str | None = None) -> DataFrame:
+    """The wide table over the database copies alone, of all orders or those created on one UTC day."""
     skus = snapshot_sku_names(sku_info, spu_info, base_trademark, base_category3)
-    return build_order_wide(first_order_flag(order_info), order_detail, base_province, user_info, skus, as_of)
+    flagged = first_order_flag(order_info)
+    if day:
+        start = F.lit(day).cast("timestamp")
+        flagged = flagged.where((F.col("create_time") >= start) & (F.col("create_time") < start + F.expr("INTERVAL 1 DAY")))
+    return build_order_wide(flagged, order_detail, base_province, user_info, skus, as_of)
 
 
 # ---------------------------------------------------------------- publishing and reports

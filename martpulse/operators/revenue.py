@@ -56,16 +56,6 @@ def sku_top_daily(wide: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("dt", F.col("rank").cast("int"), "sku_id", "amount", "quantity")
 
 
-def dated_shares(shares: DataFrame, order_info: DataFrame) -> DataFrame:
-    """Line shares with the UTC day ``dt`` and two-digit hour ``hr`` of their order's creation."""
-    orders = order_info.select(
-        F.col("id").alias("order_id"),
-        utc_date(F.col("create_time")).alias("dt"),
-        two_digit_hour(F.col("create_time")).alias("hr"),
-    )
-    return shares.join(orders, "order_id")
-
-
 def order_amount_total(dated: DataFrame) -> DataFrame:
     return dated.groupBy("dt").agg(_sum_money(zero_when_empty=True).alias("amount"))
 

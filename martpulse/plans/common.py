@@ -57,11 +57,11 @@ def current_sku(t: Tables, ods_rows: DataFrame | None = None) -> DataFrame:
     ).select(*dims.SKU_COLUMNS)
 
 
-def order_wide(t: Tables) -> DataFrame:
-    """The wide order-line table over the database copies."""
+def order_wide(t: Tables, day: str | None = None) -> DataFrame:
+    """The wide order-line table over the database copies, of all orders or those of one day."""
     return orders.order_wide_from_snapshot(
         t.order_info, t.order_detail, t.base_province, t.user_info, t.sku_info, t.spu_info,
-        t.base_trademark, t.base_category3,
+        t.base_trademark, t.base_category3, day=day,
     )
 
 

@@ -82,14 +82,20 @@ def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.user_state(t.order_info.select(*cols).unionByName(feed_orders.select(*cols)))
 
 
+def _brand_shares(t) -> DataFrame:
+    """Line shares with their day and brand: no other dimension is read."""
+    skus = orders.snapshot_sku_names(t.sku_info, t.spu_info, t.base_trademark, t.base_category3)
+    return orders.enrich_lines(orders.dated_shares(t.order_info, t.order_detail), skus)
+
+
 def trademark_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and brand from allocated line shares."""
-    return revenue.trademark_amount(order_wide(tables(spark, data_dir)))
+    return revenue.trademark_amount(_brand_shares(tables(spark, data_dir)))
 
 
 def brand_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per brand over all orders, with no date filter."""
-    return revenue.brand_revenue_total(order_wide(tables(spark, data_dir)))
+    return revenue.brand_revenue_total(_brand_shares(tables(spark, data_dir)))
 
 
 def brand_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +105,11 @@ def brand_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_top_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten SKUs with the highest allocated revenue on each day."""
-    return revenue.sku_top_daily(order_wide(tables(spark, data_dir)))
+    return revenue.sku_top_daily(_dated(tables(spark, data_dir)))
 
 
 def _dated(t):
-    return revenue.dated_shares(remainder_shares(t), t.order_info)
+    return orders.dated_shares(t.order_info, t.order_detail)
 
 
 def order_amount_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +200,7 @@ def tumbling_brand_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_of_day(spark: SparkSession, data_dir: str, day: str = "2024-05-20") -> DataFrame:
     """The wide rows of one day (default 2024-05-20), as the dashboard reads them."""
-    return revenue.orders_of_day(order_wide(tables(spark, data_dir)), day)
+    return revenue.orders_of_day(order_wide(tables(spark, data_dir), day), day)
 
 
 def feed_order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:

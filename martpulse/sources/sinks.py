@@ -1,47 +1,86 @@
 """Idempotent sinks for micro-batch jobs.
 
 Every micro-batch writes into its own ``batch_id`` partition with dynamic
-partition overwrite. A batch that is replayed after a failure (its output
-written, its offsets not yet committed) rewrites exactly the same partitions,
-so readers never see a batch twice. Outputs sit next to the checkpoint of
+partition overwrite, and then marks itself as finished. A batch replayed after
+a failure (its output written, its offsets not yet committed) leaves a finished
+table alone, since a stream that reads the table would take rewritten files for
+new ones; an unfinished one it replaces. Outputs sit next to the checkpoint of
 the query that writes them, since batch ids restart with a new checkpoint.
+
+The marks and the table's schema lie in the folder ``_batches``, which readers
+of the table skip. With the schema a table without any row can be read too.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from martpulse.operators.lookup import fits_broadcast
 
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as micro-batch ``batch_id`` of the table at ``path``, replacing an earlier attempt."""
+def _side_file(spark: SparkSession, path: str, name: str):
+    """The Hadoop file system of ``path`` and the file ``name`` beside its batches."""
+    context = spark.sparkContext
+    file = context._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_batches", name))
+    return file.getFileSystem(context._jsc.hadoopConfiguration()), file
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), writer: str = "") -> None:
+    """Write ``df`` as micro-batch ``batch_id`` of the table at ``path``, unless an earlier attempt finished it.
+
+    Jobs that write different partitions of one table each name themselves as ``writer``.
+    """
+    files, done = _side_file(df.sparkSession, path, f"{writer}{batch_id}.done")
+    if files.exists(done):
+        df.write.format("noop").mode("overwrite").save()  # operators that keep state must still see the batch
+        return
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by, BATCH)
         .parquet(path)
     )
+    declare_table(df.sparkSession, path, df.schema)
+    files.create(done).close()
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None,
-                 before: int | None = None, keep_batch: bool = False) -> DataFrame | None:
-    """All batches of the table at ``path`` (those below ``before`` if given); None if nothing was written."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path)
-    except AnalysisException:
+def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Note the schema of the table at ``path``, so that it can be read before its first batch."""
+    files, file = _side_file(spark, path, "schema.json")
+    if not files.exists(file):
+        out = files.create(file)
+        out.write(bytearray(StructType([*schema.fields, StructField(BATCH, LongType())]).json().encode()))
+        out.close()
+
+
+def batch_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the table at ``path`` with its ``batch_id``; None if no batch was written."""
+    files, schema = _side_file(spark, path, "schema.json")
+    if not files.exists(schema):
         return None
-    if BATCH not in df.columns:
+    stream = files.open(schema)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
+def read_batches(spark: SparkSession, path: str, before: int | None = None,
+                 keep_batch: bool = False) -> DataFrame | None:
+    """All batches of the table at ``path`` (those below ``before`` if given); None if no batch was written."""
+    schema = batch_schema(spark, path)
+    if schema is None:
         return None
+    df = spark.read.schema(schema).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df if keep_batch else df.drop(BATCH)
@@ -69,8 +108,8 @@ def keys_already_held(existing: DataFrame, batch: DataFrame, keys: list[str]) ->
 
 def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
                     partition_by: tuple[str, ...] = (), prune: dict[str, list] | None = None,
-                    within: dict[str, tuple] | None = None) -> None:
-    """Insert-if-absent: write the rows of ``batch`` whose key no earlier batch holds.
+                    within: dict[str, tuple] | None = None) -> DataFrame:
+    """Insert-if-absent: write the rows of ``batch`` whose key no earlier batch holds, and return them.
 
     ``batch`` must hold one row per key. Earlier rows win, which makes the
     table keep the first arrival of each key. Only batches below
@@ -91,9 +130,10 @@ def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
                 existing = existing.where(F.col(col).between(low, high))
         fresh = batch.join(keys_already_held(existing, batch, keys), keys, "left_anti")
     write_batch(fresh, path, batch_id, partition_by)
+    return fresh
 
 
 def publish(df: DataFrame, path: str, batch_id: int, topic: str | None = None) -> None:
     """Publish ``key, value`` messages (plus any extra columns) to a topic folder, idempotently."""
     out = df if topic is None else df.withColumn("topic", F.lit(topic))
-    write_batch(out, path, batch_id, ("topic",))
+    write_batch(out, path, batch_id, ("topic",), f"{topic}-" if topic else "")

@@ -22,17 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read table ``name`` from ``data_dir`` as a file stream.
 
-    Each new file named like the table becomes input of a micro-batch; the
-    schema is taken from the files present now, since streams need it fixed.
+    The table may be one file or a folder of part files. Each new file becomes
+    input of a micro-batch; the schema is taken from the files present now,
+    since streams need it fixed.
     On a live system the same columns come from a message topic instead.
     """
     prepare(spark)
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
+        .parquet(os.path.join(data_dir, f"{name}.parque[t]"))  # a pattern may match a file; a plain path must be a folder
     )
 
 

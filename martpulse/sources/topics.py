@@ -4,8 +4,9 @@ A topic message has a string ``key`` and ``value``. Offline, and in the
 tests, a topic is a folder of Parquet files partitioned by ``topic`` that
 the jobs write per micro-batch (``martpulse.sources.sinks.publish``) and
 read back as a file stream. On a live system the same jobs take
-``kafka_stream`` as input and ``kafka_sink`` options for output; the
-connector package must be supplied to Spark (it is not bundled here).
+``kafka_stream`` as input, turned into a job's own columns by ``log_lines`` or
+``feed_changes``, and ``write_kafka`` for output; the connector package must
+be supplied to Spark (it is not bundled here).
 """
 
 from __future__ import annotations
@@ -36,6 +37,22 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
     )
 
 
+def _arrivals(messages: DataFrame, number: str, value: str) -> DataFrame:
+    # Offsets count within a partition; its number in the high bits makes them unique in the topic.
+    place = F.shiftleft(F.col("partition").cast("bigint"), 48).bitwiseOR(F.col("offset"))
+    return messages.select(place.alias(number), F.col("timestamp").alias("arrived"), F.col("value").alias(value))
+
+
+def log_lines(messages: DataFrame) -> DataFrame:
+    """Messages of the collector's topic as the log jobs take them: ``log_id, arrived, line``."""
+    return _arrivals(messages, "log_id", "line")
+
+
+def feed_changes(messages: DataFrame) -> DataFrame:
+    """Messages of the change feed's topic as the feed jobs take them: ``seq, arrived, body``."""
+    return _arrivals(messages, "seq", "body")
+
+
 def write_kafka(df: DataFrame, servers: str, topic: str | None = None) -> None:
     """Publish ``key, value`` rows (with a ``topic`` column when ``topic`` is None) from a micro-batch."""
     writer = df.select(*[c for c in ("topic", "key", "value") if c in df.columns]).write.format("kafka")

@@ -135,12 +135,12 @@ class DimensionStore:
         return path
 
 
-def dimension_job(spark: SparkSession, data_dir: str, dim: dims.Dimension) -> DataFrame:
+def dimension_job(spark: SparkSession, data_dir: str, dim: dims.Dimension, as_of: str = dims.DEFAULT_AS_OF) -> DataFrame:
     """Run the router as a stream and return the current table of ``dim``."""
     root = run_ods_route(spark, data_dir)
     store = DimensionStore(spark, data_dir, root)
     if dim is dims.USER:
-        return store.user()
+        return store.user(as_of)
     if dim is dims.SKU:
         return store.sku()
     return store.table(dim)
@@ -166,9 +166,9 @@ def dim_spu(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_job(spark, data_dir, dims.SPU)
 
 
-def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the router as a stream; return the current users with their labels."""
-    return dimension_job(spark, data_dir, dims.USER)
+def dim_user(spark: SparkSession, data_dir: str, as_of: str = dims.DEFAULT_AS_OF) -> DataFrame:
+    """Run the router as a stream; return the current users with their labels, ages taken on the day ``as_of``."""
+    return dimension_job(spark, data_dir, dims.USER, as_of)
 
 
 def dim_sku(spark: SparkSession, data_dir: str) -> DataFrame:

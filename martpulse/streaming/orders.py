@@ -23,7 +23,7 @@ from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
 from martpulse.operators.lookup import fits_broadcast, lookup
 from martpulse.session import job_dir
 from martpulse.sources.sinks import (
-    insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
+    batch_schema, declare_table, insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
 )
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.allocation import STATE_SCHEMA, allocate_in_arrival_order
@@ -101,8 +101,7 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
             first_ids = new_firsts.select(F.col("new_first").alias("id"), F.lit(True).alias("_new"))
             flagged = flagged.join(first_ids, "id", "left").withColumn(
                 "if_first_order",
-                F.when((F.col("id") == F.col("known_first")) | F.coalesce(F.col("_new"), F.lit(False)),
-                       F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
+                F.when(F.col("_new"), F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
             )
             enriched = orders.enrich_orders(
                 flagged, store.table(PROVINCE), store.user(as_of), as_of,
@@ -138,8 +137,7 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
         lines = feed.feed_lines(_ods_rows(batch))
         enriched = orders.enrich_lines(lines, store.sku()).select(*DWD_LINE_COLUMNS, "seq", "arrived").persist()
         try:
-            insert_new_keys(enriched, table, batch_id, ["id"], within={"id": key_range(enriched, "id")})
-            fresh = read_batches(batch.sparkSession, table, keep_batch=True).where(F.col("batch_id") == batch_id)
+            fresh = insert_new_keys(enriched, table, batch_id, ["id"], within={"id": key_range(enriched, "id")})
             publish(orders.encode_json(fresh.select(*DWD_LINE_COLUMNS)), topics, batch_id, LINE_TOPIC)
         finally:
             enriched.unpersist()
@@ -151,8 +149,7 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
 # ---------------------------------------------------------------- joins of the DWD streams
 
 def _dwd_stream(spark: SparkSession, path: str) -> DataFrame:
-    schema: StructType = spark.read.parquet(path).schema
-    return stream_files(spark, path, schema, max_files_per_trigger=None).drop("batch_id")
+    return stream_files(spark, path, batch_schema(spark, path), max_files_per_trigger=None).drop("batch_id")
 
 
 def _order_side(orders_stream: DataFrame) -> DataFrame:
@@ -161,7 +158,7 @@ def _order_side(orders_stream: DataFrame) -> DataFrame:
         "original_total_amount", "feight_fee", "final_total_amount", "if_first_order", "province_name",
         "province_area_code", "user_age_group", "user_gender", F.col("create_date").alias("dt"),
         F.col("arrived").alias("o_arrived"),
-    ).withWatermark("o_arrived", WATERMARK)
+    ).withWatermark("o_arrived", WATERMARK).dropDuplicatesWithinWatermark(["o_id"])
 
 
 def _line_side(lines_stream: DataFrame) -> DataFrame:
@@ -169,7 +166,7 @@ def _line_side(lines_stream: DataFrame) -> DataFrame:
         F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"), "sku_id",
         F.col("order_price").alias("sku_price"), "sku_num", "sku_name", "spu_id", "tm_id", "category3_id",
         "spu_name", "tm_name", "category3_name", F.col("arrived").alias("l_arrived"),
-    ).withWatermark("l_arrived", WATERMARK)
+    ).withWatermark("l_arrived", WATERMARK).dropDuplicatesWithinWatermark(["order_detail_id"])
 
 
 def window_pairs(orders_stream: DataFrame, lines_stream: DataFrame) -> DataFrame:
@@ -229,6 +226,7 @@ def start_wide_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
     topics = os.path.join(root, "topics")
     wide_cols = [c for c in orders.ORDER_WIDE_COLUMNS if c != "final_detail_amount"]
     allocated = _allocated(window_pairs(orders_stream, lines_stream), wide_cols + ["l_arrived"])
+    declare_table(allocated.sparkSession, table, allocated.select(*orders.ORDER_WIDE_COLUMNS).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*orders.ORDER_WIDE_COLUMNS).persist()
@@ -251,13 +249,18 @@ def start_cache_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str
     table = os.path.join(root, "order_wide_cache")
     preview = os.path.join(root, "preview")
     pairs = cache_pairs(orders_stream, lines_stream).select("order_id", "order_detail_id", "user_id", "sku_id", "sku_num")
+    declare_table(pairs.sparkSession, table, pairs.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-        head = batch.limit(preview_rows)
-        write_batch(head, preview, batch_id)
-        if show:
-            head.show(preview_rows, truncate=False)
+        batch = batch.persist()
+        try:
+            write_batch(batch, table, batch_id)
+            head = batch.limit(preview_rows)
+            write_batch(head, preview, batch_id)
+            if show:
+                head.show(preview_rows, truncate=False)
+        finally:
+            batch.unpersist()
 
     return start_batches(pairs, handle, checkpoint_of(root, "order_wide_cache"), "order_wide_cache", available_now)
 
@@ -268,6 +271,7 @@ def start_allocate_job(orders_stream: DataFrame, lines_stream: DataFrame, root:
     table = os.path.join(root, "allocated")
     cols = ["order_detail_id", "l_arrived", "final_total_amount", "original_total_amount", "sku_price", "sku_num"]
     allocated = _allocated(cache_pairs(orders_stream, lines_stream), ["order_id"] + cols)
+    declare_table(allocated.sparkSession, table, allocated.select("order_id", "order_detail_id", "final_detail_amount").schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("order_id", "order_detail_id", "final_detail_amount"), table, batch_id)
@@ -286,6 +290,8 @@ def start_brand_job(wide_stream: DataFrame, root: str, available_now: bool = Tru
     """
     clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc))
     table = os.path.join(root, "trademark_stat")
+    declare_table(wide_stream.sparkSession, table, StructType.fromDDL(
+        "stat_time timestamp, tm_id bigint, tm_name string, amount decimal(18,2), stat_date date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -298,9 +298,9 @@ def test_lookup_without_broadcast_gives_same_rows(spark):
 
     facts = spark.createDataFrame([(1, 10), (2, 10), (3, 99), (4, None)], "id bigint, k bigint")
     dim = spark.createDataFrame([(10, "a"), (11, "b")], "k bigint, name string")
-    assert fits_broadcast(dim, 2) and not fits_broadcast(dim, 1)
-    small = sorted(tuple(r) for r in lookup(facts, dim, "k", max_rows=10).select("id", "name").collect())
-    large = sorted(tuple(r) for r in lookup(facts, dim, "k", max_rows=1).select("id", "name").collect())
+    assert fits_broadcast(dim, 1000) and not fits_broadcast(dim, 10)
+    small = sorted(tuple(r) for r in lookup(facts, dim, "k", max_bytes=1000).select("id", "name").collect())
+    large = sorted(tuple(r) for r in lookup(facts, dim, "k", max_bytes=1).select("id", "name").collect())
     assert small == large == [(1, "a"), (2, "a"), (3, None), (4, None)]
 
 

@@ -34,7 +34,7 @@ def test_batch_plans_stay_in_the_jvm(spark, sf001, plan):
 def test_log_line_parsed_once(spark, sf001):
     text = plan_of(activity.decode_app_log(spark, sf001))
     physical = text.split("\n\n")[0]
-    assert physical.count("Generate") == 2
+    assert physical.count("Generate") == 3
     assert text.count("parseJson") == 1
 
 
