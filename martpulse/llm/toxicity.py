@@ -1,7 +1,8 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
 A word scores its log-odds of standing in a toxic rather than a clean text,
-smoothed by a Dirichlet prior that follows its overall frequency. A linear
+smoothed by a Dirichlet prior that follows its overall frequency. It counts once
+for each pair of neighbours, so copies of a text add nothing. A linear
 scan finds every maximal segment of positive sum; the tail of the segment
 scores of clean texts, an extreme-value law, says how surprising each one is
 in a text of its length. A text's evidence is the sum over its segments.
@@ -25,8 +26,10 @@ TRAIN_TEXTS = 50_000
 BUCKETS = 1 << 22
 #: Weight of the Dirichlet prior, as a share of all counted words.
 PRIOR = 0.1
-#: A word scores its log-odds less so many standard deviations; words not above 0 then cost ``STEP`` each.
+#: A word scores its log-odds less so many standard deviations and ``MARGIN``, which topics and languages that are only
+#: somewhat more frequent in toxic texts don't reach; words not above 0 then cost ``STEP`` each.
 DEVIATIONS = 2.5
+MARGIN = 1.0
 STEP = 0.2
 
 
@@ -127,15 +130,17 @@ def train(docs: DataFrame, labels: DataFrame, *, most: int = TRAIN_TEXTS) -> Tox
             seen = [np.zeros(0, np.int64)]
             for first, data, bounds in tx.runs(batch.column(1)):
                 words, cuts = _buckets(data, bounds)
-                text = np.repeat(np.arange(len(bounds) - 1), np.diff(cuts))
-                once = np.unique(text * BUCKETS + words)  # a text counts a word once
-                seen.append(once % BUCKETS * 2 + toxic[first + once // BUCKETS])
-            keys, n = np.unique(np.concatenate(seen), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(n * (keys & 1)), pa.array(n * (1 - (keys & 1)))], ["bucket", "toxic", "clean"])
+                label = np.repeat(toxic[first:first + len(bounds) - 1], np.diff(cuts))
+                beside = np.zeros(len(words) + 2, np.uint64)
+                beside[1:-1] = words + 1
+                context = tx.mix(beside[:-2] * np.uint64(BUCKETS) + beside[2:]) >> np.uint64(23)
+                seen.append(np.unique(words << 42 | context.astype(np.int64) << 1 | label))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(seen)))], ["use"])
 
     counts = tx.stored(
-        sample.select("toxic", "text").mapInArrow(count, "bucket bigint, toxic bigint, clean bigint")
-        .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+        sample.select("toxic", "text").mapInArrow(count, "use bigint").distinct()
+        .groupBy(F.shiftrightunsigned("use", 42).alias("bucket"))
+        .agg(F.sum(F.col("use").bitwiseAND(1)).alias("toxic"), F.sum(1 - F.col("use").bitwiseAND(1)).alias("clean")))
     n1, n0 = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not n1 or not n0:
         share = sample.agg(F.avg("toxic")).first()[0] or 0.0
@@ -143,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, *, most: int = TRAIN_TEXTS) -> Tox
     prior, mass = PRIOR * (F.col("toxic") + F.col("clean")), PRIOR * (n1 + n0)
     odds = lambda y, n: F.log((F.col(y) + prior) / (n + mass - F.col(y) - prior))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    weight = odds("toxic", n1) - odds("clean", n0) - DEVIATIONS * spread
+    weight = odds("toxic", n1) - odds("clean", n0) - DEVIATIONS * spread - MARGIN
     positive = counts.select("bucket", weight.alias("weight")).where("weight > 0").toPandas()  # a row for each bucket at most
     model = ToxicityModel(positive["bucket"].to_numpy(np.int64), positive["weight"].to_numpy(np.float32))
 
