@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martpulse.functions.time import bucket_start, two_digit_hour, utc_date
+from martpulse.functions.time import bucket_start, utc_date
 from martpulse.operators.activity import compare_with_previous_day
 from martpulse.operators.orders import ORDER_WIDE_CTES
 
