@@ -29,7 +29,7 @@ PRIOR = 0.1
 #: A word scores its log-odds less so many standard deviations and ``MARGIN``, which topics and languages that are only
 #: somewhat more frequent in toxic texts don't reach; words not above 0 then cost ``STEP`` each.
 DEVIATIONS = 2.5
-MARGIN = 1.0
+MARGIN = 0.5
 STEP = 0.2
 
 
