@@ -84,20 +84,23 @@ def _decoded_select(parsed: DataFrame) -> DataFrame:
         F.col("_ts").alias("ts"),
         time_of(F.col("_ts"), 1000).alias("event_time"),
     ]
-    return parsed.select(*cols, *[c for c in parsed.columns if c in ("arrived",)])
+    return parsed.select(*cols, *[c for c in parsed.columns if c in ("arrived", "_digest")])
 
 
-def decode_app_log(app_log: DataFrame, keep_arrived: bool = False) -> DataFrame:
+def decode_app_log(app_log: DataFrame, keep_arrived: bool = False, digest: bool = False) -> DataFrame:
     """Valid log lines as typed rows; see ``DECODED_COLUMNS``.
 
     A line is valid when, without surrounding white space, it is a JSON object
     whose ``common.mid`` is a string and whose ``ts`` is an integer or a string
     of decimal digits. ``kind`` is 'start' for a start log, 'page' when ``page``
-    is an object, else 'other'. Repeated lines stay separate rows.
+    is an object, else 'other'. Repeated lines stay separate rows; ``digest``
+    adds a digest of the line, ``_digest``, to tell them by.
     """
     parsed = parse_app_log(app_log).where(F.col("reason").isNull())
+    if digest:
+        parsed = parsed.withColumn("_digest", F.sha2("line", 256))
     out = _decoded_select(parsed)
-    cols = list(DECODED_COLUMNS) + (["arrived"] if keep_arrived else [])
+    cols = list(DECODED_COLUMNS) + (["arrived"] if keep_arrived else []) + (["_digest"] if digest else [])
     return out.select(*cols)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martpulse.functions import json as J
@@ -111,6 +111,27 @@ def apply_changes(snapshot: DataFrame, images: DataFrame, dim: Dimension, remove
     return latest.drop("op_type")
 
 
+SKU_VERSION = ("spu_id", "price", "sku_name", "tm_id", "category3_id")
+
+
+def sku_history(sku_info: DataFrame, images: DataFrame) -> DataFrame:
+    """Every version of each SKU with its period of validity, ``valid_from`` up to ``valid_to``.
+
+    The table's row is the first version, valid since ever (null). Images count
+    in order of commit time; one that changes nothing adds no version. Copies
+    and images of the same second are combined before versions are put in order.
+    """
+    row = F.struct(*SKU_VERSION)
+    first = sku_info.select("id", row.alias("row"), F.lit(0).alias("source"), F.lit(None).cast("timestamp").alias("valid_from"))
+    later = (
+        images.where(F.col("id").isNotNull()).groupBy("id", F.col("commit_time").alias("valid_from"))
+        .agg(F.max_by(row, "seq").alias("row")).select("id", "row", F.lit(1).alias("source"), "valid_from")
+    )
+    by_time = Window.partitionBy("id").orderBy("source", "valid_from")
+    changed = first.unionByName(later).withColumn("_before", F.lag("row").over(by_time)).where(~F.col("row").eqNullSafe(F.col("_before")))
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_time)).select("id", "row.*", "valid_from", "valid_to")
+
+
 # Age group and gender labels of the user dimension, as the dashboard shows them:
 # "20 and under", "21 to 30", "over 30"; "male", "female".
 AGE_GROUP_YOUNG = "20岁及以下"
@@ -278,3 +299,23 @@ FROM users
 USER_AGE_GROUP_COUNTS_SQL = (
     "SELECT age_group, gender_name, count(*) AS users FROM (" + DIM_USER_SQL + ") GROUP BY age_group, gender_name"
 )
+
+# Every version of each SKU with its period of validity.
+SKU_HISTORY_SQL = FEED_CTES + f""", images AS (
+  SELECT {_int_sql('$.data.id')} AS id, {_int_sql('$.data.spu_id')} AS spu_id,
+         TRY_CAST(j->>'$.data.price' AS DECIMAL(18,2)) AS price, j->>'$.data.sku_name' AS sku_name,
+         {_int_sql('$.data.tm_id')} AS tm_id, {_int_sql('$.data.category3_id')} AS category3_id,
+         make_timestamptz(TRY_CAST(j->>'$.ts' AS BIGINT) * 1000000) AS valid_from, seq
+  FROM ods WHERE topic = 'ODS_SKU_INFO'
+), rows AS (
+  SELECT id, spu_id, price, sku_name, tm_id, category3_id, NULL AS valid_from FROM sku_info
+  UNION ALL
+  SELECT * EXCLUDE (seq, rn) FROM (SELECT *, row_number() OVER (PARTITION BY id, valid_from ORDER BY seq DESC) AS rn FROM images)
+  WHERE rn = 1 AND id IS NOT NULL
+), versions AS (
+  SELECT * EXCLUDE (before) FROM (
+    SELECT *, lag((spu_id, price, sku_name, tm_id, category3_id)::VARCHAR) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS before FROM rows)
+  WHERE before IS DISTINCT FROM (spu_id, price, sku_name, tm_id, category3_id)::VARCHAR
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM versions
+"""

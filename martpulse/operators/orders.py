@@ -157,7 +157,8 @@ def _share(running_gross, earlier_prop, earlier_free):
     """The remainder rule, given the order's prefix sums at the line."""
     f_c, o_c, g_c = F.col("_f"), F.col("_o"), F.col("_g")
     return (
-        F.when(o_c == 0, F.when(g_c == 0, F.when(earlier_free == 0, f_c.cast("bigint")).otherwise(F.lit(0))))
+        F.when(f_c.isNull() | o_c.isNull(), F.lit(None).cast("bigint"))
+        .when(o_c == 0, F.when(g_c == 0, F.when(earlier_free == 0, f_c.cast("bigint")).otherwise(F.lit(0))))
         .when((g_c > 0) & (running_gross == o_c), f_c.cast("bigint") - earlier_prop)
         .otherwise(F.col("_p"))
     )

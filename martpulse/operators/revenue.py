@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martpulse.functions.time import bucket_start, utc_date
 from martpulse.operators.activity import compare_with_previous_day
+from martpulse.operators.lookup import lookup
 from martpulse.operators.orders import ORDER_WIDE_CTES
 
 MONEY = "decimal(18,2)"
@@ -181,6 +182,19 @@ def orders_of_day(wide: DataFrame, day: str) -> DataFrame:
     )
 
 
+def compare_brands(streamed: DataFrame, batch: DataFrame, skus: DataFrame) -> DataFrame:
+    """Lines and revenue per brand of the streamed wide rows beside the batch ones, by each SKU's brand of today."""
+    per_sku = lambda rows, side: rows.groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("final_detail_amount").alias("amount")).withColumn("side", F.lit(side))
+    sums = per_sku(streamed, "streamed").unionByName(per_sku(batch, "batch"))
+    brands = lookup(sums, skus.select(F.col("id").alias("sku_id"), "tm_id", "tm_name"), "sku_id")
+    total = lambda column, side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col(column))), F.lit(0))
+    return brands.groupBy("tm_id", "tm_name").agg(
+        *(total("amount", side).cast("decimal(18,2)").alias(f"{side}_amount") for side in ("streamed", "batch")),
+        *(total("lines", side).alias(f"{side}_lines") for side in ("streamed", "batch")),
+    ).where(F.col("batch_lines") > 0)
+
+
 # Reference SQL (DuckDB dialect) over the database copies; ``wide`` is the wide table.
 
 # Revenue per day and brand.

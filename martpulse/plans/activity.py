@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martpulse.operators import activity, applog
-from martpulse.plans.common import raw_logs, starts, tables
+from martpulse.functions.time import utc_date
+from martpulse.operators import activity, applog, behaviour
+from martpulse.plans.common import orders_and_lines_now, raw_logs, starts, tables
 
 
 def decode_app_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +104,16 @@ def device_next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries of identical lines per arrival day."""
     return activity.log_redelivery_report(tables(spark, data_dir).app_log)
+
+
+def app_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each device with their length, pages, and entry and exit page."""
+    return behaviour.app_visits(behaviour.distinct_logs(raw_logs(tables(spark, data_dir))), gap_minutes)
+
+
+def sku_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Displays, detail views, cart adds and orders per day and SKU."""
+    t = tables(spark, data_dir)
+    orders, lines, _ = orders_and_lines_now(t)
+    created = orders.select(F.col("id").alias("order_id"), utc_date(F.col("create_time")).alias("dt"))
+    return behaviour.sku_funnel_daily(behaviour.sku_events(raw_logs(t)), lines.select("order_id", "sku_id").join(created, "order_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martpulse.operators import applog, dimensions as dims, feed, orders
+from martpulse.operators import applog, current, dimensions as dims, feed, orders
 from martpulse.session import materialize
 from martpulse.sources.tables import Tables, spread
 
@@ -73,3 +73,11 @@ def feed_orders_and_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Feed orders and feed lines, one per id; the feed is parsed once for both."""
     rows = materialize(ods(t).where(F.col("topic").isin(feed.ORDER_TOPIC, feed.LINE_TOPIC)))
     return feed.feed_orders(rows), feed.feed_lines(rows)
+
+
+def orders_and_lines_now(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All orders as they stand now, all lines, and the feed's dimension changes; the feed is parsed once."""
+    decoded = materialize(feed.decode_feed_with_image(raw_feed(t)))
+    routed = feed.route_to_ods(decoded)
+    changed = current.current_orders(t.order_info, current.order_changes(decoded))
+    return changed, current.all_lines(t.order_detail, feed.feed_lines(routed)), routed

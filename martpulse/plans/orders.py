@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martpulse.functions.time import utc_date
-from martpulse.operators import activity, orders, revenue
-from martpulse.operators.dimensions import DEFAULT_AS_OF
-from martpulse.plans.common import feed_orders_and_lines, order_wide, remainder_shares, starts, tables
+from martpulse.operators import activity, current, feed, orders, revenue
+from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
+from martpulse.plans.common import (
+    current_dimension, current_sku, current_user, feed_orders_and_lines, order_wide, orders_and_lines_now, raw_feed,
+    remainder_shares, starts, tables,
+)
 from martpulse.session import job_dir, materialize
+from martpulse.sources.sinks import read_current, replace_table
 from martpulse.sources.snapshot import read_parquet_in_slices
 
 
@@ -237,3 +241,31 @@ def order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_wide_day(spark: SparkSession, wide_path: str, day: str) -> DataFrame:
     """The rows of one day from a written wide table; only that day's partition is read."""
     return revenue.orders_of_day(spark.read.parquet(wide_path), day)
+
+
+def rebuild_order_wide(spark: SparkSession, data_dir: str, path: str, as_of: str = DEFAULT_AS_OF) -> None:
+    """Write the wide table at ``path`` anew from the order history and the feed, partitioned by ``dt``.
+
+    Unlike the streaming jobs it pairs orders and lines however far apart they
+    arrived. A rerun replaces the table.
+    """
+    t = tables(spark, data_dir)
+    found, lines, ods_rows = orders_and_lines_now(t)
+    wide = orders.build_order_wide(
+        orders.first_order_flag(found), lines, current_dimension(t, PROVINCE, ods_rows), current_user(t, as_of, ods_rows),
+        current_sku(t, ods_rows), as_of)
+    replace_table(wide, path, ("dt",))
+
+
+def order_wide_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the wide table from the order history and the feed; return it."""
+    path = os.path.join(job_dir(spark, "order_wide_rebuild"), "order_wide")
+    rebuild_order_wide(spark, data_dir, path)
+    return read_current(spark, path).select(*orders.ORDER_WIDE_COLUMNS)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order owes beside the payments received for it."""
+    t = tables(spark, data_dir)
+    decoded = materialize(feed.decode_feed_with_image(raw_feed(t)).where(F.col("table_name").isin("order_info", "payment_info")))
+    return current.payment_reconciliation(current.current_orders(t.order_info, current.order_changes(decoded)), current.payments(decoded))

@@ -86,6 +86,29 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None,
     return df if keep_batch else df.drop(BATCH)
 
 
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as the next version of the table at ``path``; ``read_current`` then returns it instead of the one before.
+
+    Earlier versions stay for readers that are still at them.
+    """
+    version = _last_version(df.sparkSession, path)
+    write_batch(df, path, 0 if version is None else version + 1, partition_by)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last finished version of a table written by ``replace_table``; None before the first."""
+    version = _last_version(spark, path)
+    if version is None:
+        return None
+    return read_batches(spark, path, keep_batch=True).where(F.col(BATCH) == version).drop(BATCH)
+
+
+def _last_version(spark: SparkSession, path: str) -> int | None:
+    files, marks = _side_file(spark, path, "*.done")
+    found = files.globStatus(marks) or []
+    return max((int(f.getPath().getName().removesuffix(".done")) for f in found), default=None)
+
+
 def key_range(df: DataFrame, column: str) -> tuple:
     """``(min, max)`` of ``column`` in ``df``: one small aggregation."""
     row = df.agg(F.min(column), F.max(column)).first()

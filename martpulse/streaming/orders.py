@@ -18,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from martpulse.functions.time import utc_date
-from martpulse.operators import feed, orders, pairing
+from martpulse.operators import current, feed, orders, pairing, revenue
 from martpulse.operators.dimensions import DEFAULT_AS_OF, PROVINCE
 from martpulse.operators.lookup import fits_broadcast, lookup
+from martpulse.plans.orders import feed_order_wide_batch
 from martpulse.session import job_dir
 from martpulse.sources.sinks import (
     batch_schema, declare_table, insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
@@ -419,6 +420,39 @@ def trademark_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def brand_revenue_stream_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand, what the streamed wide table holds beside all feed orders and lines, joined without a time limit."""
+    p = OrderPipeline(spark, data_dir, "brand_revenue")
+    p.wide()
+    return revenue.compare_brands(p.read("order_wide"), feed_order_wide_batch(spark, data_dir), p.store.sku())
+
+
+# ---------------------------------------------------------------- orders as they stand now
+
+def start_order_changes(feed_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest change of each order per micro-batch; readers apply them to the order table in commit order."""
+    table = os.path.join(root, "order_changes")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(current.order_changes(feed.decode_feed_with_image(spread(batch))), table, batch_id)
+
+    schema = current.order_changes(feed.decode_feed_with_image(feed_stream)).schema
+    declare_table(feed_stream.sparkSession, table, schema)
+    return start_batches(feed_stream, handle, checkpoint_of(root, "order_changes"), "order_changes", available_now)
+
+
+def read_order_status_funnel(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Orders per day and status from the changes that ``start_order_changes`` has kept, beside the order table's."""
+    table = read_table(spark, data_dir, "order_info")
+    return current.order_status_funnel(current.current_orders(table, read_batches(spark, os.path.join(root, "order_changes"))), table)
+
+
+def order_status_funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that keeps orders current over the feed as a stream; return orders per day and status."""
+    root = job_dir(spark, "order_status_funnel")
+    await_done(start_order_changes(stream_table(spark, data_dir, "db_feed"), root))
+    return read_order_status_funnel(spark, data_dir, root)
+
 
 # ---------------------------------------------------------------- order counts in sliding windows
 
