@@ -188,7 +188,7 @@ def log_redelivery_report(app_log: DataFrame) -> DataFrame:
     with_day = app_log.select("log_id", "line", utc_date(F.col("arrived")).alias("arrival_date"))
     lines = with_day.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("lines"))
     firsts = (
-        with_day.groupBy("line")
+        with_day.groupBy(F.sha2("line", 256).alias("digest"))
         .agg(F.min_by("arrival_date", "log_id").alias("arrival_date"))
         .groupBy("arrival_date")
         .agg(F.count(F.lit(1)).alias("firsts"))

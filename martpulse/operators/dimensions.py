@@ -199,9 +199,9 @@ def missing_dimension_keys(
 
     def misses(name: str, facts: DataFrame, ref: str, dim: DataFrame, key: str = "id") -> DataFrame:
         keys = dim.select(F.col(key).alias("_k"))
-        missing = facts.select(F.col(ref).alias("_k")).where(F.col("_k").isNotNull()).join(keys, "_k", "left_anti")
-        per_key = missing.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
-        return per_key.agg(
+        per_key = facts.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+        missing = per_key.join(keys, "_k", "left_anti")  # counted first, so a hot key is one row here
+        return missing.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_keys"),
         ).select(F.lit(name).alias("reference"), "rows", "distinct_keys")

@@ -126,7 +126,7 @@ def feed_redelivery_report(db_feed: DataFrame) -> DataFrame:
     per_body = (
         parse_feed(db_feed)
         .where(F.col("reason").isNull())
-        .groupBy(J.text(F.col("_v"), "$.table").alias("table_name"), "body")
+        .groupBy(J.text(F.col("_v"), "$.table").alias("table_name"), F.sha2("body", 256).alias("digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return (

@@ -222,9 +222,9 @@ def feed_order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def table_snapshot_read(spark: SparkSession, data_dir: str, slices: int = 8, lower: int = 0,
-                        upper: int = 1_000_000) -> DataFrame:
-    """The order table read in ``slices`` parallel id ranges, every row exactly once."""
+def table_snapshot_read(spark: SparkSession, data_dir: str, slices: int = 8, lower: int | None = None,
+                        upper: int | None = None) -> DataFrame:
+    """The order table read in ``slices`` parallel ranges of its ids (or from ``lower`` to ``upper``), every row exactly once."""
     path = os.path.join(data_dir, "order_info.parquet")
     return read_parquet_in_slices(spark, path, "id", lower, upper, slices).select(
         "id", "user_id", "order_status", "final_total_amount", "create_time"

@@ -59,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting names storage every executor can reach. Only
     when neither the setting nor the context's checkpoint folder is set (a
     local run or a test) is a fresh local folder made and given to the
-    context, so later calls reuse it.
+    context, so later calls reuse it. A cluster without the setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -69,6 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
     root = tempfile.mkdtemp(prefix="martpulse-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

@@ -10,6 +10,7 @@ filter is pushed down to the row-group statistics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martpulse.session import prepare
 
@@ -28,11 +29,15 @@ def id_slices(column: str, lower: int, upper: int, slices: int) -> list[str]:
     return preds
 
 
-def read_parquet_in_slices(spark: SparkSession, path: str, column: str, lower: int, upper: int,
+def read_parquet_in_slices(spark: SparkSession, path: str, column: str, lower: int | None, upper: int | None,
                            slices: int) -> DataFrame:
-    """A Parquet table read as a union of id-range slices."""
+    """A Parquet table read as a union of id-range slices; a bound that is None is taken from the table."""
     prepare(spark)
     base = spark.read.parquet(path)
+    if lower is None or upper is None:
+        least, most = base.agg(F.min(column), F.max(column)).first()
+        lower = (least or 0) if lower is None else lower
+        upper = (most or 0) if upper is None else upper
     parts = [base.where(p) for p in id_slices(column, lower, upper, slices)]
     out = parts[0]
     for p in parts[1:]:
