@@ -79,6 +79,12 @@ def dimension_images(ods: DataFrame, dim: Dimension) -> DataFrame:
     return ods.where(F.col("topic") == dim.topic).select(*cols, "op_type", "commit_time", "seq")
 
 
+def latest_images(images: DataFrame, dim: Dimension) -> DataFrame:
+    """The last of the images of each key, with the same columns; all that ``apply_changes`` needs of them."""
+    last = F.max_by(F.struct(*dim.columns, "op_type", "commit_time", "seq"), F.struct("commit_time", "seq"))
+    return images.where(F.col(dim.key).isNotNull()).groupBy(dim.key).agg(last.alias("r")).select(dim.key, "r.*")
+
+
 def apply_changes(snapshot: DataFrame, images: DataFrame, dim: Dimension, remove_deleted: bool = False) -> DataFrame:
     """The current table: the latest of snapshot row and images per key.
 

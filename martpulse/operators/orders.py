@@ -17,7 +17,7 @@ partitioning of the join of lines to orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -222,7 +222,7 @@ def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key:
              line_key: str = "order_detail_id", paid: str = "final_total_amount",
              total: str = "original_total_amount", price: str = "sku_price", qty: str = "sku_num",
              hot_lines: int = HOT_ORDER_LINES, split_parts: int | None = None,
-             raw_lines: DataFrame | None = None) -> DataFrame:
+             raw_lines: DataFrame | None = None, carried: DataFrame | None = None) -> DataFrame:
     """Adds ``final_detail_amount`` to lines joined with their order's amounts.
 
     ``remainder=True`` applies the remainder rule over lines by ascending
@@ -233,6 +233,8 @@ def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key:
     tasks instead (``_split_prefix_sums``), so one huge order cannot hold a
     task for a large share of the data. ``raw_lines`` are the lines before any
     join, with ``order_key``: counting those spares running the joins twice.
+    ``carried`` are the ``order_sums`` of lines allocated earlier: these come
+    before all lines here.
     """
     cols = lines_with_order.columns
     priced = _cents_columns(lines_with_order, paid, total, price, qty)
@@ -247,10 +249,25 @@ def allocate(lines_with_order: DataFrame, remainder: bool = True, *, order_key:
         normal = _prefix_sums(priced.join(lookup_side(hot), order_key, "left_anti"), [order_key], line_key)
         large = _split_prefix_sums(priced.join(lookup_side(hot), order_key, "left_semi"), order_key, line_key, parts)
         both = normal.unionByName(large)
+    if carried is not None:
+        both = both.join(carried.select(F.col(order_key), "gross", "proportional", "free"), order_key, "left")
+        for sum_, earlier in (("_s", "gross"), ("_ep", "proportional"), ("_ef", "free")):
+            both = both.withColumn(sum_, F.coalesce(sum_, F.lit(0)) + F.coalesce(earlier, F.lit(0)))
     share = _share(F.col("_s"), F.col("_ep"), F.col("_ef"))
     return both.withColumn("final_detail_amount", from_cents(share)).select(*cols, "final_detail_amount")
 
 
+def order_sums(lines_with_order: DataFrame, *further: Column, order_key: str = "order_id",
+               paid: str = "final_total_amount", total: str = "original_total_amount", price: str = "sku_price",
+               qty: str = "sku_num") -> DataFrame:
+    """What ``allocate`` must know of an order's earlier lines: their gross, their proportional shares (both in cents) and
+    the number of free ones. Sums of several sets of lines add up. ``further`` are more aggregates per order."""
+    return _cents_columns(lines_with_order, paid, total, price, qty).groupBy(order_key).agg(
+        F.coalesce(F.sum("_g"), F.lit(0)).cast("decimal(38,0)").alias("gross"),
+        F.coalesce(F.sum("_p"), F.lit(0)).cast("decimal(38,0)").alias("proportional"),
+        F.count_if(F.col("_g") == 0).alias("free"), *further)
+
+
 def lines_with_orders(order_info: DataFrame, order_detail: DataFrame, order_columns: tuple[str, ...] = (),
                       line_columns: tuple[str, ...] = ()) -> DataFrame:
     """Lines joined to their orders (inner): line id, order id, price, quantity, the order's amounts and further columns."""

@@ -91,19 +91,20 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
     Earlier versions stay for readers that are still at them.
     """
-    version = _last_version(df.sparkSession, path)
+    version = last_batch(df.sparkSession, path)
     write_batch(df, path, 0 if version is None else version + 1, partition_by)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The last finished version of a table written by ``replace_table``; None before the first."""
-    version = _last_version(spark, path)
+    version = last_batch(spark, path)
     if version is None:
         return None
     return read_batches(spark, path, keep_batch=True).where(F.col(BATCH) == version).drop(BATCH)
 
 
-def _last_version(spark: SparkSession, path: str) -> int | None:
+def last_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest number of a finished batch of the table at ``path``; None before the first."""
     files, marks = _side_file(spark, path, "*.done")
     found = files.globStatus(marks) or []
     return max((int(f.getPath().getName().removesuffix(".done")) for f in found), default=None)

@@ -6,27 +6,33 @@ topics that folder is also the dimension's change log: a dimension table is
 merge-on-read -- its database copy plus the logged images, resolved to the
 latest image per key when read (``DimensionStore``). Readers therefore see
 every upsert as soon as its micro-batch commits, no full table is rewritten
-per batch, and ``compact`` folds the log into a new base copy when it grows.
+per batch. Every ``FOLD_EVERY`` micro-batches the router folds the log into one
+image per key, so a read costs the distinct keys and the latest batches.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martpulse.operators import dimensions as dims
 from martpulse.operators import feed
+from martpulse.operators.lookup import lookup_side
 from martpulse.session import job_dir
-from martpulse.sources.sinks import publish, read_batches, write_batch
+from martpulse.sources.sinks import BATCH, last_batch, publish, read_batches, read_current, write_batch
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches
 
 
-def start_ods_route(feed_stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+#: Micro-batches of the router after which the dimensions' change logs are folded.
+FOLD_EVERY = 100
+
+
+def start_ods_route(feed_stream: DataFrame, root: str, available_now: bool = True,
+                    fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Decode each message, quarantine bad bodies and publish row images to their ODS topics.
 
     Outputs under ``root``: ``ods`` (``seq, arrived, op_type, commit_time,
@@ -44,18 +50,23 @@ def start_ods_route(feed_stream: DataFrame, root: str, available_now: bool = Tru
                 "seq", "arrived", "topic", "op_type", "commit_time", "row_id", "data"
             )
             publish(routed, ods_path, batch_id)
+            if (batch_id + 1) % fold_every == 0:
+                fold_changes(batch.sparkSession, root, batch_id)
         finally:
             parsed.unpersist()
 
     return start_batches(feed_stream, handle, checkpoint_of(root), "ods_route", available_now)
 
 
-def read_ods(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
-    """Published ODS rows with the row image parsed again as ``_data``."""
-    rows = read_batches(spark, os.path.join(root, "ods"))
+def read_ods(spark: SparkSession, root: str, topics: list[str] | None = None, after: int | None = None) -> DataFrame:
+    """Published ODS rows, of batches later than ``after`` if given, with the row image parsed again as ``_data``."""
+    rows = read_batches(spark, os.path.join(root, "ods"), keep_batch=True)
     if rows is None:
         schema = "seq bigint, arrived timestamp, topic string, op_type string, commit_time timestamp, row_id bigint, data string"
-        rows = spark.createDataFrame([], schema)
+        rows = spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    if after is not None:
+        rows = rows.where(F.col(BATCH) > after)
+    rows = rows.drop(BATCH)
     if topics is not None:
         rows = rows.where(F.col("topic").isin(topics))
     return rows.withColumn("_data", F.try_parse_json(F.col("data")))
@@ -74,6 +85,20 @@ def ods_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ods(spark, root).select(*feed.ODS_COLUMNS)
 
 
+def _change_log(spark: SparkSession, root: str, dim: dims.Dimension) -> DataFrame:
+    """The published images of ``dim``: those folded into one per key, and all of later batches."""
+    folded = os.path.join(root, "folded", dim.table)
+    through = last_batch(spark, folded)
+    images = dims.dimension_images(read_ods(spark, root, [dim.topic], after=through), dim)
+    return images if through is None else images.unionByName(read_current(spark, folded))
+
+
+def fold_changes(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Keep one image per key of all published up to micro-batch ``batch_id``; later reads of the dimensions start from there."""
+    for dim in dims.DIMENSIONS.values():
+        write_batch(dims.latest_images(_change_log(spark, root, dim), dim), os.path.join(root, "folded", dim.table), batch_id)
+
+
 class DimensionStore:
     """Current dimension tables: database copies in ``data_dir`` plus the ODS image log in ``ods_root``.
 
@@ -82,42 +107,41 @@ class DimensionStore:
     sees the dimensions as committed before it, and resolves each one once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, ods_root: str, base_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, ods_root: str):
         self.spark = spark
         self.data_dir = data_dir
         self.ods_root = ods_root
-        self.base_dir = base_dir
         self._resolved: dict[str, DataFrame] = {}
+        self._partial: list[DataFrame] = []
 
     def refresh(self) -> None:
         """Forget resolved tables, so the next reads see newly committed images."""
-        for df in self._resolved.values():
+        for df in [*self._resolved.values(), *self._partial]:
             df.unpersist()
         self._resolved.clear()
+        self._partial.clear()
 
     def _keep(self, name: str, build) -> DataFrame:
         if name not in self._resolved:
             self._resolved[name] = build().persist()
         return self._resolved[name]
 
-    def _base(self, dim: dims.Dimension) -> DataFrame:
-        if self.base_dir:
-            compacted = os.path.join(self.base_dir, dim.table)
-            try:
-                return self.spark.read.parquet(compacted)
-            except AnalysisException:
-                pass
-        return read_table(self.spark, self.data_dir, dim.table)
+    def _resolve(self, dim: dims.Dimension, remove_deleted: bool = False, of: DataFrame | None = None) -> DataFrame:
+        base, images = read_table(self.spark, self.data_dir, dim.table), _change_log(self.spark, self.ods_root, dim)
+        if of is not None:
+            wanted = lookup_side(of.toDF(dim.key).distinct())
+            base, images = (df.join(wanted, dim.key, "left_semi") for df in (base, images))
+        return dims.apply_changes(base, images, dim, remove_deleted)
 
     def table(self, dim: dims.Dimension, remove_deleted: bool = False) -> DataFrame:
-        def build():
-            images = dims.dimension_images(read_ods(self.spark, self.ods_root, [dim.topic]), dim)
-            return dims.apply_changes(self._base(dim), images, dim, remove_deleted)
+        return self._keep(f"{dim.table}:{remove_deleted}", lambda: self._resolve(dim, remove_deleted))
 
-        return self._keep(f"{dim.table}:{remove_deleted}", build)
-
-    def user(self, as_of: str = dims.DEFAULT_AS_OF) -> DataFrame:
-        return self._keep(f"user:{as_of}", lambda: dims.with_user_labels(self.table(dims.USER), as_of))
+    def user(self, as_of: str = dims.DEFAULT_AS_OF, of: DataFrame | None = None) -> DataFrame:
+        """Users with their labels: all, or only those whose ids are in the one column of ``of``."""
+        if of is None:
+            return self._keep(f"user:{as_of}", lambda: dims.with_user_labels(self.table(dims.USER), as_of))
+        self._partial.append(dims.with_user_labels(self._resolve(dims.USER, of=of), as_of).persist())
+        return self._partial[-1]
 
     def sku(self) -> DataFrame:
         """SKUs with the names of their current category, product family and brand."""
@@ -125,15 +149,6 @@ class DimensionStore:
             self.table(dims.SKU), self.table(dims.CATEGORY3), self.table(dims.SPU), self.table(dims.TRADEMARK)
         ).select(*dims.SKU_COLUMNS))
 
-    def compact(self, dim: dims.Dimension, target_dir: str) -> str:
-        """Write the current table of ``dim`` as a new base copy under ``target_dir``."""
-        current = self.table(dim)
-        if dim.key != dim.output_key:
-            current = current.withColumnRenamed(dim.output_key, dim.key)
-        path = os.path.join(target_dir, dim.table)
-        current.write.mode("errorifexists").parquet(path)
-        return path
-
 
 def dimension_job(spark: SparkSession, data_dir: str, dim: dims.Dimension, as_of: str = dims.DEFAULT_AS_OF) -> DataFrame:
     """Run the router as a stream and return the current table of ``dim``."""

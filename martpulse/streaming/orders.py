@@ -27,7 +27,6 @@ from martpulse.sources.sinks import (
     batch_schema, declare_table, insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
 )
 from martpulse.sources.tables import read_table, spread, stream_table
-from martpulse.streaming.allocation import STATE_SCHEMA, allocate_in_arrival_order
 from martpulse.streaming.feed import DimensionStore, run_ods_route
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches, stream_files
 
@@ -105,7 +104,7 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
                 F.when(F.col("_new"), F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
             )
             enriched = orders.enrich_orders(
-                flagged, store.table(PROVINCE), store.user(as_of), as_of,
+                flagged, store.table(PROVINCE), store.user(as_of, of=batch_users), as_of,
             ).select(*DWD_ORDER_COLUMNS, "seq", "arrived").persist()
             write_batch(enriched, table, batch_id)
             message = orders.encode_json(enriched.select(*DWD_ORDER_COLUMNS))
@@ -194,50 +193,57 @@ def cache_pairs(orders_stream: DataFrame, lines_stream: DataFrame, seconds: int
     return o.join(l, cond).withColumnRenamed("o_id", "order_id")
 
 
-ALLOCATION_BUCKETS = 256
+#: Lines of an order lie up to 600 s on either side of it, so sums of its earlier lines are needed for twice that time.
+CARRY_SECONDS = 2 * pairing.CACHE_SECONDS
 
 
-def _allocated(pairs: DataFrame, out_columns: list[str], buckets: int = ALLOCATION_BUCKETS) -> DataFrame:
-    """Adds ``final_detail_amount`` per line with state carried across micro-batches.
+def _share_out(pairs: DataFrame, sums: str, batch_id: int) -> DataFrame:
+    """Adds ``final_detail_amount`` to a micro-batch of paired lines, which follow those of earlier batches.
 
-    State is kept per hash bucket of the order id (see
-    ``martpulse.streaming.allocation``); each bucket holds the running sums
-    of its open orders.
+    The table ``sums`` holds what each batch's lines added up to per order,
+    partitioned by day of arrival. Only rows of the last ``CARRY_SECONDS`` are
+    read. This batch's own sums are added; a replay reads only earlier ones and
+    so gives the same shares.
     """
-    keep = pairs.drop("o_arrived", "l_order_id").withColumn(
-        "_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets))
-    )
-    out_schema = keep.select(*out_columns).schema.add("final_detail_amount", "decimal(18,2)")
-    fn = allocate_in_arrival_order(
-        "order_id", "l_arrived", "order_detail_id", "final_total_amount", "original_total_amount", "sku_price",
-        "sku_num", out_columns + ["final_detail_amount"],
-    )
-    return keep.groupBy("_bucket").applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append", "EventTimeTimeout")
+    carried = read_batches(pairs.sparkSession, sums, before=batch_id)
+    first = pairs.agg(F.min(F.unix_micros("l_arrived"))).first()[0]
+    if carried is not None and first is not None:
+        since = F.timestamp_micros(F.lit(first - CARRY_SECONDS * 1_000_000))
+        carried = carried.where((F.col("day") >= utc_date(since)) & (F.col("arrived") >= since)).groupBy("order_id").agg(
+            *(F.sum(c).alias(c) for c in ("gross", "proportional", "free")))
+    own = orders.order_sums(pairs, F.max("l_arrived").alias("arrived")).withColumn("day", utc_date(F.col("arrived")))
+    write_batch(own, sums, batch_id, ("day",))
+    return orders.allocate(pairs, carried=carried)
+
+
+def _with_share(pairs: DataFrame, columns: tuple[str, ...]) -> StructType:
+    return pairs.withColumn("final_detail_amount", F.lit(None).cast("decimal(18,2)")).select(*columns).schema
 
 
 def start_wide_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
                    available_now: bool = True) -> StreamingQuery:
     """Join orders and lines in the sliding window, allocate payments, write and publish the wide rows.
 
-    The join emits each (order, line) pair once; allocation state per order
-    expires 600 s after its last line; the wide table is partitioned by
+    The join emits each (order, line) pair once; each micro-batch continues
+    the running sums of the orders it meets; the wide table is partitioned by
     ``dt`` and written per micro-batch idempotently.
     """
     table = os.path.join(root, "order_wide")
     topics = os.path.join(root, "topics")
-    wide_cols = [c for c in orders.ORDER_WIDE_COLUMNS if c != "final_detail_amount"]
-    allocated = _allocated(window_pairs(orders_stream, lines_stream), wide_cols + ["l_arrived"])
-    declare_table(allocated.sparkSession, table, allocated.select(*orders.ORDER_WIDE_COLUMNS).schema)
+    pairs = window_pairs(orders_stream, lines_stream)
+    declare_table(pairs.sparkSession, table, _with_share(pairs, orders.ORDER_WIDE_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*orders.ORDER_WIDE_COLUMNS).persist()
+        batch = batch.persist()
+        rows = _share_out(batch, os.path.join(root, "order_wide_sums"), batch_id).select(*orders.ORDER_WIDE_COLUMNS).persist()
         try:
             write_batch(rows, table, batch_id, ("dt",))
             publish(orders.encode_json(rows, "order_detail_id"), topics, batch_id, WIDE_TOPIC)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
-    return start_batches(allocated, handle, checkpoint_of(root, "order_wide"), "order_wide_stream", available_now)
+    return start_batches(pairs, handle, checkpoint_of(root, "order_wide"), "order_wide_stream", available_now)
 
 
 def start_cache_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str, preview_rows: int = 1000,
@@ -270,14 +276,19 @@ def start_allocate_job(orders_stream: DataFrame, lines_stream: DataFrame, root:
                        available_now: bool = True) -> StreamingQuery:
     """Allocate payments over lines paired by the 600-second join, carrying sums across batches."""
     table = os.path.join(root, "allocated")
-    cols = ["order_detail_id", "l_arrived", "final_total_amount", "original_total_amount", "sku_price", "sku_num"]
-    allocated = _allocated(cache_pairs(orders_stream, lines_stream), ["order_id"] + cols)
-    declare_table(allocated.sparkSession, table, allocated.select("order_id", "order_detail_id", "final_detail_amount").schema)
+    columns = ("order_id", "order_detail_id", "final_detail_amount")
+    pairs = cache_pairs(orders_stream, lines_stream).select(
+        "order_id", "order_detail_id", "l_arrived", "final_total_amount", "original_total_amount", "sku_price", "sku_num")
+    declare_table(pairs.sparkSession, table, _with_share(pairs, columns))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("order_id", "order_detail_id", "final_detail_amount"), table, batch_id)
+        batch = batch.persist()
+        try:
+            write_batch(_share_out(batch, os.path.join(root, "allocated_sums"), batch_id).select(*columns), table, batch_id)
+        finally:
+            batch.unpersist()
 
-    return start_batches(allocated, handle, checkpoint_of(root, "allocate_stream"), "allocate_stream", available_now)
+    return start_batches(pairs, handle, checkpoint_of(root, "allocate_stream"), "allocate_stream", available_now)
 
 
 def start_brand_job(wide_stream: DataFrame, root: str, available_now: bool = True,

@@ -161,3 +161,19 @@ def group_lists(items, key):
     for x in items:
         out[key(x)].append(x)
     return out
+
+
+def shares(paid: int, total: int, grosses: list[int]) -> list[int | None]:
+    """The shares in cents of an order's lines, one line after another: the one that completes the order takes what is left."""
+    out, running, given = [], 0, 0
+    for gross in grosses:
+        running += gross
+        if total == 0:
+            share = None if gross else paid - given
+        elif gross > 0 and running == total:
+            share = paid - given
+        else:
+            share = (2 * paid * gross + total) // (2 * total)
+        given += share or 0
+        out.append(share)
+    return out

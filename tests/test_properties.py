@@ -1,13 +1,18 @@
-"""Property tests of the pure helpers: id slicing and the cents allocation rule."""
+"""Property tests: id slicing, and the allocation rule over lines that arrive in batches."""
 
 from __future__ import annotations
 
+import random
+from decimal import Decimal
+
 import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from martpulse.operators import orders
 from martpulse.sources.snapshot import id_slices
-from martpulse.streaming.allocation import next_share
+from tests import bruteforce as bf
 
 
 def _slice_counts(preds: list[str], values: list) -> list[int]:
@@ -30,36 +35,28 @@ def test_every_id_falls_in_exactly_one_slice(lower, span, slices, values):
     assert all(n == 1 for n in _slice_counts(preds, values))
 
 
-@settings(max_examples=300, deadline=None)
-@given(
-    grosses=st.lists(st.integers(0, 10**6), min_size=1, max_size=12),
-    paid=st.integers(0, 10**8),
-    drop_last=st.booleans(),
-)
-def test_complete_orders_add_up_and_others_stay_proportional(grosses, paid, drop_last):
-    total = sum(grosses)
-    seen = grosses[:-1] if drop_last and len(grosses) > 1 else grosses
-    running, shared, shares = 0, 0, []
-    for g in seen:
-        running += g
-        s = next_share(paid, total, g, running, shared)
-        if s is not None:
-            shared += s
-        shares.append(s)
-    complete = sum(seen) == total and any(g > 0 for g in seen)
-    if total > 0 and complete:
-        assert sum(shares) == paid
-    if total > 0:
-        for g, s, upto in zip(seen, shares, _prefix(seen)):
-            if not (g > 0 and upto == total):
-                assert s == (2 * paid * g + total) // (2 * total)
-    if total == 0:
-        assert shares[0] == paid and all(s == 0 for s in shares[1:])
-
-
-def _prefix(values):
-    out, acc = [], 0
-    for v in values:
-        acc += v
-        out.append(acc)
-    return out
+def test_shares_over_batches_follow_the_rule_line_by_line(spark):
+    """Made-up orders whose lines come in up to three batches, each knowing only the sums of those before it."""
+    rng, want, lines = random.Random(7), {}, []
+    for order in range(400):
+        grosses = [rng.choice([0, 1, rng.randrange(10**6)]) for _ in range(rng.randint(1, 12))]
+        if order % 20 == 0:
+            grosses = [0] * len(grosses)
+        paid, total = rng.randrange(10**8), sum(grosses)
+        seen = grosses[:-1] if order % 3 == 0 and len(grosses) > 1 else grosses
+        batches = sorted(rng.randrange(3) for _ in seen)
+        money = lambda c: Decimal(c).scaleb(-2)
+        for k, (gross, share, batch) in enumerate(zip(seen, bf.shares(paid, total, seen), batches, strict=True)):
+            want[order * 100 + k] = None if share is None else money(share)
+            lines.append((order, order * 100 + k, batch, money(paid), money(total), money(gross), 1))
+        own = [want[order * 100 + k] for k in range(len(seen))]
+        if sum(seen) == total:
+            assert sum(own) == money(paid)
+    df = spark.createDataFrame(lines, "order_id bigint, order_detail_id bigint, batch int, final_total_amount decimal(18,2), "
+                                      "original_total_amount decimal(18,2), sku_price decimal(18,2), sku_num bigint")
+    got = {}
+    for batch in range(3):
+        earlier = df.where(F.col("batch") < batch)
+        shared = orders.allocate(df.where(F.col("batch") == batch), carried=orders.order_sums(earlier) if batch else None)
+        got |= {r["order_detail_id"]: r["final_detail_amount"] for r in shared.collect()}
+    assert got == want

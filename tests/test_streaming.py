@@ -12,11 +12,10 @@ import pytest
 
 from martpulse.operators import feed as feed_ops
 from martpulse.plans import activity, feed
-from martpulse.sources.sinks import read_batches, write_batch
+from martpulse.sources.sinks import last_batch, read_batches, write_batch
 from martpulse.streaming import feed as feed_jobs
 from martpulse.streaming import logs as log_jobs
 from martpulse.streaming import orders as order_jobs
-from martpulse.streaming.allocation import next_share
 from martpulse.streaming.runtime import await_done, stream_files
 from tests import bruteforce as bf
 
@@ -41,6 +40,10 @@ def _chunks(src: str, name: str, key: str, parts: int, write_now: int | None = N
     return folder, (lambda: write(now, parts))
 
 
+def assert_same(got, want):
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def _stream(spark, folder, name):
     schema = spark.read.parquet(os.path.join(folder, f"{name}-000.parquet")).schema
     return stream_files(spark, folder, schema, glob=f"{name}-*.parquet", max_files_per_trigger=1)
@@ -94,8 +97,20 @@ def test_ods_and_dimensions_stream_match_batch(spark, sf001, tmp_path):
     store = feed_jobs.DimensionStore(spark, sf001, root)
     for streamed, batch in ((store.sku(), dim_plans.dim_sku(spark, sf001)), (store.user(), dim_plans.dim_user(spark, sf001))):
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    compacted = store.compact(feed_jobs.dims.TRADEMARK, str(tmp_path / "base"))
-    assert spark.read.parquet(compacted).count() == store.table(feed_jobs.dims.TRADEMARK).count()
+    some = store.user().where("id % 7 = 3")
+    assert_same(store.user(of=some.select("id")), some)
+
+
+def test_folded_change_logs_give_the_same_dimensions(spark, sf001, tmp_path):
+    chunks, _ = _chunks(os.path.join(sf001, "db_feed.parquet"), "db_feed", "seq", 3)
+    plain, folded = str(tmp_path / "plain"), str(tmp_path / "folded")
+    await_done(feed_jobs.start_ods_route(_stream(spark, chunks, "db_feed"), plain))
+    await_done(feed_jobs.start_ods_route(_stream(spark, chunks, "db_feed"), folded, fold_every=2))
+    assert last_batch(spark, os.path.join(folded, "folded", "user_info")) == 1  # the third batch is read from the log
+    stores = [feed_jobs.DimensionStore(spark, sf001, root) for root in (plain, folded)]
+    for dim in feed_jobs.dims.DIMENSIONS.values():
+        for remove_deleted in (False, True):
+            assert_same(*(s.table(dim, remove_deleted) for s in stores))
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +163,7 @@ def test_wide_stream_pairs_and_shares(spark, sf001, order_layers):
         for r in rows:
             g = r.sku_price * r.sku_num
             if o > 0 and not (gross == o and g > 0):
-                share = next_share(int(f * 100), int(o * 100), int(g * 100), -1, 0)
+                share = (2 * int(f * 100) * int(g * 100) + int(o * 100)) // (2 * int(o * 100))
                 assert r.final_detail_amount == Decimal(share).scaleb(-2)
 
 
@@ -172,15 +187,15 @@ def test_brand_totals_add_up(spark, order_layers):
     assert len(stats) == len({(r.batch_id, r.tm_id, r.tm_name) for r in stats})
 
 
-def test_allocation_state_function_over_batches():
-    # The remainder case of three equal lines arriving one per batch.
-    f, o, shared, gross, out = 2000, 3000, 0, 0, []
-    for g in (1000, 1000, 1000):
-        gross += g
-        s = next_share(f, o, g, gross, shared)
-        shared += s
-        out.append(s)
-    assert out == [667, 667, 666]
+def test_allocation_carries_sums_over_batches(spark, tmp_path):
+    """Three equal lines of a made-up order, one in each batch; the last batch comes twice, as after a failure."""
+    sums, out = str(tmp_path / "sums"), []
+    for batch in (0, 1, 2, 2):
+        pair = spark.range(1).selectExpr(
+            "1L order_id", f"{batch}L order_detail_id", "20.00BD final_total_amount", "30.00BD original_total_amount",
+            "10.00BD sku_price", "1L sku_num", f"timestamp'2024-05-28 23:55:00' + interval {9 * batch} minutes l_arrived")
+        out.append(order_jobs._share_out(pair, sums, batch).first()["final_detail_amount"])
+    assert out == [Decimal("6.67"), Decimal("6.67"), Decimal("6.66"), Decimal("6.66")]
 
 
 def _forget_last_commit(checkpoint: str) -> int:
