@@ -22,28 +22,34 @@ from martpulse.llm import text as tx
 #: Consecutive words that count as a copied passage.
 WINDOW = 10
 #: Bytes of benchmark text that one pass over the documents looks for; bounds what is sent to the tasks.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: A document position is indexed if its next so many words begin some benchmark passage.
 SEED = 4
 _SEED_BITS = 22
 
 
 class Passages:
-    """The distinct passages of a block of benchmark items, as rows of word hashes padded with 0."""
+    """The distinct passages of a block of benchmark items, as rows of word hashes padded with 0, in order.
+
+    The items of passage ``k`` are ``names[i]`` for ``i`` in ``owners[cuts[k]:cuts[k + 1]]``.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.window = window
-        owners: dict[bytes, set[str]] = {}
-        for item, words in zip((i for i, _ in items), _item_words([t for _, t in items]), strict=True):
-            size = min(window, len(words))
-            for k in range(len(words) - size + 1 if size else 0):
-                owners.setdefault(words[k:k + size].tobytes(), set()).add(item)
-        keys = sorted(owners)
-        self.items = [sorted(owners[k]) for k in keys]
-        self.sizes = np.array([len(k) // 8 for k in keys], np.int64)
-        self.words = np.zeros((len(keys), window), np.uint64)
-        for row, key in enumerate(keys):
-            self.words[row, :len(key) // 8] = np.frombuffer(key, np.uint64)
+        self.window, self.names = window, [name for name, _ in items]
+        passages, owners = [np.zeros((0, window), np.uint64)], [np.zeros(0, np.int32)]
+        for item, words in enumerate(_item_words([text for _, text in items])):
+            if 0 < len(words) < window:
+                words = np.append(words, np.zeros(window - len(words), np.uint64))
+            if len(words):
+                passages.append(np.lib.stride_tricks.sliding_window_view(words, window))
+                owners.append(np.full(len(passages[-1]), item, np.int32))
+        words, self.owners = np.concatenate(passages), np.concatenate(owners)
+        order = np.lexsort(words.T[::-1])
+        words, self.owners = words[order], self.owners[order]
+        first = np.ones(len(words), bool)
+        first[1:] = (words[1:] != words[:-1]).any(1)
+        self.words, self.cuts = words[first], np.append(np.flatnonzero(first), len(words))
+        self.sizes = np.count_nonzero(self.words, axis=1)
         self.seeds = {}
         for size in {min(SEED, n) for n in self.sizes.tolist()}:
             own = self.words[np.minimum(self.sizes, SEED) == size]
@@ -51,6 +57,10 @@ class Passages:
             table[_slots(_prefix(own, size))] = True
             self.seeds[size] = table
 
+    def items(self, passages: set[int]) -> list[str]:
+        """The sorted ids of the items that have any of ``passages``."""
+        return sorted({self.names[i] for k in passages for i in self.owners[self.cuts[k]:self.cuts[k + 1]].tolist()})
+
 
 def _prefix(words: np.ndarray, size: int) -> np.ndarray:
     return tx.window_hash(words[:, :size].reshape(-1), size)[::size] if len(words) else np.zeros(0, np.uint64)
@@ -144,7 +154,7 @@ def find(texts: pa.Array, passages: Passages) -> dict[str, pa.Array]:
     stretches: list[list[dict]] = [[] for _ in range(len(texts))]
     items: list[list[str]] = [[] for _ in range(len(texts))]
     for row, (found, queries) in hits.items():
-        items[row] = sorted(set().union(*(passages.items[q] for q in queries)))
+        items[row] = passages.items(queries)
         for start, end in sorted(found):
             if stretches[row] and start <= stretches[row][-1]["end"]:
                 stretches[row][-1]["end"] = max(end, stretches[row][-1]["end"])

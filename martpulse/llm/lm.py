@@ -28,6 +28,10 @@ from martpulse.llm import text as tx
 ORDER = 2
 #: Weight of the shorter context's probability, in counts of the longer context.
 SMOOTHING = 100.0
+#: Text that a chunk holds on average at most; a task needs about ten times as much memory.
+CHUNK_BYTES = 128 << 20
+#: Chunks' worth of text whose n-grams one range of hashes takes; each n-gram comes once from a chunk.
+RANGE_CHUNKS = 4
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 
@@ -154,7 +158,8 @@ def _score(docs: pa.Table, answers: pa.Table, order: int, smoothing: float) -> p
     })
 
 
-def score(docs: DataFrame, train: Column, keep: list[str], *, order: int = ORDER, smoothing: float = SMOOTHING) -> DataFrame:
+def score(docs: DataFrame, train: Column, keep: list[str], *, order: int = ORDER, smoothing: float = SMOOTHING,
+          chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Score each text of ``docs`` by a model of those where ``train`` is true.
 
     Tokens are words with A-Z lower-cased, then one end. Returns ``row`` (the
@@ -163,9 +168,11 @@ def score(docs: DataFrame, train: Column, keep: list[str], *, order: int = ORDER
     once more than seen) and score (log10 probability by the automaton). A null
     text is empty and has the end alone. Equal texts get equal scores.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = 2 * buckets  # a chunk is what a task holds at once
     text = docs["text"].cast("string")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text).cast("bigint"))).first()[0] or 0
+    chunks = max(2 * partitions, -(-size // chunk_bytes))
+    buckets = max(partitions, -(-size // (RANGE_CHUNKS * chunk_bytes)))
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     dealt = docs.select(
         F.pmod(F.xxhash64(*(docs[c] for c in keep), text), F.lit(chunks)).cast("int").alias("chunk"), row, text.alias("text"),

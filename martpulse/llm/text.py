@@ -138,7 +138,12 @@ def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive ``bounds``; 0 where they are equal."""
-    running = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    if values.dtype.kind == "f":  # each on its own, so that equal stretches have equal sums
+        total, some = np.zeros(len(bounds) - 1), bounds[1:] > bounds[:-1]
+        if some.any():
+            total[some] = np.add.reduceat(values[:bounds[-1]], bounds[:-1][some])
+        return total
+    running = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=running[1:])
     return running[bounds[1:]] - running[bounds[:-1]]
 
