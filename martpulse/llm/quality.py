@@ -25,7 +25,7 @@ EXACT_TO = 1e-4
 LEAST_WORDS = 40
 #: Largest distance of a text that is kept, for characters and for common words: a limit for very long texts, and what is
 #: added to it over the root of the number of words, as chance moves the histograms of short texts further.
-MAX_CHARACTERS, MAX_WORDS = (0.17, 1.0), (0.3, 3.0)
+MAX_CHARACTERS, MAX_WORDS = (0.15, 1.0), (0.2, 2.0)
 
 WINDOW = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
