@@ -4,6 +4,8 @@ The model has as many n-grams as the corpus, so no task can hold it. Documents
 are dealt into chunks. Each chunk asks for the counts of just the n-grams that
 occur in it: their hashes go, sorted and packed, to the tasks that add up each
 range of hashes over all chunks, and the totals come back in the same order.
+An n-gram of three or more words is asked for in a later turn, and only if other
+chunks have both its first and its last words too: else all of it is in the chunk.
 
 From them the chunk builds its part of a backoff automaton. A state is a
 context seen in training. It has an arc for each word seen after it, with the
@@ -25,11 +27,11 @@ from pyspark.sql.types import StructType
 from martpulse.llm import text as tx
 
 #: Words of the longest n-grams.
-ORDER = 2
+ORDER = 3
 #: Weight of the shorter context's probability, in counts of the longer context.
 SMOOTHING = 100.0
-#: Text that a chunk holds on average at most; a task needs about ten times as much memory.
-CHUNK_BYTES = 128 << 20
+#: Text that a chunk holds on average at most; a task needs at least twenty times as much memory.
+CHUNK_BYTES = 64 << 20
 #: Chunks' worth of text whose n-grams one range of hashes takes; each n-gram comes once from a chunk.
 RANGE_CHUNKS = 4
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
@@ -38,7 +40,7 @@ _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 class _Grams:
     """The n-grams of a chunk: of every size the sorted distinct hashes, and each token's place among them."""
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array, longest: int):
         tokens, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for _, data, bounds in tx.runs(texts):
             starts, ends = tx.spans(~tx.SPACE[data], bounds)
@@ -48,22 +50,37 @@ class _Grams:
         self.tokens, self.counts = np.concatenate(tokens), np.concatenate(counts)
         self.bounds = np.append(0, np.cumsum(self.counts))
         self.distinct, self.places = [], []
-        padded = np.insert(self.tokens, np.repeat(self.bounds[:-1], order - 1), _START)
-        at = np.arange(len(self.tokens)) + np.repeat(np.arange(1, len(self.counts) + 1) * (order - 1), self.counts)
-        for size in range(1, order + 1):
+        padded = np.insert(self.tokens, np.repeat(self.bounds[:-1], longest - 1), _START)
+        at = np.arange(len(self.tokens)) + np.repeat(np.arange(1, len(self.counts) + 1) * (longest - 1), self.counts)
+        for size in range(1, longest + 1):
             hashes = padded[at] if size == 1 else tx.window_hash(padded, size)[at - size + 1]
             distinct, places = np.unique(hashes, return_inverse=True)
             self.distinct.append(distinct)
             self.places.append(places.astype(np.int32))
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """Counts as bytes, in the smallest width that holds them all."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as bytes: the lowest byte of all, then the next, and so on, as the high ones compress well."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(len(values), 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpack(raw: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(raw, f"<u{len(raw) // count if count else 1}").astype(np.int64)
+def _unpack(raw: bytes) -> np.ndarray:
+    count = int.from_bytes(raw[:8], "little")
+    planes = np.frombuffer(pa.decompress(raw[8:], 8 * count, codec="zstd", asbytes=True) if count else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").reshape(count)
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Each text after its size, compressed: chunks of text make up much of what tasks exchange."""
+    codec = pa.Codec("zstd")
+    return pa.array([len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) if t else t for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _texts(table: pa.Table) -> pa.Array:
+    codec = pa.Codec("zstd")
+    read = lambda raw: codec.decompress(raw[8:], int.from_bytes(raw[:8], "little"), asbytes=True) if raw else raw
+    return pa.array(map(read, table.column("text").to_pylist()), pa.large_binary()).cast(pa.large_string())
 
 
 def _edges(buckets: int) -> np.ndarray:
@@ -80,43 +97,86 @@ class _Totals:
     distinct: int
 
 
-def _ask(table: pa.Table, order: int, buckets: int) -> pa.Table:
-    """A row for each range of hashes: the chunk's n-grams there, and how often its training texts have them."""
-    texts = table.column("text").combine_chunks()
-    grams, train = _Grams(texts, order), np.asarray(table.column("train").combine_chunks()).astype(bool)
+def _asked(grams: _Grams, size: int, shared: np.ndarray | None) -> np.ndarray:
+    """Which n-grams of a size the chunk asks for; ``shared`` marks those one word shorter that other chunks have too."""
+    if size <= 2:
+        return np.ones(len(grams.distinct[size - 1]), bool)
+    last = shared[grams.places[size - 2]]
+    first = np.append(True, last[:-1])
+    first[grams.bounds[:-1]] = True  # the start of a text
+    asked = np.zeros(len(grams.distinct[size - 1]), bool)
+    asked[grams.places[size - 1][first & last]] = True
+    return asked
+
+
+def _own(grams: _Grams, size: int, learned: np.ndarray) -> np.ndarray:
+    """How often the chunk's training texts have each of its n-grams of a size."""
+    return np.bincount(grams.places[size - 1][learned], minlength=len(grams.distinct[size - 1]))
+
+
+def _answered(grams: _Grams, learned: np.ndarray, parts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray | None]:
+    """Counts over all chunks by size, from the answers of each range, and which of the longest n-grams other chunks have too."""
+    counts, shared = [], None
+    for size in range(1, len(parts[0]) + 1):
+        asked, own = _asked(grams, size, shared), _own(grams, size, learned)
+        answer = np.concatenate([_unpack(p[size - 1]) for p in parts]).astype(np.int64)
+        shared = np.zeros(len(own), bool)
+        own[asked], shared[asked] = answer >> 1, answer & 1
+        counts.append(own)
+    return counts, shared
+
+
+def _ask(table: pa.Table, answers: pa.Table | None, order: int, buckets: int) -> pa.Table:
+    """A row for each range of hashes: the chunk's n-grams there, and how often its training texts have them.
+
+    The first turn asks for single words and pairs, each later one for n-grams a
+    word longer. Earlier answers go along and come back with the new ones.
+    """
+    earlier, distinct, shared = [[]] * buckets, [0] * buckets, None
+    if answers:
+        answers = answers.sort_by("bucket")
+        earlier, distinct = answers.column("totals").to_pylist(), answers.column("distinct").to_pylist()
+    sizes = [len(earlier[0]) + 1] if answers else range(1, min(order, 2) + 1)
+    grams, train = _Grams(_texts(table), sizes[-1]), np.asarray(table.column("train").combine_chunks()).astype(bool)
     learned = np.repeat(train, grams.counts)
+    if answers:
+        shared = _answered(grams, learned, earlier)[1]
     keys, counts = [], []
-    for distinct, places in zip(grams.distinct, grams.places, strict=True):
-        own = np.bincount(places[learned], minlength=len(distinct))
-        cuts = [0, *np.searchsorted(distinct, _edges(buckets)).tolist(), len(distinct)]
-        keys.append([distinct[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+    for size in sizes:
+        asked = _asked(grams, size, shared)
+        own, hashes = _own(grams, size, learned)[asked], grams.distinct[size - 1][asked]
+        cuts = [0, *np.searchsorted(hashes, _edges(buckets)).tolist(), len(hashes)]
+        keys.append([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         counts.append([_pack(own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     same = lambda value, kind: pa.array(np.full(buckets, value), kind)
     packed = pa.list_(pa.binary())
     return pa.table({
         "bucket": pa.array(range(buckets), pa.int32()), "chunk": same(table.column("chunk")[0].as_py(), pa.int32()),
-        "texts": same(int(train.sum()), pa.int64()), "tokens": same(int(learned.sum()), pa.int64()),
-        "keys": pa.array(list(zip(*keys, strict=True)), packed), "counts": pa.array(list(zip(*counts, strict=True)), packed),
+        "texts": same(int(train.sum()), pa.int64()), "tokens": same(int(learned.sum()), pa.int64()), "distinct": pa.array(distinct, pa.int64()),
+        "earlier": pa.array(earlier, packed), "keys": pa.array(list(zip(*keys, strict=True)), packed), "counts": pa.array(list(zip(*counts, strict=True)), packed),
     })
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up a range of hashes over all chunks; each chunk gets the totals of the n-grams it asked for, in its order."""
-    keys, counts = table.column("keys").to_pylist(), table.column("counts").to_pylist()
-    answers, distinct = [[] for _ in keys], 0
+    """Add up a range of hashes over all chunks; each chunk gets the totals of the n-grams it asked for, in its order.
+
+    An answer is twice the total, and one more if other chunks asked for the n-gram too.
+    """
+    keys, counts, answers = (table.column(name).to_pylist() for name in ("keys", "counts", "earlier"))
+    distinct = table.column("distinct")
     for size in range(len(keys[0])):
-        own = [np.frombuffer(k[size], np.uint64) for k in keys]
+        own = [np.cumsum(_unpack(k[size]), dtype=np.uint64) for k in keys]
         known, places = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(places, np.concatenate([_unpack(c[size], len(k)) for c, k in zip(counts, own, strict=True)]), len(known)).astype(np.int64)
-        if size == 0:
-            distinct = int(np.count_nonzero(totals))
+        totals = np.bincount(places, np.concatenate([_unpack(c[size]) for c in counts]), len(known)).astype(np.int64)
+        if not answers[0]:
+            distinct = pa.array(np.full(len(keys), np.count_nonzero(totals)), pa.int64())
+        totals = 2 * totals + (np.bincount(places, minlength=len(known)) > 1)
         cuts = np.append(0, np.cumsum([len(k) for k in own])).tolist()
-        for answer, a, b in zip(answers, cuts[:-1], cuts[1:], strict=True):
-            answer.append(_pack(totals[places[a:b]]))
+        answers = [[*answer, _pack(totals[places[a:b]])] for answer, a, b in zip(answers, cuts[:-1], cuts[1:], strict=True)]
     total = lambda name: pa.array(np.full(len(keys), sum(table.column(name).to_pylist())), pa.int64())
     return pa.table({
         "chunk": table.column("chunk"), "bucket": table.column("bucket"), "texts": total("texts"), "tokens": total("tokens"),
-        "distinct": pa.array(np.full(len(keys), distinct), pa.int64()), "totals": pa.array(answers, pa.list_(pa.binary())),
+        "distinct": distinct, "totals": pa.array(answers, pa.list_(pa.binary())),
     })
 
 
@@ -143,11 +203,10 @@ def _log_probability(grams: _Grams, totals: _Totals, smoothing: float) -> np.nda
 
 def _score(docs: pa.Table, answers: pa.Table, order: int, smoothing: float) -> pa.Table:
     answers = answers.sort_by("bucket")
-    parts = answers.column("totals").to_pylist()
-    grams = _Grams(docs.column("text").combine_chunks(), order)
-    cuts = [np.diff([0, *np.searchsorted(d, _edges(len(parts))).tolist(), len(d)]).tolist() for d in grams.distinct]
+    grams = _Grams(_texts(docs), order)
+    learned = np.repeat(np.asarray(docs.column("train").combine_chunks()).astype(bool), grams.counts)
     totals = _Totals(
-        [np.concatenate([_unpack(p[size], n) for p, n in zip(parts, cuts[size], strict=True)]) for size in range(order)],
+        _answered(grams, learned, answers.column("totals").to_pylist())[0],
         answers.column("texts")[0].as_py(), answers.column("tokens")[0].as_py(), sum(answers.column("distinct").to_pylist()))
     count = totals.grams[0][grams.places[0]]
     base = np.log10((count + 1.0) / (totals.tokens + totals.distinct + 1.0))
@@ -175,13 +234,15 @@ def score(docs: DataFrame, train: Column, keep: list[str], *, order: int = ORDER
     buckets = max(partitions, -(-size // (RANGE_CHUNKS * chunk_bytes)))
     row = F.struct(*(docs[c] for c in keep)).alias("row")
     dealt = docs.select(
-        F.pmod(F.xxhash64(*(docs[c] for c in keep), text), F.lit(chunks)).cast("int").alias("chunk"), row, text.alias("text"),
+        F.pmod(F.xxhash64(*(docs[c] for c in keep), text), F.lit(chunks)).cast("int").alias("chunk"), row, F.arrow_udf(_compressed, "binary")(text).alias("text"),
         F.coalesce(train, F.lit(False)).alias("train"))
-    asked = dealt.groupBy("chunk").applyInArrow(
-        lambda table: _ask(table, order, buckets),
-        "bucket int, chunk int, texts bigint, tokens bigint, keys array<binary>, counts array<binary>")
-    answers = asked.groupBy("bucket").applyInArrow(
+    asks = "bucket int, chunk int, texts bigint, tokens bigint, distinct bigint, earlier array<binary>, keys array<binary>, counts array<binary>"
+    reply = lambda asked: asked.groupBy("bucket").applyInArrow(
         _answer, "chunk int, bucket int, texts bigint, tokens bigint, distinct bigint, totals array<binary>")
+    answers = reply(dealt.groupBy("chunk").applyInArrow(lambda table: _ask(table, None, order, buckets), asks))
+    for _ in range(2, order):
+        answers = reply(dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+            lambda left, right: _ask(left, right, order, buckets), asks))
     fields = StructType().add("row", dealt.schema["row"].dataType)
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):
         fields = fields.add(name, kind)
