@@ -19,8 +19,6 @@ from martpulse.llm import text as tx
 
 #: Common words of each language that are compared.
 COMMON = 64
-#: A word's share of a language is exact to this share: rarer words of a batch aren't counted in it.
-EXACT_TO = 1e-4
 #: Texts with fewer words are not compared.
 LEAST_WORDS = 40
 #: Largest distance of a text that is kept, for characters and for common words: a limit for very long texts, and what is
@@ -70,15 +68,14 @@ def learn(docs: DataFrame) -> References:
             for k, name in enumerate(names):
                 found = pa.array(words[owners == k]).value_counts()
                 word, n = np.asarray(found.field(0)), np.asarray(found.field(1))
-                often = n >= EXACT_TO * n.sum()
-                kinds = np.concatenate([np.full(_CLASSES + 1, 0), np.ones(often.sum(), np.int64)])
-                keys = np.concatenate([np.arange(_CLASSES + 1), word[often]])
-                counts = np.concatenate([characters[k], [n.sum()], n[often]])
+                kinds = np.concatenate([np.full(_CLASSES + 1, 0), np.ones(len(word), np.int64)])
+                keys = np.concatenate([np.arange(_CLASSES + 1), word])
+                counts = np.concatenate([characters[k], [n.sum()], n])
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(kinds), pa.array(keys), pa.array(counts)], ["lang", "kind", "key", "n"])
 
     counts = known.mapInArrow(count, "lang string, kind bigint, key bigint, n bigint").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))
-    rows = counts.withColumn("place", place).where((F.col("kind") == 0) | (F.col("place") <= COMMON)).collect()  # COMMON + 8 rows for each language
+    rows = counts.withColumn("place", place).where(F.col("place") <= COMMON).collect()  # COMMON + 8 rows for each language
     languages = sorted({r["lang"] for r in rows})
     words = np.array(sorted({r["key"] for r in rows if r["kind"]}), np.int64)
     characters, shares = np.zeros((len(languages), _CLASSES)), np.zeros((len(languages), len(words) + 1))
