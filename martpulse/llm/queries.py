@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martpulse.llm import bpe, decontaminate, langid, lm, pii, quality, secrets, simhash, token_files, toxicity
+from martpulse.llm import bpe, collocations, decontaminate, divergence, langid, lines, lm, pii, quality, secrets, simhash, token_files, toxicity
 from martpulse.llm.text import id_fold
 from martpulse.session import job_dir
 from martpulse.sources.tables import read_table
@@ -101,3 +101,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return lm.score(docs, id_fold("doc_id", 7) != 2, ["doc_id"]).select(
         "row.doc_id", (id_fold("row.doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together more often than their parts suggest."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that each one favours."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def repeated_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them go because other documents hold them too, and a digest of the text left."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select(
+        "row.doc_id", F.col("lines").alias("n_lines"), F.col("dropped").alias("n_dropped"),
+        F.sha2(F.coalesce("row.text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
