@@ -10,6 +10,7 @@ and Spark adds the counts up.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ TOP = 2000
 TRIE_PHRASES = 2_000_000
 #: Bits of the table that tells which phrases may be frequent, also sent to the tasks.
 FILTER_BITS = 28
+#: Texts fall into ``2 ** PART_BITS`` parts by a hash of their own. Each frequent phrase is read from the texts of one part.
+PART_BITS = 12
 #: Hashes that a task counts before it passes them on.
 _HELD = 1 << 22
 
@@ -41,15 +44,15 @@ _INSIDE = ~_STOPS & ~np.isin(_BYTES, [0x20, 0x09])
 
 
 class _Words:
-    """The words of a run of texts: their hashes, their language's key, and the piece of text they stand in."""
+    """The words of a run of texts: their hashes, their language's key, their text's part, and the piece of text they stand in."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, langs: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, langs: np.ndarray, parts: np.ndarray):
         self.data = data
         self.starts, self.ends = tx.spans(_INSIDE[data], bounds)
         text = np.searchsorted(bounds, self.starts, "right") - 1
         self.pieces = np.cumsum(_STOPS[data])[self.starts] + text  # grows with each stop and each text
         self.hashes = tx.SpanHash(data, tx.LOWER)(self.starts, self.ends)
-        self.langs = langs[text].view(np.uint64)
+        self.langs, self.parts = langs[text].view(np.uint64), parts[text].view(np.uint64)
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the phrases of ``size`` words from each word on, and whether they stay within a piece."""
@@ -70,33 +73,36 @@ class _Words:
 
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     for batch in batches:
-        langs = np.asarray(batch.column(0))
-        for first, data, bounds in tx.runs(batch.column(1)):
-            yield _Words(data, bounds, langs[first:first + len(bounds) - 1])
+        langs, parts = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        for first, data, bounds in tx.runs(batch.column(2)):
+            rows = slice(first, first + len(bounds) - 1)
+            yield _Words(data, bounds, langs[rows], parts[rows])
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(c) for c in zip(*parts, strict=True))
+def _summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct keys, the sums of their counts, and for each one the part of some text."""
+    keys, counts, parts = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.argsort(keys)
-    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else order
-    return keys[order][first], np.add.reduceat(counts[order], first) if len(keys) else counts
-
-
-def _counted(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct ``key`` and ``count`` of many keys, as far as they fit in memory at once."""
-    parts, held = [], 0
-    batch = lambda keys, counts: pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
-    for keys in found:
-        parts.append((keys, np.ones(len(keys), np.int64)))
-        held += len(keys)
-        if held >= _HELD:
-            parts = [_summed(parts)]
-            held = len(parts[0][0])
-            if held >= _HELD // 2:
-                yield batch(*parts[0])
-                parts, held = [], 0
-    if parts:
-        yield batch(*_summed(parts))
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts, parts[order[first]]
+
+
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Distinct ``key``, ``count`` and ``part`` of many keys, as far as they fit in memory at once."""
+    held, size = [], 0
+    batch = lambda keys, counts, parts: pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (keys, counts, parts)], ["key", "count", "part"])
+    for keys, parts in found:
+        held.append((keys, np.ones(len(keys), np.int64), parts))
+        size += len(keys)
+        if size >= _HELD:
+            held = [_summed(held)]
+            size = len(held[0][0])
+            if size >= _HELD // 2:
+                yield batch(*held[0])
+                held, size = [], 0
+    if held:
+        yield batch(*_summed(held))
 
 
 def _may(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -105,9 +111,9 @@ def _may(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
+def _filter(keys: DataFrame, key: Column) -> np.ndarray:
     """A table of ``2 ** FILTER_BITS`` bits with one set for each key."""
-    bit = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = key.bitwiseAND((1 << FILTER_BITS) - 1)
     pages = keys.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).toArrow()
     table = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
     for page, bits in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
@@ -116,32 +122,39 @@ def _filter(keys: DataFrame) -> np.ndarray:
 
 
 def _frequent(rows: DataFrame, size: int, shorter: Callable[[], np.ndarray] | None, least: int) -> DataFrame:
-    """Keys of the phrases of ``size`` words that occur ``least`` times; both shorter phrases in them must be frequent."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """``key`` of the phrases of ``size`` words that occur ``least`` times, and a ``part`` whose texts have it.
+
+    Both shorter phrases in them must be frequent.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for words in _each(batches):
             found, inside = words.phrases(size)
             if shorter:
                 part = _may(shorter(), words.phrases(size - 1)[0])
                 inside &= part[:-1][:len(found)] & part[1:][:len(found)]
-            yield found[inside]
+            yield found[inside], words.parts[:len(found)][inside]
 
-    counts = rows.mapInArrow(lambda batches: _counted(keys(batches)), "key bigint, count bigint")
+    counts = rows.mapInArrow(lambda batches: _counted(keys(batches)), "key bigint, count bigint, part bigint")
     # Tasks have added up their own counts, so the rows go to their places as they are.
-    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key")
+    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count"), F.min("part").alias("part")).where(F.col("count") >= least).select("key", "part")
 
 
 _CANDIDATE = "key bigint, lang_key bigint, phrase string, words array<bigint>, first array<bigint>, rest array<bigint>"
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each phrase that may be frequent, and its words, about once for each task; with the keys of both sides of each cut."""
+#: Where a phrase is read from, as a key of its own for the filter.
+_PART_SHIFT = FILTER_BITS - PART_BITS
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each phrase that may be frequent, from the texts of its part, and its words; with the keys of both sides of each cut."""
     seen = [np.zeros(0, np.uint64) for _ in range(LONGEST)]
     for words in _each(batches):
         keys = [words.phrases(size)[0] for size in range(1, LONGEST + 1)]
         used = np.zeros(len(words.hashes), bool)
         for size in range(LONGEST, 0, -1):
             own, inside = keys[size - 1], words.phrases(size)[1]
-            at = np.flatnonzero(used if size == 1 else inside & _may(filters[size - 2], own))
+            at = np.flatnonzero(used if size == 1 else inside & _may(chosen, own ^ (words.parts[:len(own)] << np.uint64(_PART_SHIFT))))
             for k in range(size):
                 used[at + k] = True
             new, first = np.unique(own[at], return_index=True)
@@ -160,10 +173,11 @@ def _candidates(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) ->
 
 def _walk(batches: Iterator[pa.RecordBatch], trie: Trie) -> Iterator[pa.RecordBatch]:
     """Occurrences of each phrase of ``trie``, and the number of words of each language under the language's own key."""
-    total, langs, met, held = np.zeros(len(trie.base), np.int64), [], [], 0
+    total, langs, met, held = np.zeros(len(trie.base), np.int64), Counter(), [], 0
     for words in _each(batches):
         states = trie.accepted(words.langs, words.hashes, words.pieces, LONGEST)
-        langs.append(np.unique(words.langs, return_counts=True))
+        keys, counts = np.unique(words.langs.view(np.int64), return_counts=True)
+        langs.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
         met.append(states)
         held += len(states)
         if held >= _HELD:
@@ -173,9 +187,7 @@ def _walk(batches: Iterator[pa.RecordBatch], trie: Trie) -> Iterator[pa.RecordBa
         total += np.bincount(np.concatenate(met), minlength=len(total))
     some = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(trie.keys[some]), pa.array(total[some]), pa.array(np.zeros(len(some), bool))], ["key", "count", "lang"])
-    if langs:
-        keys, counts = _summed(langs)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(np.ones(len(keys), bool))], ["key", "count", "lang"])
+    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.int64()), pa.array(langs.values(), pa.int64()), pa.array([True] * len(langs), pa.bool_())], ["key", "count", "lang"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_PHRASES) -> tuple[DataFrame, DataFrame]:
@@ -185,16 +197,19 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
     occurrences, the single words in them, and perhaps a few rarer ones.
     """
     context = docs.sparkSession.sparkContext
-    rows = docs.select(F.xxhash64(F.coalesce(docs["lang"].cast("string"), F.lit("und"))).alias("lang_key"), docs["text"].cast("string").alias("text"))
-    frequent, filters = [], []
+    text = docs["text"].cast("string")
+    rows = docs.select(F.xxhash64(F.coalesce(docs["lang"].cast("string"), F.lit("und"))).alias("lang_key"),
+                       F.xxhash64(text).bitwiseAND((1 << PART_BITS) - 1).alias("part"), text.alias("text"))
+    frequent, shorter = [], None
     for size in range(2, LONGEST + 1):
-        shorter = filters[-1] if filters else None
+        if frequent:
+            shorter = context.broadcast(_filter(frequent[-1], F.col("key")))  # 2 ** FILTER_BITS bits
         frequent.append(tx.stored(_frequent(rows, size, shorter and (lambda sent=shorter: sent.value), least)))
-        filters.append(context.broadcast(_filter(frequent[-1])))  # 2 ** FILTER_BITS bits
-    found = rows.mapInArrow(lambda batches: _candidates(batches, [f.value for f in filters]), _CANDIDATE).dropDuplicates(["key"])
     sure = frequent[0]
     for more in frequent[1:]:
         sure = sure.unionByName(more)
+    chosen = context.broadcast(_filter(sure, F.col("key").bitwiseXOR(F.shiftleft("part", _PART_SHIFT))))  # as large
+    found = tx.stored(rows.mapInArrow(lambda batches: _candidates(batches, chosen.value), _CANDIDATE).dropDuplicates(["key"]))
     longer = found.where(F.size("words") > 1).join(sure, "key", "left_semi")
     found = tx.stored(longer.unionByName(found.where(F.size("words") == 1)))
 
