@@ -173,13 +173,13 @@ def _candidates(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterat
 
 def _walk(batches: Iterator[pa.RecordBatch], trie: Trie) -> Iterator[pa.RecordBatch]:
     """Occurrences of each phrase of ``trie``, and the number of words of each language under the language's own key."""
-    total, langs, met, held = np.zeros(len(trie.base), np.int64), Counter(), [], 0
+    total, langs, met, held = np.zeros(len(trie.keys), np.int64), Counter(), [], 0
     for words in _each(batches):
-        states = trie.accepted(words.langs, words.hashes, words.pieces, LONGEST)
+        found = trie.sequences(words.langs, words.hashes, words.pieces, LONGEST)
         keys, counts = np.unique(words.langs.view(np.int64), return_counts=True)
         langs.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
-        met.append(states)
-        held += len(states)
+        met.append(found)
+        held += len(found)
         if held >= _HELD:
             total += np.bincount(np.concatenate(met), minlength=len(total))
             met, held = [], 0
@@ -208,8 +208,11 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
     sure = frequent[0]
     for more in frequent[1:]:
         sure = sure.unionByName(more)
+    if shorter:
+        shorter.destroy()
     chosen = context.broadcast(_filter(sure, F.col("key").bitwiseXOR(F.shiftleft("part", _PART_SHIFT))))  # as large
     found = tx.stored(rows.mapInArrow(lambda batches: _candidates(batches, chosen.value), _CANDIDATE).dropDuplicates(["key"]))
+    chosen.destroy()
     longer = found.where(F.size("words") > 1).join(sure, "key", "left_semi")
     found = tx.stored(longer.unionByName(found.where(F.size("words") == 1)))
 
@@ -220,7 +223,9 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
             F.coalesce(F.get("words", F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(LONGEST))).toArrow()  # about trie_phrases rows of numbers
         column = lambda name: part[name].to_numpy()
         trie = Trie(column("lang_key").view(np.uint64), np.stack([column(f"w{i}") for i in range(LONGEST)], 1).view(np.uint64), column("key"))
+        del part
         sent = context.broadcast(trie)
+        del trie
         own = tx.stored(rows.mapInArrow(lambda batches, sent=sent: _walk(batches, sent.value), "key bigint, count bigint, lang boolean")
                         .groupBy("lang", "key").agg(F.sum("count").alias("count")))
         sent.destroy()

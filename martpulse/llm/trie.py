@@ -17,7 +17,7 @@ def _slots(parents: np.ndarray, symbols: np.ndarray, nodes: int) -> tuple[np.nda
     rng = np.random.default_rng(1)
     first = np.flatnonzero(np.append(True, parents[1:] != parents[:-1]))
     sizes, owner = np.diff(np.append(first, len(parents))), parents[first]
-    base, size = np.zeros(nodes, np.int64), 256 + len(parents)
+    base, size = np.zeros(nodes, np.int32), 256 + len(parents)
     taken = np.zeros(size + 256, bool)
     taken[:256] = True  # so that no base is negative
     # Nodes with several followers try a few places at random, those with the most first; a node that finds none gets new slots.
@@ -73,21 +73,21 @@ class Trie:
             code = codes[np.searchsorted(known, column[on])]
             for shift in _WORD:
                 edge, follower = np.unique(last[on] << 8 | code >> shift & 255, return_inverse=True)
-                edges.append(np.stack([edge >> 8, edge & 255, count + np.arange(len(edge))]))
+                edges.append(np.stack([edge >> 8, edge & 255, count + np.arange(len(edge))]).astype(np.int32))
                 last[on] = count + follower
                 count += len(edge)
-        parents, symbols, followers = np.concatenate(edges, 1) if edges else np.zeros((3, 0), np.int64)
+        parents, symbols, followers = np.concatenate(edges, 1) if edges else np.zeros((3, 0), np.int32)
+        del edges
         base, size = _slots(parents, symbols, count) if len(parents) else (np.zeros(count, np.int64), 256)
         # Roots have the first slots, which no edge leads to.
-        place = np.arange(count) + 0
+        place = np.arange(count, dtype=np.int32)
         place[followers] = base[parents] + symbols + len(self.roots)
         size += len(self.roots)
-        self.base, self.check, self.keys = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int64)
+        self.base, self.check, self.sequence = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
         self.base[place] = base + len(self.roots)
         self.check[place[followers]] = place[parents]
-        self.keys[place[last]] = keys
-        self.accepts = np.zeros(size, bool)
-        self.accepts[place[last]] = True
+        self.sequence[place[last]] = np.arange(len(keys))
+        self.keys = keys
 
     def advance(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """States after one more word each, and which of ``states`` had that follower; a code below 0 is an unknown word."""
@@ -106,8 +106,8 @@ class Trie:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[at] == hashes, self.codes[at], -1)
 
-    def accepted(self, roots: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
-        """The accepting states met when each word of a text begins a sequence, level by level.
+    def sequences(self, roots: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, longest: int) -> np.ndarray:
+        """The numbers of the sequences met when each word of a text begins one, level by level.
 
         ``roots`` are the words' root hashes; sequences don't go on into another of ``pieces``.
         """
@@ -122,5 +122,6 @@ class Trie:
             states, place = states[inside], place[inside]
             states, on = self.advance(states, codes[place + level])
             place = place[on]
-            met.append(states[self.accepts[states]])
+            found = self.sequence[states]
+            met.append(found[found >= 0])
         return np.concatenate(met)

@@ -63,8 +63,8 @@ def test_trie_counts_sequences_of_any_branching():
     trie = Trie(table[:, 0], table[:, 1:], np.arange(len(table)))
     for k in range(0, len(table), 7):
         own = table[k, 1:][table[k, 1:] != 0]
-        met = trie.accepted(np.repeat(table[k, :1], len(own)), own, np.zeros(len(own), int), 3)
-        assert k in trie.keys[met]
+        met = trie.sequences(np.repeat(table[k, :1], len(own)), own, np.zeros(len(own), int), 3)
+        assert k in met
         parts = {(int(table[k, 0]), *map(int, own[a:b])) for a in range(len(own)) for b in range(a + 1, len(own) + 1)}
         assert len(met) == sum((*p, *[0] * (4 - len(p))) in rows for p in parts)
 
