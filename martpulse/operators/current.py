@@ -26,6 +26,14 @@ def order_changes(decoded: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.max_by("row", "place").alias("row"), F.max("place").alias("place")).select("id", "row.*", "place.*")
 
 
+def order_change_messages(decoded: DataFrame) -> DataFrame:
+    """``key, value, seq`` of every change of an order: its id, and ``seq, type, ts, data`` as a JSON object."""
+    rows = decoded.where((F.col("table_name") == "order_info") & F.col("row_id").isNotNull())
+    head = F.to_json(F.struct("seq", F.col("op_type").alias("type"), F.unix_seconds("commit_time").alias("ts")))
+    value = F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"data":'), F.coalesce("data", F.lit("null")), F.lit("}"))
+    return rows.select(F.col("row_id").cast("string").alias("key"), value.alias("value"), "seq")
+
+
 def current_orders(order_info: DataFrame, changes: DataFrame) -> DataFrame:
     """All orders that exist now, with ``in_table``: whether the order table holds the id too.
 

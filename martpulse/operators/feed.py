@@ -187,29 +187,29 @@ def image_fields(fields: dict[str, str], image: str = "_data") -> list:
     return [_READERS[k](F.col(image), f"$.{name}").alias(name) for name, k in fields.items()]
 
 
-def _first_copy_per_id(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per ``id``: the copy with the smallest ``seq``; aggregated map-side first."""
+def _first_copy_per_id(rows: DataFrame, fields: list[str], order: tuple[str, ...]) -> DataFrame:
+    """One row per ``id``: the first copy by ``order``; aggregated map-side first."""
     return (
         rows.groupBy("id")
-        .agg(F.min_by(F.struct(*fields, "seq", "arrived"), "seq").alias("r"))
+        .agg(F.min_by(F.struct(*fields, "seq", "arrived"), F.struct(*order)).alias("r"))
         .select("id", "r.*")
     )
 
 
-def feed_orders(ods: DataFrame) -> DataFrame:
-    """Orders of the feed, one per id (its first copy), typed, with ``seq`` and ``arrived``."""
+def feed_orders(ods: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Orders of the feed, one per id (its first copy by ``order``), typed, with ``seq`` and ``arrived``."""
     rows = ods.where(F.col("topic") == ORDER_TOPIC).select(
         F.col("row_id").alias("id"), *image_fields(ORDER_FIELDS), "seq", "arrived"
     )
-    return _first_copy_per_id(rows.where(F.col("id").isNotNull()), list(ORDER_FIELDS))
+    return _first_copy_per_id(rows.where(F.col("id").isNotNull()), list(ORDER_FIELDS), order)
 
 
-def feed_lines(ods: DataFrame) -> DataFrame:
-    """Order lines of the feed, one per id (its first copy), typed, with ``seq`` and ``arrived``."""
+def feed_lines(ods: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Order lines of the feed, one per id (its first copy by ``order``), typed, with ``seq`` and ``arrived``."""
     rows = ods.where(F.col("topic") == LINE_TOPIC).select(
         F.col("row_id").alias("id"), *image_fields(LINE_FIELDS), "seq", "arrived"
     )
-    return _first_copy_per_id(rows.where(F.col("id").isNotNull()), list(LINE_FIELDS))
+    return _first_copy_per_id(rows.where(F.col("id").isNotNull()), list(LINE_FIELDS), order)
 
 
 def pair_dedup(ods: DataFrame) -> DataFrame:

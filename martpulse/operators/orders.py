@@ -349,8 +349,8 @@ def order_wide_from_snapshot(order_info, order_detail, base_province, user_info,
 
 # ---------------------------------------------------------------- publishing and reports
 
-def encode_json(df: DataFrame, key: str = "id") -> DataFrame:
-    """``key, value``: the key as decimal text and the row as a JSON object.
+def encode_json(df: DataFrame, key: str = "id", beside: tuple[str, ...] = ()) -> DataFrame:
+    """``key, value``: the key as decimal text and the row as a JSON object; columns ``beside`` stay out of it and follow.
 
     Times are written as 'yyyy-MM-dd HH:mm:ss' in the session zone (UTC),
     amounts as JSON numbers, and null columns are left out.
@@ -358,7 +358,7 @@ def encode_json(df: DataFrame, key: str = "id") -> DataFrame:
     options = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "true"}
     return df.select(
         F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), options).alias("value"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in beside]), options).alias("value"), *beside,
     )
 
 

@@ -1,20 +1,23 @@
 """Idempotent sinks for micro-batch jobs.
 
-Every micro-batch writes into its own ``batch_id`` partition with dynamic
-partition overwrite, and then marks itself as finished. A batch replayed after
-a failure (its output written, its offsets not yet committed) leaves a finished
-table alone, since a stream that reads the table would take rewritten files for
-new ones; an unfinished one it replaces. Outputs sit next to the checkpoint of
-the query that writes them, since batch ids restart with a new checkpoint.
-
-The marks and the table's schema lie in the folder ``_batches``, which readers
-of the table skip. With the schema a table without any row can be read too.
+A micro-batch writes its files into a hidden folder, notes that attempt in the
+table's list of finished batches, and only then moves the files to
+``batch_id=<n>``. Readers of the table, streams too, so see the files of
+finished batches alone, and these never change. A batch replayed after a
+failure leaves a finished one as it is, and completes a move that was
+interrupted; what an unfinished attempt has left stays hidden. Outputs sit next
+to the checkpoint of the query that writes them, since batch ids restart with a
+new checkpoint.
+
+The list and the table's schema lie in the folder ``_batches``. With the schema
+a table without any row can be read too.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,33 +35,73 @@ def _side_file(spark: SparkSession, path: str, name: str):
     return file.getFileSystem(context._jsc.hadoopConfiguration()), file
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), writer: str = "") -> None:
+def _text(spark: SparkSession, files, file) -> str:
+    stream = files.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _note(files, file, content: dict) -> None:
+    out = files.create(file)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+
+
+def batch_note(spark: SparkSession, path: str, batch_id: int) -> dict | None:
+    """What was noted with micro-batch ``batch_id`` of the table at ``path``; None if it isn't finished."""
+    files, mark = _side_file(spark, path, f"{batch_id}.done")
+    return json.loads(_text(spark, files, mark)) if files.exists(mark) else None
+
+
+def _reveal(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Move the files of a finished attempt to where readers look; goes on where an earlier move stopped."""
+    files, beside = _side_file(spark, path, "")
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table = beside.getParent()
+    source, target = to_path(table, attempt), to_path(table, f"{BATCH}={batch_id}")
+    if not files.exists(source):
+        return
+    if not files.exists(target):
+        files.rename(source, target)
+        return
+    # Where folders move file by file, some may be there already.
+    left, root = files.listFiles(source, True), files.makeQualified(source).toString()
+    while left.hasNext():
+        file = left.next().getPath()
+        place = to_path(target, file.toString()[len(root) + 1:])
+        if not files.exists(place):
+            files.mkdirs(place.getParent())
+            files.rename(file, place)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), note: dict | None = None) -> None:
     """Write ``df`` as micro-batch ``batch_id`` of the table at ``path``, unless an earlier attempt finished it.
 
-    Jobs that write different partitions of one table each name themselves as ``writer``.
+    ``note`` is kept with the batch, see ``batch_note``.
     """
-    files, done = _side_file(df.sparkSession, path, f"{writer}{batch_id}.done")
-    if files.exists(done):
+    spark = df.sparkSession
+    done = batch_note(spark, path, batch_id)
+    files, mark = _side_file(spark, path, f"{batch_id}.done")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{BATCH}={batch_id}"))
+    if done or files.exists(target):
+        if done:
+            _reveal(spark, path, batch_id, done["attempt"])
         df.write.format("noop").mode("overwrite").save()  # operators that keep state must still see the batch
         return
-    rows = df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH)
-        .parquet(path)
-    )
-    declare_table(df.sparkSession, path, df.schema)
-    files.create(done).close()
+    attempt = f"_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(os.path.join(path, attempt))
+    declare_table(spark, path, df.schema)
+    _note(files, mark, {**(note or {}), "attempt": attempt})
+    _reveal(spark, path, batch_id, attempt)
 
 
 def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Note the schema of the table at ``path``, so that it can be read before its first batch."""
     files, file = _side_file(spark, path, "schema.json")
     if not files.exists(file):
-        out = files.create(file)
-        out.write(bytearray(StructType([*schema.fields, StructField(BATCH, LongType())]).json().encode()))
-        out.close()
+        _note(files, file, StructType([*schema.fields, StructField(BATCH, LongType())]).jsonValue())
 
 
 def batch_schema(spark: SparkSession, path: str) -> StructType | None:
@@ -66,12 +109,7 @@ def batch_schema(spark: SparkSession, path: str) -> StructType | None:
     files, schema = _side_file(spark, path, "schema.json")
     if not files.exists(schema):
         return None
-    stream = files.open(schema)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return StructType.fromJson(json.loads(text))
+    return StructType.fromJson(json.loads(_text(spark, files, schema)))
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None,
@@ -155,9 +193,3 @@ def insert_new_keys(batch: DataFrame, path: str, batch_id: int, keys: list[str],
         fresh = batch.join(keys_already_held(existing, batch, keys), keys, "left_anti")
     write_batch(fresh, path, batch_id, partition_by)
     return fresh
-
-
-def publish(df: DataFrame, path: str, batch_id: int, topic: str | None = None) -> None:
-    """Publish ``key, value`` messages (plus any extra columns) to a topic folder, idempotently."""
-    out = df if topic is None else df.withColumn("topic", F.lit(topic))
-    write_batch(out, path, batch_id, ("topic",), f"{topic}-" if topic else "")

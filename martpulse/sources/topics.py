@@ -1,9 +1,6 @@
-"""Message topics: Kafka when its connector is on the classpath, Parquet folders otherwise.
+"""Messages of topics as job inputs, and Kafka where its connector is on the classpath.
 
-A topic message has a string ``key`` and ``value``. Offline, and in the
-tests, a topic is a folder of Parquet files partitioned by ``topic`` that
-the jobs write per micro-batch (``martpulse.sources.sinks.publish``) and
-read back as a file stream. On a live system the same jobs take
+``topic_log`` keeps topics as files. On a live system the same jobs take
 ``kafka_stream`` as input, turned into a job's own columns by ``log_lines`` or
 ``feed_changes``, and ``write_kafka`` for output; the connector package must
 be supplied to Spark (it is not bundled here).
@@ -11,7 +8,7 @@ be supplied to Spark (it is not bundled here).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,6 +40,11 @@ def _arrivals(messages: DataFrame, number: str, value: str) -> DataFrame:
     return messages.select(place.alias(number), F.col("timestamp").alias("arrived"), F.col("value").alias(value))
 
 
+def message_place(number: str) -> tuple[Column, Column]:
+    """``partition`` and ``offset`` of a message from its number in a job's columns."""
+    return F.shiftright(number, 48).cast("int").alias("partition"), F.col(number).bitwiseAND((1 << 48) - 1).alias("offset")
+
+
 def log_lines(messages: DataFrame) -> DataFrame:
     """Messages of the collector's topic as the log jobs take them: ``log_id, arrived, line``."""
     return _arrivals(messages, "log_id", "line")

@@ -22,7 +22,7 @@ from martpulse.operators import dimensions as dims
 from martpulse.operators import feed
 from martpulse.operators.lookup import lookup_side
 from martpulse.session import job_dir
-from martpulse.sources.sinks import BATCH, last_batch, publish, read_batches, read_current, write_batch
+from martpulse.sources.sinks import BATCH, last_batch, read_batches, read_current, write_batch
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches
 
@@ -49,7 +49,7 @@ def start_ods_route(feed_stream: DataFrame, root: str, available_now: bool = Tru
             routed = feed.route_to_ods(valid).select(
                 "seq", "arrived", "topic", "op_type", "commit_time", "row_id", "data"
             )
-            publish(routed, ods_path, batch_id)
+            write_batch(routed, ods_path, batch_id, ("topic",))
             if (batch_id + 1) % fold_every == 0:
                 fold_changes(batch.sparkSession, root, batch_id)
         finally:

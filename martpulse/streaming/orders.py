@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,8 +24,10 @@ from martpulse.operators.lookup import fits_broadcast, lookup
 from martpulse.plans.orders import feed_order_wide_batch
 from martpulse.session import job_dir
 from martpulse.sources.sinks import (
-    batch_schema, declare_table, insert_new_keys, key_range, keys_already_held, publish, read_batches, write_batch,
+    batch_schema, declare_table, insert_new_keys, key_range, keys_already_held, read_batches, write_batch,
 )
+from martpulse.sources.topic_log import SCHEMA, append, read_topic, topic_stream
+from martpulse.sources.topics import feed_changes, message_place
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.feed import DimensionStore, run_ods_route
 from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches, stream_files
@@ -43,10 +45,19 @@ DWD_LINE_COLUMNS = (
 ORDER_TOPIC = "DWD_ORDER_INFO"
 LINE_TOPIC = "DWD_ORDER_DETAIL"
 WIDE_TOPIC = "DWS_ORDER_WIDE"
+CHANGE_TOPIC = "ORDER_CHANGES"
 WATERMARK = "600 seconds"
 WINDOW_RANGE = "15 seconds"
 
 
+#: The user state is stored in so many buckets by a hash of the user; a micro-batch reads those of its own users.
+USER_BUCKETS = 64
+
+
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
 def _ods_rows(batch: DataFrame) -> DataFrame:
     return feed.route_to_ods(feed.decode_feed_with_image(spread(batch)))
 
@@ -55,7 +66,20 @@ def _ods_rows(batch: DataFrame) -> DataFrame:
 
 def seed_user_state(order_history: DataFrame, state_path: str) -> None:
     """Record the users of the order history as known, with their first order (batch -1)."""
-    write_batch(orders.user_state(order_history), state_path, -1)
+    _write_user_state(orders.user_state(order_history), state_path, -1)
+
+
+def _write_user_state(users: DataFrame, state_path: str, batch_id: int) -> None:
+    bucketed = users.withColumn("bucket", _user_bucket())
+    write_batch(bucketed.repartition("bucket"), state_path, batch_id, ("bucket",))
+
+
+def users_known(users: DataFrame, state_path: str, batch_id: int) -> DataFrame:
+    """The state, before ``batch_id``, of those who are in the one column of ``users``; only their buckets are read."""
+    buckets = [r[0] for r in users.select(_user_bucket()).distinct().collect()]  # USER_BUCKETS at most
+    state = read_batches(users.sparkSession, state_path, before=batch_id).where(F.col("bucket").isin(buckets))
+    held = keys_already_held(state, users, ["user_id"])
+    return state.join(F.broadcast(held) if fits_broadcast(held) else held, "user_id", "left_semi")
 
 
 def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as_of: str = DEFAULT_AS_OF,
@@ -68,60 +92,56 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
     store. Orders are written and published before the new user state, and
     all lookups use only earlier batches, so a replay gives the same flags.
     """
-    table = os.path.join(root, "dwd_order_info")
-    topics = os.path.join(root, "topics")
-    state_path = os.path.join(root, "user_state")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         store.refresh()
-        arrived = feed.feed_orders(_ods_rows(batch)).persist()
-        fresh = arrived
-        published = read_batches(spark, table, before=batch_id)
-        if published is not None:
-            # Order ids grow over time: only published files overlapping the batch's ids are read.
-            low, high = key_range(arrived, "id")
-            if low is not None:
-                published = published.where(F.col("id").between(low, high))
-            fresh = arrived.join(keys_already_held(published, arrived, ["id"]), "id", "left_anti")
-        try:
-            state = read_batches(spark, state_path, before=batch_id)
-            batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull())
-            held = keys_already_held(state, batch_users, ["user_id"])
-            known = state.join(F.broadcast(held) if fits_broadcast(held) else held, "user_id", "left_semi").select(
-                "user_id", F.col("first_order_id").alias("known_first")
-            )
-            flagged = lookup(fresh, known, "user_id")
-            new_firsts = (
-                flagged.where(F.col("known_first").isNull() & F.col("user_id").isNotNull())
-                .groupBy("user_id")
-                .agg(F.min_by("id", F.struct("create_time", "id")).alias("new_first"))
-            ).persist()
-            # Flags join back on the order id, so a heavy buyer is not a skewed join key.
-            first_ids = new_firsts.select(F.col("new_first").alias("id"), F.lit(True).alias("_new"))
-            flagged = flagged.join(first_ids, "id", "left").withColumn(
-                "if_first_order",
-                F.when(F.col("_new"), F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
-            )
-            enriched = orders.enrich_orders(
-                flagged, store.table(PROVINCE), store.user(as_of, of=batch_users), as_of,
-            ).select(*DWD_ORDER_COLUMNS, "seq", "arrived").persist()
-            write_batch(enriched, table, batch_id)
-            message = orders.encode_json(enriched.select(*DWD_ORDER_COLUMNS))
-            publish(message, topics, batch_id, ORDER_TOPIC)
-            write_batch(
-                new_firsts.select("user_id", F.lit(orders.FIRST).alias("if_consumed"),
-                                  F.col("new_first").alias("first_order_id")),
-                state_path, batch_id,
-            )
-            enriched.unpersist()
-            new_firsts.unpersist()
-        finally:
-            arrived.unpersist()
+        process_orders(feed.feed_orders(_ods_rows(batch)), store, root, batch_id, as_of)
 
     return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_info"), "dwd_order_info", available_now)
 
 
+def process_orders(arrived: DataFrame, store: DimensionStore, root: str, batch_id: int, as_of: str = DEFAULT_AS_OF) -> None:
+    """The order job's work on the orders of one micro-batch; see ``start_order_job``."""
+    spark, table, state_path = arrived.sparkSession, os.path.join(root, "dwd_order_info"), os.path.join(root, "user_state")
+    arrived = arrived.persist()
+    fresh = arrived
+    published = read_batches(spark, table, before=batch_id)
+    if published is not None:
+        # Order ids grow over time: only published files overlapping the batch's ids are read.
+        low, high = key_range(arrived, "id")
+        if low is not None:
+            published = published.where(F.col("id").between(low, high))
+        fresh = arrived.join(keys_already_held(published, arrived, ["id"]), "id", "left_anti")
+    try:
+        batch_users = fresh.select("user_id").where(F.col("user_id").isNotNull())
+        known = users_known(batch_users, state_path, batch_id).select("user_id", F.col("first_order_id").alias("known_first"))
+        flagged = lookup(fresh, known, "user_id")
+        new_firsts = (
+            flagged.where(F.col("known_first").isNull() & F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(F.min_by("id", F.struct("create_time", "id")).alias("new_first"))
+        ).persist()
+        # Flags join back on the order id, so a heavy buyer is not a skewed join key.
+        first_ids = new_firsts.select(F.col("new_first").alias("id"), F.lit(True).alias("_new"))
+        flagged = flagged.join(first_ids, "id", "left").withColumn(
+            "if_first_order",
+            F.when(F.col("_new"), F.lit(orders.FIRST)).otherwise(F.lit(orders.REPEAT)),
+        )
+        enriched = orders.enrich_orders(
+            flagged, store.table(PROVINCE), store.user(as_of, of=batch_users), as_of,
+        ).select(*DWD_ORDER_COLUMNS, "seq", "arrived").persist()
+        write_batch(enriched, table, batch_id)
+        messages = orders.encode_json(enriched.select(*DWD_ORDER_COLUMNS, "seq"), beside=("seq",))
+        append(messages, os.path.join(root, "topics", ORDER_TOPIC), batch_id, ["seq"])
+        _write_user_state(
+            new_firsts.select("user_id", F.lit(orders.FIRST).alias("if_consumed"), F.col("new_first").alias("first_order_id")),
+            state_path, batch_id,
+        )
+        enriched.unpersist()
+        new_firsts.unpersist()
+    finally:
+        arrived.unpersist()
+
+
 def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
                    available_now: bool = True) -> StreamingQuery:
     """Add SKU product family, brand and category to each new line; publish it.
@@ -129,21 +149,80 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
     The SKU dimension is re-read from the store on every micro-batch, so a
     line sees the SKU as it is when the line is processed.
     """
-    table = os.path.join(root, "dwd_order_detail")
-    topics = os.path.join(root, "topics")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
+        process_lines(feed.feed_lines(_ods_rows(batch)), store, root, batch_id)
+
+    return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_detail"), "dwd_order_detail",
+                         available_now)
+
+
+def process_lines(lines: DataFrame, store: DimensionStore, root: str, batch_id: int) -> None:
+    """The line job's work on the lines of one micro-batch; see ``start_line_job``. Messages have no key."""
+    enriched = orders.enrich_lines(lines, store.sku()).select(*DWD_LINE_COLUMNS, "seq", "arrived").persist()
+    try:
+        fresh = insert_new_keys(enriched, os.path.join(root, "dwd_order_detail"), batch_id, ["id"], within={"id": key_range(enriched, "id")})
+        messages = orders.encode_json(fresh.select(*DWD_LINE_COLUMNS, "seq"), beside=("seq",)).withColumn("key", F.lit(None).cast("string"))
+        append(messages, os.path.join(root, "topics", LINE_TOPIC), batch_id, ["seq", "value"])
+    finally:
+        enriched.unpersist()
+
+
+# ---------------------------------------------------------------- topic to topic
+
+def start_topic_job(changes: DataFrame, store: DimensionStore, root: str, as_of: str = DEFAULT_AS_OF,
+                    available_now: bool = True) -> StreamingQuery:
+    """Read change messages from a topic (``topic_stream``), publish enriched orders and lines to theirs.
+
+    Orders and lines are treated as by the order and line jobs; of several
+    copies the first by time, partition and offset counts. Broken messages go
+    to the table ``topic_quarantine`` with their place. The query's checkpoint keeps
+    the position in each partition and confirms it after a micro-batch is
+    published, so one that fails is repeated, and what it had published stays.
+    """
+    quarantine = os.path.join(root, "topic_quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        lines = feed.feed_lines(_ods_rows(batch))
-        enriched = orders.enrich_lines(lines, store.sku()).select(*DWD_LINE_COLUMNS, "seq", "arrived").persist()
+        parsed = feed.parse_feed(spread(feed_changes(batch))).persist()
         try:
-            fresh = insert_new_keys(enriched, table, batch_id, ["id"], within={"id": key_range(enriched, "id")})
-            publish(orders.encode_json(fresh.select(*DWD_LINE_COLUMNS)), topics, batch_id, LINE_TOPIC)
+            valid, rejects = feed.split_feed(parsed)
+            write_batch(rejects.select(*message_place("seq"), "arrived", "body", "reason"), quarantine, batch_id)
+            ods = feed.route_to_ods(valid)
+            process_orders(feed.feed_orders(ods, ("arrived", "seq")), store, root, batch_id, as_of)
+            process_lines(feed.feed_lines(ods, ("arrived", "seq")), store, root, batch_id)
         finally:
-            enriched.unpersist()
+            parsed.unpersist()
+
+    return start_batches(changes, handle, checkpoint_of(root, "fact_topics"), "fact_topics", available_now)
 
-    return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_detail"), "dwd_order_detail",
-                         available_now)
+
+def read_fact_topics(spark: SparkSession, root: str) -> DataFrame:
+    """All messages that ``start_topic_job`` has published: ``topic, id, key, value``."""
+    both = [read_topic(spark, os.path.join(root, "topics", name)).withColumn("topic", F.lit(name)) for name in (ORDER_TOPIC, LINE_TOPIC)]
+    return both[0].unionByName(both[1]).select("topic", F.get_json_object("value", "$.id").cast("bigint").alias("id"), "key", "value")
+
+
+def start_change_topic(feed_stream: DataFrame, root: str, partitions: int = 4, available_now: bool = True) -> StreamingQuery:
+    """Publish every change of an order, keyed by the order, so that the next jobs read its changes in sequence."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append(current.order_change_messages(feed.decode_feed(spread(batch))), os.path.join(root, "topics", CHANGE_TOPIC), batch_id, ["seq"], partitions)
+
+    return start_batches(feed_stream, handle, checkpoint_of(root, "order_change_topic"), "order_change_topic", available_now)
+
+
+def order_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all order changes of the feed to a topic, and read it back as a stream."""
+    root = job_dir(spark, "order_change_messages")
+    await_done(start_change_topic(stream_table(spark, data_dir, "db_feed"), root))
+    table = os.path.join(root, "read")
+    await_done(start_batches(
+        topic_stream(spark, os.path.join(root, "topics", CHANGE_TOPIC)), lambda batch, batch_id: write_batch(batch, table, batch_id),
+        checkpoint_of(root, "order_change_reader"), "order_change_reader"))
+    rows = read_batches(spark, table)
+    if rows is None:
+        rows = spark.createDataFrame([], SCHEMA)
+    return rows.select("partition", "offset", "key", "value", F.get_json_object("value", "$.seq").cast("bigint").alias("seq"), F.get_json_object("value", "$.type").alias("op_type"))
 
 
 # ---------------------------------------------------------------- joins of the DWD streams
@@ -229,7 +308,6 @@ def start_wide_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
     ``dt`` and written per micro-batch idempotently.
     """
     table = os.path.join(root, "order_wide")
-    topics = os.path.join(root, "topics")
     pairs = window_pairs(orders_stream, lines_stream)
     declare_table(pairs.sparkSession, table, _with_share(pairs, orders.ORDER_WIDE_COLUMNS))
 
@@ -238,7 +316,8 @@ def start_wide_job(orders_stream: DataFrame, lines_stream: DataFrame, root: str,
         rows = _share_out(batch, os.path.join(root, "order_wide_sums"), batch_id).select(*orders.ORDER_WIDE_COLUMNS).persist()
         try:
             write_batch(rows, table, batch_id, ("dt",))
-            publish(orders.encode_json(rows, "order_detail_id"), topics, batch_id, WIDE_TOPIC)
+            messages = orders.encode_json(rows, "order_detail_id").withColumn("line", F.col("key").cast("bigint"))
+            append(messages, os.path.join(root, "topics", WIDE_TOPIC), batch_id, ["line"])
         finally:
             rows.unpersist()
             batch.unpersist()
@@ -352,6 +431,15 @@ class OrderPipeline:
 
         self._once("dwd", run)
 
+    def topic_to_topic(self, changes: str) -> None:
+        """Process the topic of change messages at ``changes`` as ``start_topic_job`` does."""
+        def run():
+            store = self.store
+            seed_user_state(read_table(self.spark, self.data_dir, "order_info"), os.path.join(self.root, "user_state"))
+            await_done(start_topic_job(topic_stream(self.spark, changes), store, self.root, self.as_of))
+
+        self._once("topics", run)
+
     def _dwd_streams(self) -> tuple[DataFrame, DataFrame]:
         self.dwd()
         return (

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martpulse.operators import applog, feed, orders
-from martpulse.sources import topics
-from martpulse.sources.sinks import read_batches, write_batch
+from martpulse.sources import sinks, topics
+from martpulse.sources.sinks import batch_schema, read_batches, write_batch
 from martpulse.sources.tables import stream_table
 from martpulse.streaming import logs
 from martpulse.streaming.orders import DWD_LINE_COLUMNS, OrderPipeline, start_brand_job, start_line_job, start_wide_job, _dwd_stream
-from martpulse.streaming.runtime import await_done
+from martpulse.streaming.runtime import await_done, start_batches, stream_files
 
 
 def rows(df):
@@ -48,6 +48,31 @@ def test_a_finished_batch_keeps_its_files(spark, tmp_path):
     assert read_batches(spark, path).count() == 3
 
 
+def test_an_unfinished_batch_shows_nothing(spark, tmp_path, monkeypatch):
+    """The job dies after the last file of a batch, before the batch is noted as finished; a stream reads the table meanwhile."""
+    path, read = str(tmp_path / "table"), []
+    write_batch(spark.range(3), path, 0)
+
+    def follow():
+        stream = stream_files(spark, path, batch_schema(spark, path))
+        await_done(start_batches(stream, lambda batch, _: read.extend(r["id"] for r in batch.collect()), str(tmp_path / "read"), "follower"))
+
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "_note", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write_batch(spark.range(3, 9), path, 1)
+    follow()
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "_reveal", lambda *_: 1 / 0)  # now it dies before the files have moved
+        with pytest.raises(ZeroDivisionError):
+            write_batch(spark.range(3, 9), path, 1)
+    follow()
+    assert sorted(read) == [0, 1, 2] and read_batches(spark, path).count() == 3
+    write_batch(spark.range(3, 9), path, 1)
+    follow()
+    assert sorted(read) == list(range(9)) and read_batches(spark, path).count() == 9
+
+
 def test_replayed_layers_double_nothing(spark, sf001):
     """Each job loses its last commit in turn; it and those after it start again."""
     p = OrderPipeline(spark, sf001, "replay")
@@ -63,9 +88,12 @@ def test_replayed_layers_double_nothing(spark, sf001):
     for name in restart:
         commits = glob.glob(os.path.join(p.root.removeprefix("file:"), "_checkpoints", name, "commits", "[0-9]*"))
         last = max(commits, key=lambda c: int(os.path.basename(c)))
-        for file in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
-            if os.path.exists(file):
-                os.remove(file)
+        # The note of the finished batch may be lost too.
+        note = os.path.join(p.root.removeprefix("file:"), name, "_batches", f"{os.path.basename(last)}.done")
+        for file in (last, note):
+            for own in (file, os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc")):
+                if os.path.exists(own):
+                    os.remove(own)
         for later in list(restart)[list(restart).index(name):]:
             await_done(restart[later]())
         assert rows(p.read("order_wide")) == before

@@ -13,6 +13,7 @@ import pytest
 from martpulse.operators import feed as feed_ops
 from martpulse.plans import activity, feed
 from martpulse.sources.sinks import last_batch, read_batches, write_batch
+from martpulse.sources.topic_log import read_topic
 from martpulse.streaming import feed as feed_jobs
 from martpulse.streaming import logs as log_jobs
 from martpulse.streaming import orders as order_jobs
@@ -336,9 +337,9 @@ def test_line_job_rows_and_topics(spark, sf001, order_layers):
         want = (None,) * 6 if sku is None else (
             sku.spu_id, sku.tm_id, sku.category3_id, sku.spu_name, sku.tm_name, sku.category3_name)
         assert (r.spu_id, r.tm_id, r.category3_id, r.spu_name, r.tm_name, r.category3_name) == want
-    messages = read_batches(spark, os.path.join(order_layers, "topics")).where("topic = 'DWD_ORDER_DETAIL'").collect()
-    assert {int(m.key) for m in messages} == {r.id for r in lines}
-    assert all(json.loads(m.value)["id"] == int(m.key) for m in messages)
+    messages = read_topic(spark, os.path.join(order_layers, "topics", "DWD_ORDER_DETAIL")).collect()
+    assert sorted(json.loads(m.value)["id"] for m in messages) == sorted(r.id for r in lines)
+    assert {m.key for m in messages} == {None}
 
 
 def test_collector_topics(spark, sf001, tmp_path):
