@@ -1,11 +1,15 @@
 """Personal data in texts by weak supervision, in DataFrame functions alone.
 
 Strict patterns find e-mail addresses, IP addresses, payment cards and
-international phone numbers, which always count. Looser patterns propose more
-spans. Three labelers vote on every span: its form, lists of known codes, and
-the words before it. Expectation-maximisation over the counts of vote patterns
-estimates how reliable each labeler is, and the resulting probabilities train
-a naive Bayes classifier that decides on the looser spans.
+international phone numbers, which always count. Looser patterns propose much
+more: other numbers, dates, names, spelled-out addresses. Most of that is not
+personal. Three labelers judge every span by its form, by lists of known codes
+and words, and by the words before it; each may say yes, no or nothing.
+Expectation-maximisation estimates from their agreement how reliable each one
+is and how likely each span is personal. These probabilities train a naive
+Bayes classifier on other traits of the spans (their size, their digits, the
+word before them), which decides on the looser ones, also where no labeler has
+an opinion.
 
 A text's matches and the gaps between them, both from the same pattern, give
 the places of the matches.
@@ -27,28 +31,58 @@ STRICT = {
     "card": ("", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9])"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Kinds that the classifier decides on.
+#: Kinds that the classifier decides on. Patterns begin with a character, so that most places are left at once.
 LOOSE = {
     "local_phone": ("-", r"(?<![0-9A-Za-z+().=-])(?<![0-9)][\x20])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9A-Za-z-])"),
     "national_id": ("-", r"(?<![0-9A-Za-z.=-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"),
+    "date": ("", r"[0-9](?<![0-9A-Za-z.=/-][0-9])(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./-][0-9]{1,2}[./-][0-9]{4})(?![0-9A-Za-z/-])"),
+    "number": ("", r"[0-9](?<![0-9A-Za-z.+=/-][0-9])(?<![0-9]\x20[0-9])[0-9]{6,17}+(?![0-9A-Za-z/-])"),
+    "spelled_email": ("dot", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?(?:\(at\)|\[at\]|\x20at\x20|(?<=\x20)at\x20)\x20?[A-Za-z0-9-]++\x20?(?:\(dot\)|\[dot\]|(?<=\x20)dot)\x20?[A-Za-z]{2,}+"),
+    "name": ("", r"[A-Z](?<=[a-z,.]\x20[A-Z])[a-z\u00DF-\u00FF]++(?:\x20[A-Z]\.)?\x20[A-Z][a-z\u00DF-\u00FF]++"),
 }
 _PATTERNS = STRICT | LOOSE
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: Endings of domains, first digits of card issuers, and calling codes that are in use.
-_KNOWN = {
-    "email": r"(?i)\.(?:com|org|net|edu|gov|info|biz|io|de|fr|es|uk|it|nl|eu|ch|at|us|ca|cn|jp|in|br|ru)$",
-    "ip": r"^(?!0|10\.|127\.|22[4-9]|2[3-5])",
-    "card": r"^[3-6]",
-    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
-    "local_phone": r"^\(?[2-9]",
-    "national_id": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
+#: Each labeler says yes to a span that fits its first pattern, else no to one that fits the second, else nothing.
+_ANY, _NONE = "", "(?!)"
+#: By the span's form. Strict kinds have passed their check.
+_FORM = {
+    "local_phone": (r"^\(", _NONE), "national_id": (_NONE, _NONE), "date": (_NONE, _ANY), "number": (_NONE, r"^0|([0-9])\1{4}"),
+    "spelled_email": (r"[(\[]", _NONE), "name": (r"\x20[A-Z]\.\x20", r"^(\S+)\x20\1$"),
 }
+#: Frequent given names and words that begin sentences or titles, in four languages.
+GIVEN_NAMES = (
+    "James John Robert Michael William David Richard Thomas Mary Patricia Jennifer Linda Elizabeth Susan Jessica Sarah Anna Emma "
+    "Hans Peter Klaus Wolfgang Stefan Andreas Monika Sabine Petra Ursula Jean Pierre Michel Philippe Marie Nathalie Isabelle Sylvie "
+    "Antonio Manuel Francisco Javier Carmen Josefa Isabel Dolores"
+).split()
+COMMON_WORDS = (
+    "The Of And To In For With On At By From This That It Is Was As Der Die Das Und Ein Eine Von Mit Im Le La Les Des Et Un Une Du "
+    "El Los Las Del Con Por Para Monday Sunday January March April May June July August United New North South East West"
+).split()
+#: By lists: endings of domains, first digits of card issuers, calling codes in use, numbers never given out, and words.
+_LISTS = {
+    "email": (r"(?i)\.(?:com|org|net|edu|gov|info|biz|io|de|fr|es|uk|it|nl|eu|ch|at|us|ca|cn|jp|in|br|ru)$", _NONE),
+    "ip": (r"^(?!0|10\.|127\.|22[4-9]|2[3-5])", _ANY),
+    "card": (r"^[3-6]", _ANY),
+    "phone": (r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])", _ANY),
+    "local_phone": (r"^\(?[2-9]", _ANY),
+    "national_id": (r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", _ANY),
+    "date": (_NONE, _NONE), "number": (_NONE, _NONE), "spelled_email": (r"(?i)(?:com|org|net|edu|de|fr|es|uk)$", _NONE),
+    "name": (f"^(?:{'|'.join(GIVEN_NAMES)})\\b", f"\\b(?:{'|'.join(COMMON_WORDS)})\\b"),
+}
+_NO_PERSON = r"(?i)\b(?:order|invoice|part|item|model|version|page|no|nr|ref|id|code|chapter|isbn)\b(?:\W+\w+){0,2}\W*$"
+#: By what stands before.
 _CONTEXT = {
-    "email": r"(?i)(?:mail|contact|write|address|reach)", "ip": r"(?i)\b(?:ip|host|server|address|from|login)\b",
-    "card": r"(?i)(?:card|visa|payment|credit|pay)", "phone": r"(?i)(?:phone|call|tel|mobile|fax|contact)",
-    "local_phone": r"(?i)(?:phone|call|tel|mobile|fax|contact|reach)", "national_id": r"(?i)(?:ssn|social|security|tax|id\b)",
+    "email": (r"(?i)(?:mail|contact|write|address|reach)", _NONE), "ip": (r"(?i)\b(?:ip|host|server|address|from|login)\b", _NONE),
+    "card": (r"(?i)(?:card|visa|payment|credit|pay)", _NO_PERSON), "phone": (r"(?i)(?:phone|call|tel|mobile|fax|contact)", _NONE),
+    "local_phone": (r"(?i)(?:phone|call|tel|mobile|fax|contact|reach)", _NO_PERSON), "national_id": (r"(?i)(?:ssn|social|security|tax|id\b)", _NO_PERSON),
+    "date": (r"(?i)\b(?:born|birth|dob|geboren|n\u00E9e?|nacid[oa])\b", _NONE), "number": (r"(?i)(?:phone|call|tel|mobile|account|iban|ssn|passport)", _NO_PERSON),
+    "spelled_email": (r"(?i)(?:mail|contact|write|reach)", _NONE),
+    "name": (r"(?i)\b(?:mrs?|ms|dr|prof|herr|frau|mme|se\u00F1ora?|named?|called|by|dear)\b\.?\x20?$", _NONE),
 }
+#: Traits of a span that the classifier learns from, each a number below this bound.
+_TRAITS = {"digits": 20, "size": 16, "cue": 256}
 #: Characters before a span in which its context is looked for.
 _BEFORE = 40
 
@@ -81,12 +115,14 @@ def _cut(text: Column, kind: str) -> Column:
     """The gaps between matches, each with the match after it; null if there is no match."""
     needed, pattern = _PATTERNS[kind]
     here = text.contains(needed) if needed else F.lit(True)
-    return F.when(here & text.rlike("[0-9@]") & text.rlike(pattern), F.arrays_zip(
+    if kind not in ("name", "spelled_email"):
+        here = here & text.rlike("[0-9@]")
+    return F.when(here & text.rlike(pattern), F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")))
 
 
 def _spans(cut: Column, kind: str) -> Column:
-    """Matches of the right form as structs: kind, start, end (in characters, end exclusive), value, known, context."""
+    """Matches of the right form as structs: kind, start, end (in characters, end exclusive), votes, and their traits."""
     empty = F.array().cast("array<struct<start: bigint, end: bigint, value: string, before: string>>")
     start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
 
@@ -97,9 +133,17 @@ def _spans(cut: Column, kind: str) -> Column:
         return F.struct(last.alias("at"), F.when(piece["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
     found = F.filter(F.aggregate(F.coalesce(cut, F.array().cast("array<struct<gap: string, value: string>>")), start, add, lambda s: s["found"]), lambda s: _form(kind, s["value"]))
+    def vote(labeler: dict, value: Column) -> Column:
+        yes, no = labeler.get(kind, (_ANY, _NONE))
+        return F.when(value.rlike(yes), 1).when(value.rlike(no), 0).otherwise(2)
+
+    word = lambda s: F.lower(F.regexp_extract(s["before"], r"(\p{L}+)\P{L}*$", 1))
     return F.transform(found, lambda s: F.struct(
-        F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.length(_digits(s["value"])).alias("digits"),
-        s["value"].rlike(_KNOWN[kind]).cast("int").alias("known"), s["before"].rlike(_CONTEXT[kind]).cast("int").alias("context")))
+        F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        (vote(_FORM, s["value"]) * 9 + vote(_LISTS, s["value"]) * 3 + vote(_CONTEXT, s["before"])).alias("votes"),
+        F.least(F.length(_digits(s["value"])), F.lit(_TRAITS["digits"] - 1)).alias("digits"),
+        F.least(F.shiftright(F.length(s["value"]), 1), F.lit(_TRAITS["size"] - 1)).alias("size"),
+        F.pmod(F.xxhash64(word(s)), F.lit(_TRAITS["cue"])).cast("int").alias("cue")))
 
 
 def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -112,68 +156,74 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 @dataclass
 class SpanClassifier:
-    """Log-odds of personal data: overall, and for each value of each feature."""
+    """Log-odds of personal data: of each kind, and of each value of each trait."""
 
-    prior: float = 0.0
-    odds: dict[str, dict] = field(default_factory=dict)
+    kinds: dict[str, float] = field(default_factory=dict)
+    traits: dict[str, list[float]] = field(default_factory=dict)
 
     def accepts(self, span: Column) -> Column:
-        total = F.lit(self.prior)
-        for name, table in self.odds.items():
-            for value, weight in table.items():
-                total = total + F.when(span[name] == value, weight).otherwise(0.0)
+        total = F.lit(-math.inf)
+        for kind, odds in self.kinds.items():
+            total = F.when(span["kind"] == kind, odds).otherwise(total)
+        for name, odds in self.traits.items():
+            total = total + F.get(F.lit(odds), span[name])
         return total > 0
 
 
-def _estimate(cells: list[tuple[tuple[int, ...], float]], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability that a span with each vote pattern is personal data, by expectation-maximisation.
+def estimate(cells: dict[tuple[str, int], float], rounds: int = 100) -> dict[tuple[str, int], float]:
+    """Probability that a span of some kind with some votes is personal data, by expectation-maximisation.
 
-    Each labeler says yes with one probability for personal data and another
-    for the rest; the first guess is the share of votes.
+    ``votes`` has a digit to base 3 for each labeler: 0 no, 1 yes, 2 nothing.
+    A labeler says each with one probability for personal data and another
+    for the rest. The first guess is the share of yes among the votes; without
+    any it is low.
     """
-    labelers = len(cells[0][0])
-    truth = {votes: (sum(votes) + 0.5) / (labelers + 1) for votes, _ in cells}
+    said = {cell: (cell[1] // 9, cell[1] // 3 % 3, cell[1] % 3) for cell in cells}
+    truth = {cell: (0.1 + votes.count(1)) / (0.5 + votes.count(0) + votes.count(1)) for cell, votes in said.items()}
+    kinds = {kind for kind, _ in cells}
     for _ in range(rounds):
-        yes = sum(n * truth[v] for v, n in cells)
-        no = sum(n for _, n in cells) - yes
-        rate = [((sum(n * truth[v] for v, n in cells if v[k]) + 1) / (yes + 2), (sum(n * (1 - truth[v]) for v, n in cells if v[k]) + 0.5) / (no + 2)) for k in range(labelers)]
-        for votes, _ in cells:
-            a, b = yes + 1, no + 1
-            for vote, (p, q) in zip(votes, rate, strict=True):
-                a, b = a * (p if vote else 1 - p), b * (q if vote else 1 - q)
-            truth[votes] = a / (a + b)
+        share = {k: (0.2 + sum(n * truth[c] for c, n in cells.items() if c[0] == k)) / (1 + sum(n for c, n in cells.items() if c[0] == k)) for k in kinds}
+        yes = sum(n * truth[c] for c, n in cells.items())
+        no = sum(cells.values()) - yes
+        rate = [[((sum(n * truth[c] for c, n in cells.items() if said[c][k] == v) + (1.5, 2.5, 2)[v]) / (yes + 6),
+                  (sum(n * (1 - truth[c]) for c, n in cells.items() if said[c][k] == v) + (2.5, 1.5, 2)[v]) / (no + 6)) for v in range(3)] for k in range(3)]
+        for cell, votes in said.items():
+            a, b = share[cell[0]], 1 - share[cell[0]]
+            for k, vote in enumerate(votes):
+                a, b = a * rate[k][vote][0], b * rate[k][vote][1]
+            truth[cell] = a / (a + b)
     return truth
 
 
 def learn(docs: DataFrame) -> SpanClassifier:
-    """Train the classifier on the spans of all ``docs``; without loose spans it accepts none."""
+    """Estimate the labelers and train the classifier on the spans of all ``docs``; repeated rows count as often as they occur."""
     spans = candidates(docs, []).select(F.explode("spans").alias("s")).select("s.*")
-    # A row for each kind, number of digits up to 32, and vote pattern.
-    cells = spans.groupBy("kind", F.least("digits", F.lit(32)).alias("digits"), "known", "context").count().collect()
-    if not any(r["kind"] in LOOSE for r in cells):
-        return SpanClassifier(-1.0)
-    votes = lambda r: (int(r["kind"] in STRICT), r["known"], r["context"])
-    counts: dict[tuple, float] = {}
-    for r in cells:
-        counts[votes(r)] = counts.get(votes(r), 0) + r["count"]
-    truth = _estimate(list(counts.items()))
-    yes = sum(r["count"] * truth[votes(r)] for r in cells)
-    no = sum(r["count"] for r in cells) - yes
-    odds: dict[str, dict] = {}
-    for name in ("digits", "known", "context"):
-        for value in {r[name] for r in cells}:
-            own = [r for r in cells if r[name] == value]
-            a = sum(r["count"] * truth[votes(r)] for r in own)
-            b = sum(r["count"] for r in own) - a
-            odds.setdefault(name, {})[value] = math.log((a + 1) / (yes + 2) / ((b + 1) / (no + 2)))
-    return SpanClassifier(math.log((yes + 1) / (no + 1)), odds)
+    traits = F.explode(F.array(F.struct(F.lit("").alias("trait"), F.lit(0).alias("value")), *(
+        F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in _TRAITS)))
+    # A row for each kind, votes and value of a trait.
+    rows = spans.select("kind", "votes", traits.alias("t")).groupBy("kind", "votes", "t.trait", "t.value").count().collect()
+    truth = estimate({(r["kind"], r["votes"]): r["count"] for r in rows if not r["trait"]})
+    odds = lambda yes, no: math.log((yes + 0.2) / (no + 0.8))
+    sums: dict[tuple, list[float]] = {}
+    for r in rows:
+        share = truth[r["kind"], r["votes"]]
+        for key in ((r["kind"],),) if not r["trait"] else ((r["trait"], r["value"]), (r["trait"],)):
+            total = sums.setdefault(key, [0.0, 0.0])
+            total[0] += r["count"] * share
+            total[1] += r["count"] * (1 - share)
+    found = SpanClassifier({kind: odds(*sums[kind,]) for kind in LOOSE if (kind,) in sums})
+    for name, size in _TRAITS.items():
+        yes, no = sums.get((name,), (0.0, 0.0))
+        value = lambda k: sums.get((name, k), (0.0, 0.0))
+        found.traits[name] = [math.log((value(k)[0] + 1) / (yes + size) / ((value(k)[1] + 1) / (no + size))) for k in range(size)]
+    return found
 
 
 def personal_data(docs: DataFrame, classifier: SpanClassifier, keep: list[str]) -> DataFrame:
     """``row`` (the ``keep`` columns) and ``spans`` of personal data: kind, start, end (in characters, end exclusive).
 
-    They come by kind, then start. Null and empty texts have none. Loose spans
-    that overlap strict ones are left out.
+    They come by kind, then start. Null and empty texts have none, and repeated
+    rows the same ones. Loose spans that overlap strict ones are left out.
     """
     found = candidates(docs, keep)
     strict = lambda s: s["kind"].isin(list(STRICT))
