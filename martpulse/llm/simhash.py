@@ -8,7 +8,8 @@ brings all candidate pairs together, and their full distance is checked.
 
 Equal fingerprints are one node of the graph. Within a variant only as many
 links are kept as connect what is within the distance, so a crowd of similar
-texts never becomes a list of all its pairs.
+texts never becomes a list of all its pairs. A variant with very many
+fingerprints is split the same way once more, by its remaining bits.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from martpulse.llm import text as tx
 
 SHINGLE = 3
 DISTANCE = 3
+#: Fingerprints of one variant that are compared in one task; more of them are split.
+CROWD = 4096
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LANES = np.uint64(0x0001000100010001)
 _LANE_ROWS = 65535
@@ -94,9 +97,15 @@ def _connect(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
-def _variant_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links within each variant; the rows come sorted by variant."""
-    def links(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _variant_links(batches: Iterator[pa.RecordBatch], distance: int, crowd: int | None) -> Iterator[pa.RecordBatch]:
+    """Links (low, high) within each variant; the rows come sorted by variant.
+
+    Fingerprints of a variant with over ``crowd`` of them come back as they are, with their ``variant``.
+    """
+    def rows(low: np.ndarray, high: np.ndarray, variant: int | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array([variant] * len(low), pa.int64())], ["low", "high", "variant"])
+
+    def links(keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
         sizes = np.diff(np.append(starts, len(keys)))
         two = starts[sizes == 2]
@@ -104,40 +113,81 @@ def _variant_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator
         near = np.bitwise_count((a ^ b).view(np.uint64)) <= distance
         found = [np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[near]]
         for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-            found.append(np.array(_connect(values[start:start + size], distance), np.int64).reshape(-1, 2))
+            own = values[start:start + size]
+            if crowd and size > crowd:
+                yield rows(own, own, int(keys[start]))
+            else:
+                found.append(np.array(_connect(own, distance), np.int64).reshape(-1, 2))
         both = np.unique(np.concatenate(found), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["low", "high"])
+        yield rows(both[:, 0], both[:, 1])
 
-    keys, values = [], []  # of variants that may go on in the next batch
+    keys, values, crowded = [], [], None  # of a variant that may go on in the next batch
     for batch in batches:
         key, value = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        if crowded is not None:  # its other fingerprints pass through without being held
+            more = int(np.searchsorted(key, crowded, "right"))
+            yield rows(value[:more], value[:more], crowded)
+            key, value = key[more:], value[more:]
         if not len(key):
             continue
+        crowded = None
         done = int(np.searchsorted(key, key[-1]))
         if done or (keys and keys[0][0] != key[0]):
-            yield links(np.concatenate([*keys, key[:done]]), np.concatenate([*values, value[:done]]))
+            yield from links(np.concatenate([*keys, key[:done]]), np.concatenate([*values, value[:done]]))
             keys, values = [], []
         keys.append(key[done:])
         values.append(value[done:])
+        if crowd and sum(map(len, keys)) > crowd:
+            crowded = int(key[-1])
+            yield from links(np.concatenate(keys), np.concatenate(values))
+            keys, values = [], []
     if keys:
-        yield links(np.concatenate(keys), np.concatenate(values))
+        yield from links(np.concatenate(keys), np.concatenate(values))
 
 
-def links(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
+def _width(bits: int, distance: int) -> int:
+    """Bits of a segment if ``bits`` are cut so that one segment of two near fingerprints differs by one bit at most."""
+    return -(-bits // (distance // 2 + 1))
+
+
+def _split(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """Variants of the bits outside the segment that a crowded variant (variant, fingerprint) shares."""
+    width = _width(64, distance)
+    for batch in batches:
+        variant, prints = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        for segment in np.unique(variant & 63).tolist():
+            own = variant & 63 == segment
+            value, low, high = prints[own].view(np.uint64), segment * width, min(64, segment * width + width)
+            upper = value >> np.uint64(high) if high < 64 else np.zeros_like(value)
+            rest = upper << np.uint64(low) | value & np.uint64((1 << low) - 1)
+            part = _width(64 - high + low, distance)
+            for bit in range(64 - high + low):
+                kept = rest >> np.uint64(bit // part * part) & np.uint64((1 << part) - 1 & ~(1 << bit % part))
+                key = tx.mix(tx.mix(kept + variant[own].view(np.uint64)) + np.uint64(bit))
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(prints[own])], ["variant", "fingerprint"])
+
+
+def links(nodes: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
     """Pairs (low, high) of distinct fingerprints that connect all those within ``distance`` bits."""
-    segments = distance // 2 + 1  # one of them holds distance // segments = 1 or 0 of the differing bits
-    width = -(-64 // segments)
+    width = _width(64, distance)
     bit = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")
     number = (F.col("bit") / width).cast("int")
     part = F.expr(f"shiftrightunsigned(fingerprint, cast(bit / {width} as int) * {width})")
     if width < 64:
         part = part.bitwiseAND((1 << width) - 1)
     deleted = F.expr(f"shiftleft(1L, bit % {width})")
-    variants = nodes.select("fingerprint", bit).select(
-        F.xxhash64(number, F.col("bit"), part.bitwiseAND(F.bitwise_not(deleted))).alias("variant"), "fingerprint")
-    found = variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(
-        lambda batches: _variant_links(batches, distance), "low bigint, high bigint")
-    return found.distinct()
+    # The lowest bits name the segment.
+    variant = F.xxhash64(F.col("bit"), part.bitwiseAND(F.bitwise_not(deleted))).bitwiseAND(-64).bitwiseOR(number)
+    variants = nodes.select("fingerprint", bit).select(variant.alias("variant"), "fingerprint")
+
+    def compare(rows: DataFrame, crowd: int | None) -> DataFrame:
+        return rows.repartition("variant").sortWithinPartitions("variant").mapInArrow(
+            lambda batches: _variant_links(batches, distance, crowd), "low bigint, high bigint, variant bigint")
+
+    found = tx.stored(compare(variants, crowd))
+    crowded = found.where("variant is not null").select("variant", F.col("low").alias("fingerprint"))
+    again = crowded.mapInArrow(lambda batches: _split(batches, distance), "variant bigint, fingerprint bigint")
+    return found.where("variant is null").unionByName(compare(again, None)).select("low", "high").distinct()
 
 
 def components(pairs: DataFrame) -> DataFrame:
