@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martpulse.llm import text as tx
 from martpulse.llm.spancodes import SpanCodes
@@ -212,7 +215,10 @@ class ByteBPE:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
-    """The token ids of each text: ``row`` (the ``keep`` columns) and ``found.ids``. A null or empty text has none."""
+    """The token ids of each text: ``row`` (the ``keep`` columns) and ``found.ids``.
+
+    A null or empty text has none; equal texts have equal ids.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file
     made: list[ByteBPE] = []
 
@@ -225,6 +231,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFra
     return tx.per_text(docs, ids, "ids array<int>", keep)
 
 
+def decode(rows: DataFrame, ranks: dict[bytes, int], keep: list[str], ids: str = "ids") -> DataFrame:
+    """The text that the ids of each row stand for: ``row`` (the ``keep`` columns) and ``text``; '' for null or no ids."""
+    sent = rows.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file
+    taken = rows.select(F.struct(*(rows[c] for c in keep)).alias("row"), rows[ids].cast("array<int>").alias("ids"))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ByteBPE(sent.value)
+        for batch in batches:
+            lists = batch.column(1)
+            sizes = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
+            found = np.asarray(lists.flatten())
+            cuts = np.append(0, np.cumsum(own.decoded_sizes(found)))[np.append(0, np.cumsum(sizes))]
+            text = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(own.decode(found))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), text.cast(pa.string())], ["row", "text"])
+
+    return taken.mapInArrow(texts, StructType().add("row", taken.schema["row"].dataType).add("text", "string"))
+
+
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
     """Encode each text and decode it again: ``found`` has n_tokens and SHA-256 digests of the ids and of the decoded bytes."""
     sent = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file

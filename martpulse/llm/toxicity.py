@@ -26,8 +26,8 @@ TRAIN_TEXTS = 50_000
 BUCKETS = 1 << 22
 #: Weight of the Dirichlet prior, as a share of all counted words.
 PRIOR = 0.1
-#: A word scores its log-odds less so many standard deviations and ``MARGIN``, which topics and languages that are only
-#: somewhat more frequent in toxic texts don't reach; words not above 0 then cost ``STEP`` each.
+#: Log-odds move towards 0 by so many standard deviations and ``MARGIN``, which topics and languages that are only somewhat
+#: more frequent in one kind of text don't reach. Any word not above 0 then costs ``STEP`` besides its own log-odds.
 DEVIATIONS = 2.5
 MARGIN = 0.5
 STEP = 0.2
@@ -40,18 +40,19 @@ def _buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (hashes >> np.uint64(42)).astype(np.int64), np.searchsorted(starts, bounds)
 
 
-def maximal_segments(places: list[int], scores: list[float], step: float) -> list[tuple[int, int, float]]:
+def maximal_segments(places: list[int], scores: list[float], gaps: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first word, end, score) of a text, in linear time.
 
-    ``places`` and ``scores`` are its positive words; any other costs ``step``.
-    A candidate keeps the sum before it and the sum at its end; a new one is
-    joined with the last candidate that starts lower and ends lower.
+    ``places`` and ``scores`` are its positive words, and ``gaps`` what the
+    words between each one and the one before it cost. A candidate keeps the
+    sum before it and the sum at its end; a new one is joined with the last
+    candidate that starts lower and ends lower.
     """
     found: list[tuple[int, int, float, float, int]] = []
-    total, last = 0.0, -1
-    for place, score in zip(places, scores, strict=True):
-        low = total - step * (place - last - 1)
-        total, last = low + score, place
+    total = 0.0
+    for place, score, gap in zip(places, scores, gaps, strict=True):
+        low = total - gap
+        total = low + score
         start, left, right = place, low, total
         j = len(found) - 1
         while True:
@@ -75,12 +76,14 @@ def _segments(texts: pa.Array, buckets: np.ndarray, weights: np.ndarray) -> dict
         counts.append(np.diff(cuts))
         scores = table[words]
         positive = np.flatnonzero(scores > 0)
+        cost = np.append(0, np.cumsum(np.where(scores > 0, 0, STEP - scores).astype(np.float64)))
+        gaps = np.diff(cost[positive], prepend=0)  # the first one of a text begins anew, see below
         edges = np.searchsorted(positive, cuts)
         for k in np.flatnonzero(np.diff(edges)).tolist():
             own = positive[edges[k]:edges[k + 1]]
             found[first + k] = [
                 {"start": a, "end": b, "score": s}
-                for a, b, s in maximal_segments((own - cuts[k]).tolist(), scores[own].tolist(), STEP)
+                for a, b, s in maximal_segments((own - cuts[k]).tolist(), scores[own].tolist(), [0.0, *gaps[edges[k] + 1:edges[k + 1]].tolist()])
             ]
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
     return {"words": np.concatenate(counts), "segments": pa.array(found, kind)}
@@ -148,9 +151,10 @@ def train(docs: DataFrame, labels: DataFrame, *, most: int = TRAIN_TEXTS) -> Tox
     prior, mass = PRIOR * (F.col("toxic") + F.col("clean")), PRIOR * (n1 + n0)
     odds = lambda y, n: F.log((F.col(y) + prior) / (n + mass - F.col(y) - prior))
     spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
-    weight = odds("toxic", n1) - odds("clean", n0) - DEVIATIONS * spread - MARGIN
-    positive = counts.select("bucket", weight.alias("weight")).where("weight > 0").toPandas()  # a row for each bucket at most
-    model = ToxicityModel(positive["bucket"].to_numpy(np.int64), positive["weight"].to_numpy(np.float32))
+    own, slack = odds("toxic", n1) - odds("clean", n0), DEVIATIONS * spread + MARGIN
+    weight = F.signum(own) * F.greatest(F.abs(own) - slack, F.lit(0.0))
+    weighed = counts.select("bucket", weight.alias("weight")).where("weight <> 0").toPandas()  # a row for each bucket at most
+    model = ToxicityModel(weighed["bucket"].to_numpy(np.int64), weighed["weight"].to_numpy(np.float32))
 
     judged = tx.stored(segments(sample, model, ["toxic"]).select("row.toxic", "found"))
     one = judged.where("toxic = 0").select("found.words", F.explode_outer("found.segments").alias("s"))
