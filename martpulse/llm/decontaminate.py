@@ -4,8 +4,9 @@ Every Arrow batch of documents is a shard. Its suffix array holds the word
 positions that can start a benchmark passage, ordered by the words that
 follow. All suffixes of the benchmark items are looked up in it by binary
 search, word by word, which gives every verbatim occurrence and its place.
-Documents never move between tasks; the benchmark is read in blocks of bounded
-size, and each block passes over the documents once.
+Occurrences that follow each other in document and item alike are one longest
+match. Documents never move between tasks; the benchmark is read in blocks of
+bounded size, one at a time, and each block passes over the documents once.
 """
 
 from __future__ import annotations
@@ -31,21 +32,22 @@ _SEED_BITS = 22
 class Passages:
     """The distinct passages of a block of benchmark items, as rows of word hashes padded with 0, in order.
 
-    The items of passage ``k`` are ``names[i]`` for ``i`` in ``owners[cuts[k]:cuts[k + 1]]``.
+    Passage ``k`` stands in the items ``names[i]`` for ``i`` in ``owners[cuts[k]:cuts[k + 1]]``, from the words ``places`` on.
     """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.window, self.names = window, [name for name, _ in items]
-        passages, owners = [np.zeros((0, window), np.uint64)], [np.zeros(0, np.int32)]
+        passages, owners, places = [np.zeros((0, window), np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for item, words in enumerate(_item_words([text for _, text in items])):
             if 0 < len(words) < window:
                 words = np.append(words, np.zeros(window - len(words), np.uint64))
             if len(words):
                 passages.append(np.lib.stride_tricks.sliding_window_view(words, window))
                 owners.append(np.full(len(passages[-1]), item, np.int32))
-        words, self.owners = np.concatenate(passages), np.concatenate(owners)
+                places.append(np.arange(len(passages[-1]), dtype=np.int32))
+        words, self.owners, self.places = np.concatenate(passages), np.concatenate(owners), np.concatenate(places)
         order = np.lexsort(words.T[::-1])
-        words, self.owners = words[order], self.owners[order]
+        words, self.owners, self.places = words[order], self.owners[order], self.places[order]
         first = np.ones(len(words), bool)
         first[1:] = (words[1:] != words[:-1]).any(1)
         self.words, self.cuts = words[first], np.append(np.flatnonzero(first), len(words))
@@ -61,6 +63,26 @@ class Passages:
         """The sorted ids of the items that have any of ``passages``."""
         return sorted({self.names[i] for k in passages for i in self.owners[self.cuts[k]:self.cuts[k + 1]].tolist()})
 
+    def matches(self, hits: list[tuple[int, int]]) -> list[dict]:
+        """The longest verbatim matches of a text whose word ``place`` begins ``passage``, for each (place, passage) of ``hits``.
+
+        From each word on the longest match with an item counts, unless the one from the word before reaches as far.
+        """
+        reach: dict[int, dict[int, tuple[int, int]]] = {}  # by item and place: where the match ends, and minus its place in the item
+        ends: dict[int, tuple[int, dict[int, int], dict[int, int]]] = {}  # by item: the last place, ends of matches from the next place, and from it
+        for place, passage in sorted(hits, reverse=True):
+            own = slice(self.cuts[passage], self.cuts[passage + 1])
+            for item, at in zip(self.owners[own].tolist(), self.places[own].tolist(), strict=True):
+                before, following, here = ends.get(item, (-1, {}, {}))
+                if before != place:
+                    following, here = here if before == place + 1 else {}, {}
+                    ends[item] = place, following, here
+                here[at] = following.get(at + 1, place + int(self.sizes[passage]))
+                found = reach.setdefault(item, {})
+                found[place] = max(found.get(place, (0, 0)), (here[at], -at))
+        return [{"start": place, "end": end, "item": self.names[item], "item_start": -at} for item, found in reach.items()
+                for place, (end, at) in found.items() if found.get(place - 1, (0, 0))[0] < end]
+
 
 def _prefix(words: np.ndarray, size: int) -> np.ndarray:
     return tx.window_hash(words[:, :size].reshape(-1), size)[::size] if len(words) else np.zeros(0, np.uint64)
@@ -129,7 +151,7 @@ def _bisect(column: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.nd
 
 
 def find(texts: pa.Array, passages: Passages) -> dict[str, pa.Array]:
-    """Words of each text, the stretches of words that lie in benchmark passages, and the items these come from."""
+    """Words of each text, the stretches of words that lie in benchmark passages, the items these come from, and the longest matches."""
     counts, rows, places, words = _suffixes(texts, passages)
     order = np.lexsort(words.T[::-1])  # the shard's suffix array
     rows, places, words = rows[order], places[order], words[order]
@@ -150,11 +172,13 @@ def find(texts: pa.Array, passages: Passages) -> dict[str, pa.Array]:
         for row, place, q in zip(rows[places_of].tolist(), places[places_of].tolist(), np.repeat(query, high - low).tolist(), strict=True):
             own = hits.setdefault(row, ([], set()))
             own[0].append((place, place + int(passages.sizes[q])))
-            own[1].add(q)
+            own[1].add((place, q))
     stretches: list[list[dict]] = [[] for _ in range(len(texts))]
     items: list[list[str]] = [[] for _ in range(len(texts))]
+    matches: list[list[dict]] = [[] for _ in range(len(texts))]
     for row, (found, queries) in hits.items():
-        items[row] = passages.items(queries)
+        items[row] = passages.items({q for _, q in queries})
+        matches[row] = sorted(passages.matches(queries), key=lambda m: tuple(m.values()))
         for start, end in sorted(found):
             if stretches[row] and start <= stretches[row][-1]["end"]:
                 stretches[row][-1]["end"] = max(end, stretches[row][-1]["end"])
@@ -164,6 +188,7 @@ def find(texts: pa.Array, passages: Passages) -> dict[str, pa.Array]:
         "words": pa.array(counts, pa.int64()),
         "stretches": pa.array(stretches, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
         "items": pa.array(items, pa.list_(pa.string())),
+        "matches": pa.array(matches, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string()), ("item_start", pa.int64())]))),
     }
 
 
@@ -189,24 +214,34 @@ def contamination(
     each judged alike. Returns ``row`` (the ``keep`` columns) and ``found``:
     ``words``, ``n_hit`` (words within an occurrence of a passage),
     ``stretches`` (longest runs of such words, end exclusive; runs that touch
-    are joined) and ``items`` (sorted ids whose passages occur).
+    are joined), ``items`` (sorted ids whose passages occur) and ``matches``:
+    every longest verbatim match with an item, as ``start``, ``end``, ``item``
+    and ``item_start``, all counted in words.
     """
-    schema = "words bigint, stretches array<struct<start: bigint, end: bigint>>, items array<string>"
+    schema = ("words bigint, stretches array<struct<start: bigint, end: bigint>>, items array<string>, "
+              "matches array<struct<start: bigint, end: bigint, item: string, item_start: bigint>>")
     context = docs.sparkSession.sparkContext
-    # Each broadcast holds at most block_bytes of text.
-    sent = [context.broadcast(Passages(block, window)) for block in blocks(benchmark, item_column, item_text, block_bytes)]
-    carried = keep if len(sent) == 1 or text_column in keep else [*keep, text_column]
-    result = tx.per_text(docs, lambda texts: find(texts, sent[0].value), schema, carried, text_column)
-    for more in sent[1:]:
-        again = tx.per_text(
-            result.select(F.struct("row", "found").alias("before")), lambda texts, more=more: find(texts, more.value),
-            schema, ["before"], F.col(f"before.row.{text_column}"),
-        )
-        old, new = F.col("row.before.found"), F.col("found")
-        result = again.select(F.col("row.before.row").alias("row"), F.struct(
-            old["words"].alias("words"), F.expr(_JOINED).alias("stretches"),
-            F.array_sort(F.array_union(old["items"], new["items"])).alias("items"),
-        ).alias("found"))
+    parts = blocks(benchmark, item_column, item_text, block_bytes)
+    block, following = next(parts), next(parts, None)
+    carried = keep if following is None or text_column in keep else [*keep, text_column]
+    result = None
+    while block is not None:
+        if result is not None:  # so that only one block is held at a time
+            result = tx.stored(result)
+            sent.destroy()
+        sent = context.broadcast(Passages(block, window))  # at most block_bytes of text
+        search = lambda texts, sent=sent: find(texts, sent.value)
+        if result is None:
+            result = tx.per_text(docs, search, schema, carried, text_column)
+        else:
+            again = tx.per_text(result.select(F.struct("row", "found").alias("before")), search, schema, ["before"], F.col(f"before.row.{text_column}"))
+            old, new = F.col("row.before.found"), F.col("found")
+            result = again.select(F.col("row.before.row").alias("row"), F.struct(
+                old["words"].alias("words"), F.expr(_JOINED).alias("stretches"),
+                F.array_sort(F.array_union(old["items"], new["items"])).alias("items"),
+                F.array_sort(F.concat(old["matches"], new["matches"])).alias("matches"),
+            ).alias("found"))
+        block, following = following, next(parts, None)
     total = F.aggregate("found.stretches", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return result.withColumn("found", F.col("found").withField("n_hit", total))
 

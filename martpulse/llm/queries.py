@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", F.col("found.words").alias("n_words"), F.col("found.n_hit").alias("n_hit"),
         F.size("found.items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", "found.items").cast("binary"), 256).alias("items_sha256"),
-        (F.col("found.n_hit") > 0).alias("contaminated"), F.col("found.stretches").alias("passages"),
+        (F.col("found.n_hit") > 0).alias("contaminated"), F.col("found.matches").alias("passages"),
     )
 
 
