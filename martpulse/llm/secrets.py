@@ -85,4 +85,5 @@ def secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """
     scan_new(docs, ledger)
     rows = docs.select("doc_id", _blob(docs))
-    return rows.join(read_ledger(docs, ledger), "blob", "left").select("doc_id", "spans")
+    known = read_ledger(docs, ledger).dropDuplicates(["blob"])  # runs at the same time may have added one content twice
+    return rows.join(known, "blob", "left").select("doc_id", "spans")
