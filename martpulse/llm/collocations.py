@@ -30,9 +30,9 @@ INSIDE = 50
 #: Phrases listed for each language.
 TOP = 2000
 #: Phrases in a trie; more of them take further passes over the texts. Bounds what is sent to the tasks.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 600_000
 #: Bits of the table that tells which phrases may be frequent, also sent to the tasks.
-FILTER_BITS = 28
+FILTER_BITS = 27
 #: Texts fall into ``2 ** PART_BITS`` parts by a hash of their own. Each frequent phrase is read from the texts of one part.
 PART_BITS = 12
 #: Hashes that a task counts before it passes them on.
@@ -219,7 +219,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
     passes = max(1, -(-found.count() // trie_phrases))
     counts = None
     for k in range(passes):
-        part = found.where(F.pmod("key", F.lit(passes)) == k).select("key", "lang_key", *(
+        part = found.where(F.pmod(F.xxhash64(F.element_at("words", 1)), F.lit(passes)) == k).select("key", "lang_key", *(
             F.coalesce(F.get("words", F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(LONGEST))).toArrow()  # about trie_phrases rows of numbers
         column = lambda name: part[name].to_numpy()
         trie = Trie(column("lang_key").view(np.uint64), np.stack([column(f"w{i}") for i in range(LONGEST)], 1).view(np.uint64), column("key"))
