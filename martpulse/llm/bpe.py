@@ -215,7 +215,7 @@ class ByteBPE:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
-    """The token ids of each text: ``row`` (the ``keep`` columns) and ``found.ids``.
+    """The token ids of each text: ``row`` (the ``keep`` columns) and ``found``: ``ids``, and ``exact`` if they decode to the text.
 
     A null or empty text has none; equal texts have equal ids.
     """
@@ -225,10 +225,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFra
     def ids(texts: pa.Array) -> dict[str, pa.Array]:
         if not made:
             made.append(ByteBPE(sent.value))
-        counts, found = made[0].encode(texts)
-        return {"ids": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(found))}
-
-    return tx.per_text(docs, ids, "ids array<int>", keep)
+        counts, found, exact = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, bool)]
+        for first, data, bounds in tx.runs(texts):
+            sizes, own = made[0].encode(texts.slice(first, len(bounds) - 1))
+            back = made[0].decode(own)
+            ends = np.append(0, np.cumsum(made[0].decoded_sizes(own)))[np.append(0, np.cumsum(sizes))]
+            same = np.full(len(sizes), np.array_equal(back, data) and np.array_equal(ends, bounds))
+            if not same.all():
+                same = np.array([np.array_equal(back[ends[k]:ends[k + 1]], data[bounds[k]:bounds[k + 1]]) for k in range(len(sizes))])
+            counts.append(sizes)
+            found.append(own)
+            exact.append(same)
+        cuts = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
+        return {"ids": pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(found))), "exact": np.concatenate(exact)}
+
+    return tx.per_text(docs, ids, "ids array<int>, exact boolean", keep)
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int], keep: list[str], ids: str = "ids") -> DataFrame:

@@ -111,6 +111,8 @@ class Trie:
 
         ``roots`` are the words' root hashes; sequences don't go on into another of ``pieces``.
         """
+        if not len(self.roots):
+            return np.zeros(0, np.int32)
         codes = self.code(hashes)
         at = np.minimum(np.searchsorted(self.roots, roots), len(self.roots) - 1)
         place = np.flatnonzero(self.roots[at] == roots)

@@ -84,3 +84,13 @@ def test_round_trip_digests(docs):
         assert row["found"]["decoded_sha256"] == hashlib.sha256((texts[row["row"]["doc_id"]] or "").encode()).hexdigest()
     ids = {r["row"]["doc_id"]: r["found"]["ids"] for r in bpe.encode(docs, ranks, ["doc_id"]).collect()}
     assert ids[[k for k, t in texts.items() if t is None][0]] == []
+
+
+def test_stored_ids_decode_to_their_texts(spark):
+    ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate([*TEXTS, TEXTS[5]])], "doc_id int, text string, ids int")
+    encoded = bpe.encode(docs, ranks, ["doc_id"]).select("row.doc_id", "found.ids", "found.exact")
+    assert encoded.where("exact").count() == len(TEXTS) + 1
+    found = {r["row"]["doc_id"]: r["text"] for r in bpe.decode(encoded, ranks, ["doc_id"]).collect()}
+    assert found == {k: t or "" for k, t in enumerate([*TEXTS, TEXTS[5]])}
+    assert bpe.decode(encoded.limit(0), ranks, ["doc_id"]).count() == 0
