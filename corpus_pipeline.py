@@ -44,9 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text: doc_id, n_tokens, ids, exact."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = bpe.encode(docs, ranks, ["doc_id", "text"]).select("row.doc_id", "row.text", "found.ids")
-    return bpe.decode(encoded, ranks, encoded.columns).select(
-        "row.doc_id", F.size("row.ids").cast("bigint").alias("n_tokens"), "row.ids", (F.col("text") == F.coalesce("row.text", F.lit(""))).alias("exact"))
+    return bpe.encode(docs, ranks, ["doc_id"]).select("row.doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"), "found.ids", "found.exact")
 
 
 STAGES = [
