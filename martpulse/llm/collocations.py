@@ -35,6 +35,10 @@ TRIE_PHRASES = 600_000
 FILTER_BITS = 27
 #: Texts fall into ``2 ** PART_BITS`` parts by a hash of their own. Each frequent phrase is read from the texts of one part.
 PART_BITS = 12
+#: Bits of a phrase's hash by which it is counted when candidates are looked for. Phrases that share them count as one, so none is missed.
+KEY_BITS = 48
+#: Text whose phrases one range of hashes takes; a task adds up one range at a time.
+RANGE_BYTES = 8 << 20
 #: Hashes that a task counts before it passes them on.
 _HELD = 1 << 22
 
@@ -88,41 +92,71 @@ def _summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts, parts[order[first]]
 
 
-def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Distinct ``key``, ``count`` and ``part`` of many keys, as far as they fit in memory at once."""
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Distinct keys of many, with their counts and parts, as far as they fit in memory at once.
+
+    They come sorted and packed, a row for each range of hashes that has some.
+    """
+    edges = np.array([(k << KEY_BITS) // ranges for k in range(1, ranges)], np.uint64)
+
+    def packed(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        some = np.flatnonzero(np.diff(cuts))
+        blocks = lambda values: pa.array([tx.pack(values(slice(cuts[k], cuts[k + 1]))) for k in some], pa.binary())
+        return pa.RecordBatch.from_arrays([
+            pa.array(some, pa.int32()), blocks(lambda own: np.diff(keys[own], prepend=np.uint64(0))), blocks(lambda own: counts[own]),
+            blocks(lambda own: parts[own])], ["range", "keys", "counts", "parts"])
+
     held, size = [], 0
-    batch = lambda keys, counts, parts: pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (keys, counts, parts)], ["key", "count", "part"])
     for keys, parts in found:
-        held.append((keys, np.ones(len(keys), np.int64), parts))
+        held.append((keys, np.broadcast_to(np.int64(1), len(keys)), parts.astype(np.uint16)))
         size += len(keys)
         if size >= _HELD:
             held = [_summed(held)]
             size = len(held[0][0])
             if size >= _HELD // 2:
-                yield batch(*held[0])
+                yield packed(*held[0])
                 held, size = [], 0
     if held:
-        yield batch(*_summed(held))
+        yield packed(*_summed(held))
+
+
+def _often(blocks: pa.Table, least: int) -> pa.Table:
+    """``key`` and ``part`` of the keys of one range that were counted ``least`` times in all tasks."""
+    column = lambda name: map(tx.unpack, blocks.column(name).to_pylist())
+    keys, counts, parts = _summed([
+        (np.cumsum(k, dtype=np.uint64), c.astype(np.int64), p) for k, c, p in zip(column("keys"), column("counts"), column("parts"), strict=True)])
+    often = counts >= least
+    return pa.table({"key": pa.array(keys[often].view(np.int64)), "part": pa.array(parts[often].astype(np.int64))})
+
+
+#: A key's second bit in the filter comes from its bits above these.
+_SECOND = KEY_BITS - FILTER_BITS
 
 
 def _may(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the filter has the keys' bits."""
-    bit = keys & np.uint64((1 << FILTER_BITS) - 1)
-    return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    """Whether the filter has both of each key's bits."""
+    def has(values: np.ndarray) -> np.ndarray:
+        bit = values & np.uint64((1 << FILTER_BITS) - 1)
+        return (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    found = has(keys)
+    found[found] = has(keys[found] >> np.uint64(_SECOND))
+    return found
 
 
 def _filter(keys: DataFrame, key: Column) -> np.ndarray:
-    """A table of ``2 ** FILTER_BITS`` bits with one set for each key."""
-    bit = key.bitwiseAND((1 << FILTER_BITS) - 1)
-    pages = keys.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits")).toArrow()
+    """A Bloom filter: a table of ``2 ** FILTER_BITS`` bits with two set for each key."""
+    both = keys.select(F.explode(F.array(*(k.bitwiseAND((1 << FILTER_BITS) - 1) for k in (key, F.shiftright(key, _SECOND))))).alias("bit"))
+    pages = both.groupBy(F.shiftright("bit", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")).toArrow()
     table = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
     for page, bits in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
         table[page] = np.frombuffer(bits, np.uint8)
     return table.ravel()
 
 
-def _frequent(rows: DataFrame, size: int, shorter: Callable[[], np.ndarray] | None, least: int) -> DataFrame:
-    """``key`` of the phrases of ``size`` words that occur ``least`` times, and a ``part`` whose texts have it.
+def _frequent(rows: DataFrame, size: int, shorter: Callable[[], np.ndarray] | None, least: int, ranges: int) -> DataFrame:
+    """``key`` (``KEY_BITS`` bits) of the phrases of ``size`` words that occur ``least`` times, and a ``part`` whose texts have it.
 
     Both shorter phrases in them must be frequent.
     """
@@ -132,11 +166,10 @@ def _frequent(rows: DataFrame, size: int, shorter: Callable[[], np.ndarray] | No
             if shorter:
                 part = _may(shorter(), words.phrases(size - 1)[0])
                 inside &= part[:-1][:len(found)] & part[1:][:len(found)]
-            yield found[inside], words.parts[:len(found)][inside]
+            yield found[inside] & np.uint64((1 << KEY_BITS) - 1), words.parts[:len(found)][inside]
 
-    counts = rows.mapInArrow(lambda batches: _counted(keys(batches)), "key bigint, count bigint, part bigint")
-    # Tasks have added up their own counts, so the rows go to their places as they are.
-    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count"), F.min("part").alias("part")).where(F.col("count") >= least).select("key", "part")
+    counts = rows.mapInArrow(lambda batches: _counted(keys(batches), ranges), "range int, keys binary, counts binary, parts binary")
+    return counts.groupBy("range").applyInArrow(lambda blocks: _often(blocks, least), "key bigint, part bigint")
 
 
 _CANDIDATE = "key bigint, lang_key bigint, phrase string, words array<bigint>, first array<bigint>, rest array<bigint>"
@@ -200,11 +233,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
     text = docs["text"].cast("string")
     rows = docs.select(F.xxhash64(F.coalesce(docs["lang"].cast("string"), F.lit("und"))).alias("lang_key"),
                        F.xxhash64(text).bitwiseAND((1 << PART_BITS) - 1).alias("part"), text.alias("text"))
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0) // RANGE_BYTES)
     frequent, shorter = [], None
     for size in range(2, LONGEST + 1):
         if frequent:
             shorter = context.broadcast(_filter(frequent[-1], F.col("key")))  # 2 ** FILTER_BITS bits
-        frequent.append(tx.stored(_frequent(rows, size, shorter and (lambda sent=shorter: sent.value), least)))
+        frequent.append(tx.stored(_frequent(rows, size, shorter and (lambda sent=shorter: sent.value), least, ranges)))
     sure = frequent[0]
     for more in frequent[1:]:
         sure = sure.unionByName(more)
@@ -213,7 +247,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
     chosen = context.broadcast(_filter(sure, F.col("key").bitwiseXOR(F.shiftleft("part", _PART_SHIFT))))  # as large
     found = tx.stored(rows.mapInArrow(lambda batches: _candidates(batches, chosen.value), _CANDIDATE).dropDuplicates(["key"]))
     chosen.destroy()
-    longer = found.where(F.size("words") > 1).join(sure, "key", "left_semi")
+    longer = found.where(F.size("words") > 1).join(
+        sure.select(F.col("key").alias("frequent")), F.col("key").bitwiseAND((1 << KEY_BITS) - 1) == F.col("frequent"), "left_semi")
     found = tx.stored(longer.unionByName(found.where(F.size("words") == 1)))
 
     passes = max(1, -(-found.count() // trie_phrases))

@@ -59,18 +59,6 @@ class _Grams:
             self.places.append(places.astype(np.int32))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers as bytes: the lowest byte of all, then the next, and so on, as the high ones compress well."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(len(values), 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(raw: bytes) -> np.ndarray:
-    count = int.from_bytes(raw[:8], "little")
-    planes = np.frombuffer(pa.decompress(raw[8:], 8 * count, codec="zstd", asbytes=True) if count else b"", np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").reshape(count)
-
-
 def _compressed(texts: pa.Array) -> pa.Array:
     """Each text after its size, compressed: chunks of text make up much of what tasks exchange."""
     codec = pa.Codec("zstd")
@@ -119,7 +107,7 @@ def _answered(grams: _Grams, learned: np.ndarray, parts: list[list[bytes]]) -> t
     counts, shared = [], None
     for size in range(1, len(parts[0]) + 1):
         asked, own = _asked(grams, size, shared), _own(grams, size, learned)
-        answer = np.concatenate([_unpack(p[size - 1]) for p in parts]).astype(np.int64)
+        answer = np.concatenate([tx.unpack(p[size - 1]) for p in parts]).astype(np.int64)
         shared = np.zeros(len(own), bool)
         own[asked], shared[asked] = answer >> 1, answer & 1
         counts.append(own)
@@ -146,8 +134,8 @@ def _ask(table: pa.Table, answers: pa.Table | None, order: int, buckets: int) ->
         asked = _asked(grams, size, shared)
         own, hashes = _own(grams, size, learned)[asked], grams.distinct[size - 1][asked]
         cuts = [0, *np.searchsorted(hashes, _edges(buckets)).tolist(), len(hashes)]
-        keys.append([_pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-        counts.append([_pack(own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        keys.append([tx.pack(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        counts.append([tx.pack(own[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
     same = lambda value, kind: pa.array(np.full(buckets, value), kind)
     packed = pa.list_(pa.binary())
     return pa.table({
@@ -165,14 +153,14 @@ def _answer(table: pa.Table) -> pa.Table:
     keys, counts, answers = (table.column(name).to_pylist() for name in ("keys", "counts", "earlier"))
     distinct = table.column("distinct")
     for size in range(len(keys[0])):
-        own = [np.cumsum(_unpack(k[size]), dtype=np.uint64) for k in keys]
+        own = [np.cumsum(tx.unpack(k[size]), dtype=np.uint64) for k in keys]
         known, places = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(places, np.concatenate([_unpack(c[size]) for c in counts]), len(known)).astype(np.int64)
+        totals = np.bincount(places, np.concatenate([tx.unpack(c[size]) for c in counts]), len(known)).astype(np.int64)
         if not answers[0]:
             distinct = pa.array(np.full(len(keys), np.count_nonzero(totals)), pa.int64())
         totals = 2 * totals + (np.bincount(places, minlength=len(known)) > 1)
         cuts = np.append(0, np.cumsum([len(k) for k in own])).tolist()
-        answers = [[*answer, _pack(totals[places[a:b]])] for answer, a, b in zip(answers, cuts[:-1], cuts[1:], strict=True)]
+        answers = [[*answer, tx.pack(totals[places[a:b]])] for answer, a, b in zip(answers, cuts[:-1], cuts[1:], strict=True)]
     total = lambda name: pa.array(np.full(len(keys), sum(table.column(name).to_pylist())), pa.int64())
     return pa.table({
         "chunk": table.column("chunk"), "bucket": table.column("bucket"), "texts": total("texts"), "tokens": total("tokens"),

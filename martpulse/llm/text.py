@@ -148,6 +148,18 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return running[bounds[1:]] - running[bounds[:-1]]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers as bytes: the lowest byte of all, then the next, and so on, as the high ones compress well."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(len(values), 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(raw: bytes) -> np.ndarray:
+    count = int.from_bytes(raw[:8], "little")
+    planes = np.frombuffer(pa.decompress(raw[8:], 8 * count, codec="zstd", asbytes=True) if count else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view("<u8").reshape(count)
+
+
 def per_text(
     docs: DataFrame,
     function: Callable[[pa.Array], dict[str, pa.Array | np.ndarray]],
