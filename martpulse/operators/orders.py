@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martpulse.functions.money import cents, from_cents, proportional_share
 from martpulse.functions.time import two_digit_hour, utc_date
 from martpulse.operators.dimensions import DEFAULT_AS_OF, sku_with_names, with_user_labels
-from martpulse.operators.lookup import lookup, lookup_side
+from martpulse.operators.lookup import BROADCAST_MAX_BYTES, lookup, lookup_side
 from martpulse.session import default_parallelism
 
 FIRST = "1"
@@ -188,7 +188,7 @@ def _split_prefix_sums(df: DataFrame, order_key: str, line_key: str, parts: int)
     """
     fractions = [i / parts for i in range(1, parts)] or [0.5]
     cuts = df.groupBy(order_key).agg(F.percentile_approx(line_key, fractions, 10000).alias("_cuts"))
-    blocked = df.join(F.broadcast(cuts), order_key).withColumn(
+    blocked = df.join(lookup_side(cuts, BROADCAST_MAX_BYTES // parts), order_key).withColumn(
         "_block", F.size(F.filter("_cuts", lambda c: c < F.col(line_key)))
     ).drop("_cuts").repartition(order_key, "_block")  # else the blocks stay where the join has put their order
     local = _prefix_sums(blocked, [order_key, "_block"], line_key)
