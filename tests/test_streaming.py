@@ -14,10 +14,11 @@ from martpulse.operators import feed as feed_ops
 from martpulse.plans import activity, feed
 from martpulse.sources.sinks import last_batch, read_batches, write_batch
 from martpulse.sources.topic_log import read_topic
+from martpulse.sources.tables import stream_table
 from martpulse.streaming import feed as feed_jobs
 from martpulse.streaming import logs as log_jobs
 from martpulse.streaming import orders as order_jobs
-from martpulse.streaming.runtime import await_done, stream_files
+from martpulse.streaming.runtime import await_done, start_batches, stream_files
 from tests import bruteforce as bf
 
 
@@ -50,6 +51,17 @@ def _stream(spark, folder, name):
     return stream_files(spark, folder, schema, glob=f"{name}-*.parquet", max_files_per_trigger=1)
 
 
+@pytest.mark.parametrize("limit, batches", [({}, 1), ({"max_bytes_per_trigger": 1}, 6), ({"max_files_per_trigger": 2}, 3)])
+def test_micro_batches_follow_the_size_of_a_table_not_its_files(spark, tmp_path, limit, batches):
+    spark.range(60).repartition(6).write.parquet(str(tmp_path / "numbers.parquet"))
+    out = str(tmp_path / "out")
+    await_done(start_batches(
+        stream_table(spark, str(tmp_path), "numbers", **limit), lambda batch, batch_id: write_batch(batch, out, batch_id),
+        str(tmp_path / "checkpoint"), "numbers"))
+    assert last_batch(spark, out) == batches - 1
+    assert sorted(r.id for r in read_batches(spark, out).collect()) == list(range(60))
+
+
 def test_write_batch_replay_keeps_one_copy(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     path = str(tmp_path / "t")
