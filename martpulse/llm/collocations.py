@@ -3,14 +3,14 @@
 A phrase can only be frequent if every shorter phrase within it is. So phrases
 are looked for by length: hashed counts, which are never too low, leave the
 candidates, and longer phrases are considered only where both of their parts
-are among them. The candidates then form double-array tries of bounded size.
-Tasks walk these from all words of a text at once, count the accepting states,
-and Spark adds the counts up.
+are among them. One more pass over the texts sums up the stretches of words that
+may begin with candidates, and deals them by their first two words. The candidates
+dealt alike form a double-array trie of bounded size, which is walked from the start
+of all their stretches at once; the accepting states count.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ LEAST = 10
 INSIDE = 50
 #: Phrases listed for each language.
 TOP = 2000
-#: Phrases in a trie; more of them take further passes over the texts. Bounds what is sent to the tasks.
+#: Phrases in a trie; more of them are dealt to more tries. Bounds a task's memory.
 TRIE_PHRASES = 600_000
 #: Bits of the table that tells which phrases may be frequent, also sent to the tasks.
 FILTER_BITS = 27
@@ -41,6 +41,8 @@ KEY_BITS = 48
 RANGE_BYTES = 8 << 20
 #: Hashes that a task counts before it passes them on.
 _HELD = 1 << 22
+#: Stretches of words that a task counts before it passes them on; they take more room.
+_STRETCHES = 1 << 20
 
 _BYTES = np.arange(256)
 _STOPS = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -84,12 +86,28 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
 
 
 def _summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Distinct keys, the sums of their counts, and for each one the part of some text."""
-    keys, counts, parts = (np.concatenate(c) for c in zip(*found, strict=True))
+    """Distinct keys, the sums of their counts, and for each one the rest of some row."""
+    keys, counts, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts, parts[order[first]]
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts, *(column[order[first]] for column in rest)
+
+
+def _merged(found: Iterator[tuple[np.ndarray, ...]], most: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_summed`` of many rows, as far as ``most`` of them fit in memory at once."""
+    held, size = [], 0
+    for rows in found:
+        held.append(rows)
+        size += len(rows[0])
+        if size >= most:
+            held = [_summed(held)]
+            size = len(held[0][0])
+            if size >= most // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield _summed(held)
 
 
 def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -107,18 +125,8 @@ def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Ite
             pa.array(some, pa.int32()), blocks(lambda own: np.diff(keys[own], prepend=np.uint64(0))), blocks(lambda own: counts[own]),
             blocks(lambda own: parts[own])], ["range", "keys", "counts", "parts"])
 
-    held, size = [], 0
-    for keys, parts in found:
-        held.append((keys, np.broadcast_to(np.int64(1), len(keys)), parts.astype(np.uint16)))
-        size += len(keys)
-        if size >= _HELD:
-            held = [_summed(held)]
-            size = len(held[0][0])
-            if size >= _HELD // 2:
-                yield packed(*held[0])
-                held, size = [], 0
-    if held:
-        yield packed(*_summed(held))
+    for summed in _merged(((keys, np.broadcast_to(np.int64(1), len(keys)), parts.astype(np.uint16)) for keys, parts in found), _HELD):
+        yield packed(*summed)
 
 
 def _often(blocks: pa.Table, least: int) -> pa.Table:
@@ -204,23 +212,60 @@ def _candidates(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterat
                 ["key", "lang_key", "phrase", "words", "first", "rest"])
 
 
-def _walk(batches: Iterator[pa.RecordBatch], trie: Trie) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each phrase of ``trie``, and the number of words of each language under the language's own key."""
-    total, langs, met, held = np.zeros(len(trie.keys), np.int64), Counter(), [], 0
-    for words in _each(batches):
-        found = trie.sequences(words.langs, words.hashes, words.pieces, LONGEST)
-        keys, counts = np.unique(words.langs.view(np.int64), return_counts=True)
-        langs.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
-        met.append(found)
-        held += len(found)
-        if held >= _HELD:
-            total += np.bincount(np.concatenate(met), minlength=len(total))
-            met, held = [], 0
-    if met:
-        total += np.bincount(np.concatenate(met), minlength=len(total))
+def _dealt(keys: np.ndarray, tries: int) -> np.ndarray:
+    return ((keys & np.uint64((1 << 63) - 1)) % np.uint64(tries)).astype(np.int32)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], chosen: np.ndarray, tries: int) -> Iterator[pa.RecordBatch]:
+    """The longest stretch from each word on that may be a candidate, and the word itself if it may be one.
+
+    They come counted and packed, a row for each trie that has some. A stretch is its root and its words, 0 after the last one.
+    """
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for words in _each(batches):
+            keys, left = [words.phrases(size)[0] for size in range(1, LONGEST + 1)], np.ones(len(words.hashes), bool)
+            for size in range(LONGEST, 0, -1):
+                own, inside = keys[size - 1], words.phrases(size)[1]
+                at = np.flatnonzero(inside & (left[:len(own)] if size > 1 else True))
+                at = at[_may(chosen, own[at])]
+                left[at] = False
+                new, first, counts = np.unique(own[at], return_index=True, return_counts=True)
+                at = at[first]
+                root = words.langs[at] if size > 1 else ~words.langs[at]
+                stretch = np.stack([root, *(words.hashes[at + k] if k < size else np.zeros(len(at), np.uint64) for k in range(LONGEST))], 1)
+                yield new, counts, _dealt(keys[min(size, 2) - 1][at], tries), stretch
+
+    for _, counts, trie, stretch in _merged(found(), _STRETCHES):
+        order = np.argsort(trie, kind="stable")
+        cuts = np.searchsorted(trie[order], np.arange(tries + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            own = order[cuts[k]:cuts[k + 1]]
+            known, codes = np.unique(stretch[own].T.ravel(), return_inverse=True)
+            rows.append((k, tx.pack(np.diff(known, prepend=np.uint64(0))), tx.pack(codes), tx.pack(counts[own])))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["trie", "known", "codes", "counts"])
+
+
+def _walked(phrases: pa.Table, blocks: pa.Table) -> pa.Table:
+    """Occurrences of the phrases of one trie in the stretches dealt to it."""
+    column = lambda name: phrases.column(name).to_numpy()
+    trie = Trie(column("root").view(np.uint64), np.stack([column(f"w{i}") for i in range(LONGEST)], 1).view(np.uint64), column("key"))
+    total = np.zeros(len(trie.keys), np.int64)
+    for known, codes, counts in zip(*(blocks.column(name) for name in ("known", "codes", "counts")), strict=True):
+        known, codes = np.cumsum(tx.unpack(known.as_py()), dtype=np.uint64), tx.unpack(codes.as_py()).astype(np.int64)
+        root, *words = known[codes].reshape(1 + LONGEST, -1)
+        total += trie.begun(root, np.stack(words, 1), tx.unpack(counts.as_py()).astype(np.int64))
     some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(trie.keys[some]), pa.array(total[some]), pa.array(np.zeros(len(some), bool))], ["key", "count", "lang"])
-    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.int64()), pa.array(langs.values(), pa.int64()), pa.array([True] * len(langs), pa.bool_())], ["key", "count", "lang"])
+    return pa.table({"key": pa.array(trie.keys[some], pa.int64()), "a": pa.array(total[some])})
+
+
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of each text, by language."""
+    for batch in batches:
+        for first, data, bounds in tx.runs(batch.column(1)):
+            words = np.diff(np.searchsorted(tx.spans(_INSIDE[data], bounds)[0], bounds))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(words)), pa.array(words, pa.int64())], ["lang_key", "n"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_PHRASES) -> tuple[DataFrame, DataFrame]:
@@ -251,22 +296,17 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, trie_phrases: int = TRIE_
         sure.select(F.col("key").alias("frequent")), F.col("key").bitwiseAND((1 << KEY_BITS) - 1) == F.col("frequent"), "left_semi")
     found = tx.stored(longer.unionByName(found.where(F.size("words") == 1)))
 
-    passes = max(1, -(-found.count() // trie_phrases))
-    counts = None
-    for k in range(passes):
-        part = found.where(F.pmod(F.xxhash64(F.element_at("words", 1)), F.lit(passes)) == k).select("key", "lang_key", *(
-            F.coalesce(F.get("words", F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(LONGEST))).toArrow()  # about trie_phrases rows of numbers
-        column = lambda name: part[name].to_numpy()
-        trie = Trie(column("lang_key").view(np.uint64), np.stack([column(f"w{i}") for i in range(LONGEST)], 1).view(np.uint64), column("key"))
-        del part
-        sent = context.broadcast(trie)
-        del trie
-        own = tx.stored(rows.mapInArrow(lambda batches, sent=sent: _walk(batches, sent.value), "key bigint, count bigint, lang boolean")
-                        .groupBy("lang", "key").agg(F.sum("count").alias("count")))
-        sent.destroy()
-        counts = own if counts is None else counts.unionByName(own.where("not lang"))
-    words = counts.where("lang").select(F.col("key").alias("lang_key"), F.col("count").alias("n"))
-    return found.join(counts.where("not lang").select("key", F.col("count").alias("a")), "key"), words
+    tries = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-found.count() // trie_phrases))
+    # Single words have a root of their own, so that they aren't met again in the stretches that they begin.
+    root = F.when(F.size("words") > 1, F.col("lang_key")).otherwise(F.bitwise_not("lang_key"))
+    trie = (F.coalesce(F.get("first", F.lit(1)), F.col("key")).bitwiseAND((1 << 63) - 1) % tries).cast("int")
+    phrases = found.select(trie.alias("trie"), "key", root.alias("root"), *(F.coalesce(F.get("words", F.lit(i)), F.lit(0)).alias(f"w{i}") for i in range(LONGEST)))
+    known = context.broadcast(_filter(found, F.col("key")))  # as large
+    stretches = rows.mapInArrow(lambda batches: _stretches(batches, known.value, tries), "trie int, known binary, codes binary, counts binary")
+    counts = tx.stored(phrases.groupBy("trie").cogroup(stretches.groupBy("trie")).applyInArrow(_walked, "key bigint, a bigint"))
+    known.destroy()
+    words = rows.select("lang_key", "text").mapInArrow(_lengths, "lang_key bigint, n bigint").groupBy("lang_key").agg(F.sum("n").alias("n"))
+    return found.join(counts, "key"), words
 
 
 def collocations(docs: DataFrame, least: int = LEAST, inside: int = INSIDE, top: int = TOP,

@@ -127,3 +127,19 @@ class Trie:
             found = self.sequence[states]
             met.append(found[found >= 0])
         return np.concatenate(met)
+
+    def begun(self, roots: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each sequence begins a row of ``words``, which stands ``counts`` times; 0 fills rows up."""
+        total = np.zeros(len(self.keys), np.int64)
+        if not len(self.roots):
+            return total
+        codes = self.code(words)
+        at = np.minimum(np.searchsorted(self.roots, roots), len(self.roots) - 1)
+        place = np.flatnonzero(self.roots[at] == roots)
+        states = at[place].astype(np.int32)
+        for level in range(words.shape[1]):
+            states, on = self.advance(states, codes[place, level])
+            place = place[on]
+            found = self.sequence[states]
+            np.add.at(total, found[found >= 0], counts[place[found >= 0]])
+        return total

@@ -36,7 +36,7 @@ def docs(spark, rows):
 
 @pytest.mark.parametrize("trie_phrases", [collocations.TRIE_PHRASES, 30])
 def test_collocations_equal_plain_counting(docs, rows, trie_phrases):
-    """In one pass over the texts, and in several."""
+    """With a trie for each partition, and with many."""
     counts, total, ranked = collections.Counter(), collections.Counter(), collections.defaultdict(list)
     for _, text, lang, *_ in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
@@ -54,6 +54,20 @@ def test_collocations_equal_plain_counting(docs, rows, trie_phrases):
     assert {tuple(r) for r in collocations.collocations(docs, top=25, trie_phrases=trie_phrases).collect()} == expected
 
 
+def test_more_phrases_read_the_texts_no_more_often(spark, docs):
+    reads = []
+    for trie_phrases in (collocations.TRIE_PHRASES, 5):
+        read = spark.sparkContext.accumulator(0)
+
+        def noted(text, read=read):
+            read.add(1)
+            return text
+
+        collocations.phrase_counts(docs.withColumn("text", F.udf(noted)("text")), trie_phrases=trie_phrases)
+        reads.append(read.value)
+    assert reads[0] == reads[1] > 0
+
+
 def test_trie_counts_sequences_of_any_branching():
     """A root with very many followers, others with one."""
     rng = np.random.default_rng(2)
