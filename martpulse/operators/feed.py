@@ -106,7 +106,7 @@ def route_to_ods(decoded: DataFrame) -> DataFrame:
         "table_name"
     ).isin(*DIMENSION_TABLES)
     return (
-        decoded.where(non_empty & wanted)
+        decoded.where(wanted & non_empty)
         .withColumn("topic", F.concat(F.lit("ODS_"), F.upper(F.col("table_name"))))
     )
 

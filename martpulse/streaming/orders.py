@@ -30,7 +30,7 @@ from martpulse.sources.topic_log import SCHEMA, append, read_topic, topic_stream
 from martpulse.sources.topics import feed_changes, message_place
 from martpulse.sources.tables import read_table, spread, stream_table
 from martpulse.streaming.feed import DimensionStore, run_ods_route
-from martpulse.streaming.runtime import await_done, checkpoint_of, start_batches, stream_files
+from martpulse.streaming.runtime import await_done, checkpoint_of, few_partitions, start_batches, stream_files
 
 DWD_ORDER_COLUMNS = (
     "id", "province_id", "order_status", "user_id", "final_total_amount", "benefit_reduce_amount",
@@ -588,7 +588,8 @@ def start_sliding_window_job(feed_stream: DataFrame, root: str, length: str = "1
         .option("checkpointLocation", checkpoint_of(root, "sliding_window_counts")).foreachBatch(handle)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    with few_partitions(feed_stream.sparkSession):
+        return writer.start()
 
 
 def read_sliding_window_counts(spark: SparkSession, root: str) -> DataFrame:

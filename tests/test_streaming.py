@@ -18,7 +18,7 @@ from martpulse.sources.tables import stream_table
 from martpulse.streaming import feed as feed_jobs
 from martpulse.streaming import logs as log_jobs
 from martpulse.streaming import orders as order_jobs
-from martpulse.streaming.runtime import await_done, start_batches, stream_files
+from martpulse.streaming.runtime import FEW_PARTITIONS, await_done, start_batches, stream_files
 from tests import bruteforce as bf
 
 
@@ -361,3 +361,16 @@ def test_collector_topics(spark, sf001, tmp_path):
     topics = Counter(r.topic for r in read_batches(spark, os.path.join(root, "topics")).collect())
     routed = Counter(r.topic for r in activity.log_route(spark, sf001).collect())
     assert topics == routed and set(topics) <= {"START_LOG", "EVENT_LOG", "REJECT"}
+
+
+def test_streams_have_only_the_partitions_that_their_cores_need(spark, sf001, tmp_path):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "60")
+    try:
+        query = log_jobs.start_dau_bounded(stream_table(spark, sf001, "app_log"), str(tmp_path))
+        await_done(query)
+        assert {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]} == {FEW_PARTITIONS}
+        assert spark.conf.get(name) == "60"
+    finally:
+        spark.conf.set(name, before)
