@@ -38,31 +38,40 @@ def _integer_only(v, path):
 
 
 def parse_feed(db_feed: DataFrame) -> DataFrame:
-    """Adds the parsed body ``_v``, the row image ``_data`` and the quarantine ``reason``."""
+    """Adds the parsed body ``_v``, its ``_table``, ``_type`` and ``_ts`` (null if not of their type) and the quarantine ``reason``.
+
+    These fields are read once per message, however many filters ask for them.
+    """
     v = F.col("_v")
+    typed = J.with_computed_once(J.with_parsed(db_feed, "body"), {
+        "_table": F.when(J.is_string(v, "$.table"), J.text(v, "$.table")),
+        "_type": F.when(J.is_string(v, "$.type"), J.text(v, "$.type")),
+        "_ts": _integer_only(v, "$.ts"),
+    })
     reason = (
         F.when(v.isNull(), F.lit("not_json"))
-        .when(~J.is_string(v, "$.table"), F.lit("bad_table"))
-        .when(~J.is_string(v, "$.type"), F.lit("bad_type"))
-        .when(_integer_only(v, "$.ts").isNull(), F.lit("bad_ts"))
+        .when(F.col("_table").isNull(), F.lit("bad_table"))
+        .when(F.col("_type").isNull(), F.lit("bad_type"))
+        .when(F.col("_ts").isNull(), F.lit("bad_ts"))
     )
-    return J.with_parsed(db_feed, "body").withColumn("reason", reason)
+    return typed.withColumn("reason", reason)
 
 
 def _decoded_select(parsed: DataFrame) -> DataFrame:
-    v = F.col("_v")
-    data = J.node(v, "$.data")
-    row_id = F.when(J.present(v, "$.data.id"), J.integer(v, "$.data.id")).otherwise(J.integer(v, "$.data.tm_id"))
-    return parsed.select(
+    data = F.col("_data")
+    found = J.with_computed_once(parsed, {"_found": J.node(F.col("_v"), "$.data")})
+    imaged = J.with_computed_once(found, {"_data": F.when(~F.is_variant_null("_found"), F.col("_found"))})
+    row_id = F.when(J.present(data, "$.id"), J.integer(data, "$.id")).otherwise(J.integer(data, "$.tm_id"))
+    return imaged.select(
         "seq",
         "arrived",
-        J.text(v, "$.table").alias("table_name"),
-        J.text(v, "$.type").alias("op_type"),
-        time_of(_integer_only(v, "$.ts"), 1).alias("commit_time"),
-        _integer_only(v, "$.xid").alias("xid"),
+        F.col("_table").alias("table_name"),
+        F.col("_type").alias("op_type"),
+        time_of(F.col("_ts"), 1).alias("commit_time"),
+        _integer_only(F.col("_v"), "$.xid").alias("xid"),
         row_id.alias("row_id"),
-        J.json_text(v, "$.data").alias("data"),
-        F.when(data.isNotNull() & ~F.is_variant_null(data), data).alias("_data"),
+        F.to_json(data).alias("data"),
+        "_data",
     )
 
 
@@ -99,16 +108,14 @@ def route_to_ods(decoded: DataFrame) -> DataFrame:
     Adds ``topic`` = 'ODS_' + upper-case table name. Keeps ``arrived`` and
     ``_data`` for the consumers of the topics; ``ods_route`` drops them.
     """
-    # ``data`` is the image re-serialised from the parsed value, so an empty
-    # object is exactly '{}' and any object starts with '{'.
-    non_empty = F.coalesce(F.col("data").startswith("{") & (F.col("data") != "{}"), F.lit(False))
+    # The type tells an object with fields; a filter on the text ``data`` would write it anew for each comparison.
+    image_type = F.schema_of_variant("_data")
+    non_empty = F.coalesce(image_type.startswith("OBJECT<") & (image_type != "OBJECT<>"), F.lit(False))
     wanted = (F.col("table_name").isin(*FACT_TABLES) & (F.col("op_type") == "insert")) | F.col(
         "table_name"
     ).isin(*DIMENSION_TABLES)
-    return (
-        decoded.where(wanted & non_empty)
-        .withColumn("topic", F.concat(F.lit("ODS_"), F.upper(F.col("table_name"))))
-    )
+    topics = [F.lit(text) for name in FACT_TABLES + DIMENSION_TABLES for text in (name, ods_topic(name))]
+    return decoded.where(wanted & non_empty).withColumn("topic", F.create_map(*topics)[F.col("table_name")])
 
 
 def ods_route(decoded: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def feed_redelivery_report(db_feed: DataFrame) -> DataFrame:
     per_body = (
         parse_feed(db_feed)
         .where(F.col("reason").isNull())
-        .groupBy(J.text(F.col("_v"), "$.table").alias("table_name"), F.sha2("body", 256).alias("digest"))
+        .groupBy(F.col("_table").alias("table_name"), F.sha2("body", 256).alias("digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return (

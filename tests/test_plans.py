@@ -38,6 +38,13 @@ def test_log_line_parsed_once(spark, sf001):
     assert text.count("parseJson") == 1
 
 
+def test_change_messages_read_once(spark, sf001):
+    text = plan_of(feed.ods_route(spark, sf001))
+    assert text.count("trim(body") == 1
+    assert text.count("$.table, StringType") == 1
+    assert text.count("StructsToJsonEvaluator") == 1
+
+
 def test_sku_lookup_is_broadcast(spark, sf001):
     text = plan_of(orders.detail_enrich(spark, sf001))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
