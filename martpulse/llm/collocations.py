@@ -40,7 +40,9 @@ KEY_BITS = 48
 #: Text whose phrases one range of hashes takes; a task adds up one range at a time.
 RANGE_BYTES = 8 << 20
 #: Hashes that a task counts before it passes them on.
-_HELD = 1 << 22
+_HELD = 3 << 20
+#: Hashes that are sorted at once and then added to those.
+_SORTED = 1 << 20
 #: Stretches of words that a task counts before it passes them on; they take more room.
 _STRETCHES = 1 << 20
 
@@ -110,11 +112,47 @@ def _merged(found: Iterator[tuple[np.ndarray, ...]], most: int) -> Iterator[tupl
         yield _summed(held)
 
 
-def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Distinct keys of many, with their counts and parts, as far as they fit in memory at once.
+def _tallied(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct keys of many in order, with their counts and a part each, as soon as there are ``_HELD`` of them.
 
-    They come sorted and packed, a row for each range of hashes that has some.
+    Few are sorted at once, so that a task needs little more memory than the distinct ones take.
     """
+    def empty() -> list[np.ndarray]:
+        return [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint16)]
+
+    def add() -> None:
+        rows = np.concatenate(waiting)
+        waiting.clear()
+        rows.sort()
+        keys = rows >> np.uint64(PART_BITS)
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts, parts = keys[first], np.diff(first, append=len(rows)), (rows[first] & np.uint64((1 << PART_BITS) - 1)).astype(np.uint16)
+        at = np.searchsorted(held[0], keys)
+        new = at == len(held[0])
+        new[~new] = held[0][at[~new]] != keys[~new]
+        held[1][at[~new]] += counts[~new]
+        for k, column in enumerate((keys, counts, parts)):
+            held[k] = np.insert(held[k], at[new], column[new])
+
+    held, waiting, size = empty(), [], 0
+    for keys, parts in found:
+        if len(keys):
+            waiting.append(keys << np.uint64(PART_BITS) | parts)
+            size += len(keys)
+        if size >= _SORTED:
+            add()
+            size = 0
+        if len(held[0]) >= _HELD:
+            yield tuple(held)
+            held = empty()
+    if waiting:
+        add()
+    if len(held[0]):
+        yield tuple(held)
+
+
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pa.RecordBatch]:
+    """``_tallied`` keys, packed, a row for each range of hashes that has some."""
     edges = np.array([(k << KEY_BITS) // ranges for k in range(1, ranges)], np.uint64)
 
     def packed(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
@@ -125,8 +163,8 @@ def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], ranges: int) -> Ite
             pa.array(some, pa.int32()), blocks(lambda own: np.diff(keys[own], prepend=np.uint64(0))), blocks(lambda own: counts[own]),
             blocks(lambda own: parts[own])], ["range", "keys", "counts", "parts"])
 
-    for summed in _merged(((keys, np.broadcast_to(np.int64(1), len(keys)), parts.astype(np.uint16)) for keys, parts in found), _HELD):
-        yield packed(*summed)
+    for tallied in _tallied(found):
+        yield packed(*tallied)
 
 
 def _often(blocks: pa.Table, least: int) -> pa.Table:

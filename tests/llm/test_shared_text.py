@@ -3,12 +3,14 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martpulse.llm import collocations, divergence, lines
+from martpulse.llm import text as tx
 from martpulse.llm.trie import Trie
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string, key int, words int, term int"
@@ -68,6 +70,28 @@ def test_more_phrases_read_the_texts_no_more_often(spark, docs):
     assert reads[0] == reads[1] > 0
 
 
+def test_counting_hashes_takes_little_more_memory_than_the_distinct_ones():
+    rng, seen = np.random.default_rng(3), np.zeros(1 << 20, np.int64)
+
+    def found():
+        for _ in range(40):
+            keys = rng.integers(0, len(seen), 1 << 17, dtype=np.uint64)
+            np.add.at(seen, keys, 1)
+            yield keys << np.uint64(20), (keys & np.uint64(4095)).astype(np.uint64)
+
+    total = np.zeros_like(seen)
+    tracemalloc.start()
+    for batch in collocations._counted(found(), 7):
+        for keys, counts, parts in zip(*(map(tx.unpack, batch[name].to_pylist()) for name in ("keys", "counts", "parts")), strict=True):
+            keys = np.cumsum(keys) >> 20
+            total[keys] += counts.astype(np.int64)
+            assert (parts == keys & 4095).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (total == seen).all()
+    assert peak < 100 << 20
+
+
 def test_trie_counts_sequences_of_any_branching():
     """A root with very many followers, others with one."""
     rng = np.random.default_rng(2)
