@@ -37,6 +37,11 @@ def _integer_only(v, path):
     return F.when(J.kind(v, path).isin(*J.INTEGER_KINDS), F.try_variant_get(v, path, "bigint"))
 
 
+def may_concern(db_feed: DataFrame, table: str) -> DataFrame:
+    """Messages whose text has the name ``table`` anywhere, or an escape that may spell it; the others needn't be parsed."""
+    return db_feed.where(F.contains("body", F.lit(table)) | F.contains("body", F.lit("\\")))
+
+
 def parse_feed(db_feed: DataFrame) -> DataFrame:
     """Adds the parsed body ``_v``, its ``_table``, ``_type`` and ``_ts`` (null if not of their type) and the quarantine ``reason``.
 

@@ -58,8 +58,8 @@ def _user_bucket() -> Column:
     return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
 
-def _ods_rows(batch: DataFrame) -> DataFrame:
-    return feed.route_to_ods(feed.decode_feed_with_image(spread(batch)))
+def _ods_rows(batch: DataFrame, table: str) -> DataFrame:
+    return feed.route_to_ods(feed.decode_feed_with_image(feed.may_concern(spread(batch), table)))
 
 
 # ---------------------------------------------------------------- order job (DWD)
@@ -94,7 +94,7 @@ def start_order_job(feed_stream: DataFrame, store: DimensionStore, root: str, as
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        process_orders(feed.feed_orders(_ods_rows(batch)), store, root, batch_id, as_of)
+        process_orders(feed.feed_orders(_ods_rows(batch, "order_info")), store, root, batch_id, as_of)
 
     return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_info"), "dwd_order_info", available_now)
 
@@ -151,7 +151,7 @@ def start_line_job(feed_stream: DataFrame, store: DimensionStore, root: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        process_lines(feed.feed_lines(_ods_rows(batch)), store, root, batch_id)
+        process_lines(feed.feed_lines(_ods_rows(batch, "order_detail")), store, root, batch_id)
 
     return start_batches(feed_stream, handle, checkpoint_of(root, "dwd_order_detail"), "dwd_order_detail",
                          available_now)
@@ -533,7 +533,7 @@ def start_order_changes(feed_stream: DataFrame, root: str, available_now: bool =
     table = os.path.join(root, "order_changes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current.order_changes(feed.decode_feed_with_image(spread(batch))), table, batch_id)
+        write_batch(current.order_changes(feed.decode_feed_with_image(feed.may_concern(spread(batch), "order_info"))), table, batch_id)
 
     schema = current.order_changes(feed.decode_feed_with_image(feed_stream)).schema
     declare_table(feed_stream.sparkSession, table, schema)

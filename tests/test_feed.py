@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from martpulse.operators import feed as operators
 from martpulse.plans import dimensions, feed
 from martpulse.plans import orders as order_plans
 from tests import bruteforce as bf
@@ -57,6 +58,17 @@ def test_ods_route_batch(spark, folder, ods):
     assert got == {r["seq"]: r["topic"] for r in ods}
 
 
+def test_only_messages_that_may_concern_a_table_are_parsed(spark):
+    """Messages made up for this test; one spells the name of its table with an escape."""
+    body = lambda table: '{"table":"%s","type":"insert","ts":1,"data":{"id":1}}' % table
+    bodies = [body("order_info"), body("order\\u005finfo"), body("order_detail"), body("user_info"), None, "order_info, cut"]
+    rows = spark.createDataFrame([(k, None, b) for k, b in enumerate(bodies)], "seq bigint, arrived timestamp, body string")
+    kept = operators.may_concern(rows, "order_info")
+    assert sorted(r.seq for r in kept.collect()) == [0, 1, 5]
+    found = lambda df: sorted(r.seq for r in operators.decode_feed(df).where("table_name = 'order_info'").collect())
+    assert found(kept) == found(rows) == [0, 1]
+
+
 def test_redelivery(spark, folder):
     raw = sorted(bf.rows(os.path.join(folder, "db_feed.parquet")), key=lambda r: r["seq"])
     want, seen = {}, set()
