@@ -206,7 +206,7 @@ def read_fact_topics(spark: SparkSession, root: str) -> DataFrame:
 def start_change_topic(feed_stream: DataFrame, root: str, partitions: int = 4, available_now: bool = True) -> StreamingQuery:
     """Publish every change of an order, keyed by the order, so that the next jobs read its changes in sequence."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append(current.order_change_messages(feed.decode_feed(spread(batch))), os.path.join(root, "topics", CHANGE_TOPIC), batch_id, ["seq"], partitions)
+        append(current.order_change_messages(feed.decode_feed(feed.may_concern(spread(batch), "order_info"))), os.path.join(root, "topics", CHANGE_TOPIC), batch_id, ["seq"], partitions)
 
     return start_batches(feed_stream, handle, checkpoint_of(root, "order_change_topic"), "order_change_topic", available_now)
 
